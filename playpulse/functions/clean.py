@@ -68,22 +68,47 @@ def clean_account(c: str | Column) -> Column:
 
 
 def strict_time(c: str | Column) -> Column:
-    """Parse exactly 'yyyy-MM-dd HH:mm:ss' into a timestamp without zone; else null."""
+    """Parse exactly 'yyyy-MM-dd HH:mm:ss' into a timestamp without zone; else null.
+
+    Built from the digits with ``try_make_timestamp_ntz``, so impossible dates
+    give null and no session time zone is involved.
+    """
     c = col(c)
     shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(shaped, F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(c, pos, n).cast("int")
+
+    made = F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.substring(c, 18, 2).cast("decimal(8,6)")
+    )
+    return F.when(shaped & (part(18, 2) < 60), made)
 
 
-def to_ntz(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Lenient parse to a timestamp without zone; null when it does not parse."""
-    return F.try_to_timestamp(col(c), F.lit(fmt)).cast("timestamp_ntz")
+def to_ntz(c: str | Column) -> Column:
+    """Lenient parse of 'yyyy-MM-dd HH:mm:ss' (or with a 'T', or with fractions) to a timestamp without zone."""
+    c = F.regexp_replace(col(c), "T", " ")
+    return strict_time(F.substring(c, 1, 19))
 
 
 def floor_minutes(c: str | Column, minutes: int = 5) -> Column:
-    """Floor a timestamp to a multiple of ``minutes`` within its hour (10:07:59 -> 10:05)."""
+    """Floor a timestamp to a multiple of ``minutes`` within its hour (10:07:59 -> 10:05).
+
+    Built field by field as a timestamp without zone, so no session time zone
+    is involved.
+    """
+    c = col(c)
+    step = (F.floor(F.minute(c) / F.lit(minutes)) * F.lit(minutes)).cast("int")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), step, F.lit(0))
+
+
+def floor_to_bucket(c: str | Column, minutes: int) -> Column:
+    """Floor a timestamp to a bucket of ``minutes`` counted from midnight (minutes divides 1440)."""
     c = col(c)
-    step = F.floor(F.minute(c) / F.lit(minutes)) * F.lit(minutes)
-    return F.date_trunc("hour", c) + F.make_dt_interval(F.lit(0), F.lit(0), step.cast("int"), F.lit(0))
+    mins = F.hour(c) * F.lit(60) + F.minute(c)
+    start = (F.floor(mins / F.lit(minutes)) * F.lit(minutes)).cast("int")
+    midnight = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.lit(0), F.lit(0), F.lit(0))
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), start, F.lit(0))
 
 
 def day_of(c: str | Column = "log_date") -> Column:
