@@ -270,7 +270,7 @@ def country_code(detect: str = "detect_country", country: str = "country"):
 
 
 def successful(result_code: str = "resultCode"):
-    return F.try_cast(F.col(result_code), "double") == F.lit(1.0)
+    return F.col(result_code).try_cast("double") == F.lit(1.0)
 
 
 def country_kpis(sdk_lines: DataFrame, report_date, timings=SHORT_TIMINGS) -> DataFrame:
@@ -289,7 +289,7 @@ def country_kpis(sdk_lines: DataFrame, report_date, timings=SHORT_TIMINGS) -> Da
     pays = parse_json_lines(sdk_lines.where(F.col("feed") == "payment"), SDK_PAYMENT_FIELDS).where(successful())
     pays = pays.select(
         "game_code", F.col("userID").alias("id"), F.col("transactionID").alias("trans_id"), _local_time().alias("t"),
-        F.try_cast(F.col("pmcGrossChargeAmt"), MONEY).alias("gross"),
+        F.col("pmcGrossChargeAmt").try_cast(MONEY).alias("gross"),
     ).where(F.col("t").isNotNull())
     one = pays.groupBy("game_code", "trans_id").agg(F.min(F.struct("t", "id", "gross")).alias("p")).select(
         "game_code", "p.id", "p.t", "p.gross"
