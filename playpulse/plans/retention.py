@@ -116,7 +116,7 @@ def period_end(day, grain: str):
     if grain == "day":
         return day
     if grain == "week":
-        return F.date_add(F.date_trunc("week", day).cast("date"), 6)
+        return F.date_add(F.trunc(day, "week"), 6)
     if grain == "month":
         return F.last_day(day)
     raise ValueError(f"unknown grain {grain}")
