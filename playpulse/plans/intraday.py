@@ -34,43 +34,50 @@ def _first_times(df: DataFrame, day) -> DataFrame:
     )
 
 
-def hourly_table(activity: DataFrame, payment: DataFrame, day) -> DataFrame:
-    """Per hour and for the whole day: net revenue, new accounts, first-time payers and their revenue."""
-    d = as_date(day)
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", d, d))
-    first_pay = _first_times(payment, d)
-    new_acc = _first_times(activity, d).where(F.to_date("first_time") == F.lit(d))
+def hourly_days(activity: DataFrame, payment: DataFrame, days) -> DataFrame:
+    """Per hour and per whole day, for each listed day: net revenue, new accounts, first payers and their revenue."""
+    ds = sorted({as_date(x) for x in days})
+    last = ds[-1]
+    on_days = F.to_date("log_date").isin(*ds)
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", ds[0], last)).where(on_days)
+    first_pay = _first_times(payment, last)
+    new_acc = _first_times(activity, last).where(F.to_date("first_time").isin(*ds))
+    zero = F.lit(0).cast(MONEY)
     pay_events = pays.join(first_pay, ["game_code", "id"], "left").select(
-        "game_code", F.hour("log_date").alias("hour"), F.col("net").alias("net_revenue"),
+        "game_code", F.col("day").alias("report_date"), F.hour("log_date").alias("hour"), F.col("net").alias("net_revenue"),
         F.lit(0).alias("new_accounts"), F.lit(0).alias("first_payers"),
-        F.when(F.to_date("first_time") == F.lit(d), F.col("net")).otherwise(F.lit(0).cast(MONEY)).alias("first_revenue"),
+        F.when(F.to_date("first_time") == F.col("day"), F.col("net")).otherwise(zero).alias("first_revenue"),
     )
-    zero = F.lit(0).cast(MONEY)
     acc_events = new_acc.select(
-        "game_code", F.hour("first_time").alias("hour"), zero.alias("net_revenue"),
-        F.lit(1).alias("new_accounts"), F.lit(0).alias("first_payers"), zero.alias("first_revenue"),
+        "game_code", F.to_date("first_time").alias("report_date"), F.hour("first_time").alias("hour"),
+        zero.alias("net_revenue"), F.lit(1).alias("new_accounts"), F.lit(0).alias("first_payers"), zero.alias("first_revenue"),
     )
-    fp_events = first_pay.where(F.to_date("first_time") == F.lit(d)).select(
-        "game_code", F.hour("first_time").alias("hour"), zero.alias("net_revenue"),
-        F.lit(0).alias("new_accounts"), F.lit(1).alias("first_payers"), zero.alias("first_revenue"),
+    fp_events = first_pay.where(F.to_date("first_time").isin(*ds)).select(
+        "game_code", F.to_date("first_time").alias("report_date"), F.hour("first_time").alias("hour"),
+        zero.alias("net_revenue"), F.lit(0).alias("new_accounts"), F.lit(1).alias("first_payers"), zero.alias("first_revenue"),
     )
     events = pay_events.unionByName(acc_events).unionByName(fp_events)
-    rolled = events.rollup("game_code", "hour").agg(
+    rolled = events.rollup("game_code", "report_date", "hour").agg(
         money_sum("net_revenue").alias("net_revenue"),
         F.sum("new_accounts").cast("long").alias("new_accounts"),
         F.sum("first_payers").cast("long").alias("first_payers"),
         money_sum("first_revenue").alias("first_revenue"),
-        F.grouping("game_code").alias("_g"), F.grouping("hour").alias("_h"),
-    ).where(F.col("_g") == 0)
+        F.grouping("report_date").alias("_d"), F.grouping("hour").alias("_h"),
+    ).where(F.col("_d") == 0)
     nonzero = (F.col("net_revenue") != 0) | (F.col("new_accounts") != 0) | (F.col("first_payers") != 0) | (
         F.col("first_revenue") != 0
     )
     return rolled.where((F.col("_h") == 1) | nonzero).select(
-        "game_code", F.lit(d).alias("report_date"), F.col("hour").cast("int").alias("hour"),
+        "game_code", "report_date", F.col("hour").cast("int").alias("hour"),
         "net_revenue", "new_accounts", "first_payers", "first_revenue",
     )
 
 
+def hourly_table(activity: DataFrame, payment: DataFrame, day) -> DataFrame:
+    """Per hour and for the whole day: net revenue, new accounts, first-time payers and their revenue."""
+    return hourly_days(activity, payment, [day])
+
+
 def hourly_kpis(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
     """Per-hour and whole-day revenue, new accounts, first-time payers and their revenue."""
     return hourly_table(tables.activity(spark, root), tables.payments(spark, root), day)

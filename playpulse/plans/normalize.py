@@ -644,3 +644,44 @@ WITH l AS (SELECT game_code, id, device, os, channel,
 SELECT p.game_code, p.id, p.trans_id, p.log_date, l.device AS login_device, l.os AS login_os, l.channel AS login_channel
 FROM payment_log p LEFT JOIN l ON l.game_code = p.game_code AND l.id = p.id AND l.rn = 1
 """
+
+
+# ---------------------------------------------------------------- package pricing
+
+
+def price_packages(purchases: DataFrame, prices: DataFrame, overrides: DataFrame | None = None,
+                   key: Sequence[str] = ("game_code", "trans_id")) -> DataFrame:
+    """Price each purchase from a per-title list, with overrides by quantity and level.
+
+    ``purchases`` carries game_code, package, quantity and level; ``prices``
+    holds (game_code, package, price); ``overrides`` holds (game_code, package,
+    min_quantity, min_level, price). The most specific override that applies
+    (highest min_level, then highest min_quantity) wins; an unknown package gets
+    a null price. Both lookups are size-checked before being broadcast.
+    """
+    keys = list(key)
+    out = purchases.join(
+        broadcast_if_small(prices.select("game_code", "package", F.col("price").alias("list_price"))),
+        ["game_code", "package"], "left",
+    )
+    if overrides is None:
+        return out.withColumn("price", F.col("list_price")).withColumn(
+            "price_source", F.when(F.col("list_price").isNotNull(), F.lit("list")))
+    ov = broadcast_if_small(overrides.select(
+        F.col("game_code").alias("o_game"), F.col("package").alias("o_package"), "min_quantity", "min_level",
+        F.col("price").alias("o_price"),
+    ))
+    cond = (
+        (F.col("game_code") == F.col("o_game")) & (F.col("package") == F.col("o_package"))
+        & (F.col("quantity") >= F.col("min_quantity")) & (F.col("level") >= F.col("min_level"))
+    )
+    best = purchases.select(*keys, "package", "quantity", "level").join(ov, cond).groupBy(*keys).agg(
+        F.max(F.struct("min_level", "min_quantity", "o_price")).alias("o")
+    ).select(*keys, F.col("o.o_price").alias("override_price"))
+    out = out.join(best, keys, "left")
+    return out.select(
+        *[c for c in out.columns if c not in ("override_price",)],
+        F.coalesce("override_price", "list_price").alias("price"),
+        F.when(F.col("override_price").isNotNull(), F.lit("override"))
+        .when(F.col("list_price").isNotNull(), F.lit("list")).alias("price_source"),
+    )

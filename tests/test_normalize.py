@@ -94,3 +94,17 @@ def test_conform_fills_defaults(spark):
     df = spark.createDataFrame([("g", 5, "x")], "game_code string, ccu int, extra string")
     row = n.conform(df, n.CCU_SCHEMA).collect()[0]
     assert row.asDict() == {"game_code": "g", "log_date": None, "sid": "", "os": "", "channel": "", "ccu": 5}
+
+
+def test_price_overrides_pick_most_specific(spark):
+    purchases = spark.createDataFrame(
+        [("g", "t1", "pack_5", 5, 1), ("g", "t2", "pack_5", 50, 30), ("g", "t3", "pack_5", 50, 5), ("g", "t4", "gift", 1, 1)],
+        "game_code string, trans_id string, package string, quantity int, level int",
+    )
+    prices = spark.createDataFrame([("g", "pack_5", 100.0)], "game_code string, package string, price double")
+    overrides = spark.createDataFrame(
+        [("g", "pack_5", 10, 0, 90.0), ("g", "pack_5", 10, 20, 80.0)],
+        "game_code string, package string, min_quantity int, min_level int, price double",
+    )
+    got = {r.trans_id: (r.price, r.price_source) for r in n.price_packages(purchases, prices, overrides).collect()}
+    assert got == {"t1": (100.0, "list"), "t2": (80.0, "override"), "t3": (90.0, "override"), "t4": (None, None)}
