@@ -89,14 +89,15 @@ def first_seen_on(
 ) -> DataFrame:
     """Entities whose earliest event day is ``day``, with the first of their rows on it.
 
-    One aggregation per key over the history up to ``day`` computes the
-    earliest day and the best row of ``day`` together, so the history is
-    shuffled once, already reduced map-side.
+    The history up to ``day`` only feeds a hash ``min`` per key (combined
+    map-side); the row pick, which needs a sort-based aggregate, runs on the
+    rows of ``day`` that belong to newcomers. Both sides are partitioned by the
+    key, so the semi-join and the pick share one shuffle of the day's rows.
     """
     from playpulse.functions.periods import as_date, time_before_day_end
 
     d = as_date(day)
-    hist = events.where(time_before_day_end(time_col, d)).withColumn("_day", F.to_date(time_col))
-    agg, payload = pick_expr(hist, keys, order, cols, where=F.col("_day") == F.lit(d))
-    out = hist.groupBy(*keys).agg(F.min("_day").alias("_first"), agg)
-    return out.where(F.col("_first") == F.lit(d)).select(*keys, *unpack(payload))
+    hist = events.where(time_before_day_end(time_col, d))
+    earliest = hist.groupBy(*keys).agg(F.min(F.to_date(time_col)).alias("_first")).where(F.col("_first") == F.lit(d))
+    today = hist.where(F.to_date(time_col) == F.lit(d)).join(earliest.select(*keys), list(keys), "left_semi")
+    return keep_first(today, keys, order, cols)

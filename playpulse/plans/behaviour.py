@@ -364,9 +364,9 @@ def campaign_impact(promotion: DataFrame, members: DataFrame, activity: DataFram
     login_ph = logins.join(phases, "game_code").where(in_phase).select("promotion_id", "phase", "id").distinct()
     mem = members.select("promotion_id", F.trim("id").alias("id")).distinct()
     n_members = mem.groupBy("promotion_id").agg(F.count("*").alias("members"))
-    all_logins = login_ph.groupBy("promotion_id", "phase").agg(F.count("*").alias("all_logins"))
-    member_logins = login_ph.join(mem, ["promotion_id", "id"], "left_semi").groupBy("promotion_id", "phase").agg(
-        F.count("*").alias("member_logins")
+    flagged = login_ph.join(mem.withColumn("is_member", F.lit(1)), ["promotion_id", "id"], "left")
+    logins_by_phase = flagged.groupBy("promotion_id", "phase").agg(
+        F.count("*").alias("all_logins"), F.count("is_member").alias("member_logins")
     )
     pays = payment.where(time_before_day_end("log_date", a)).dropDuplicates().withColumn("day", F.to_date("log_date"))
     pay_ph = pays.join(phases, "game_code").where(in_phase).join(mem, ["promotion_id", "id"], "left_semi")
@@ -375,7 +375,7 @@ def campaign_impact(promotion: DataFrame, members: DataFrame, activity: DataFram
         money_sum(F.col("gross_amt").cast(MONEY)).alias("gross"),
     )
     out = phases.select("promotion_id", "phase").join(n_members, "promotion_id", "left")
-    for part in (member_logins, all_logins, paid):
+    for part in (logins_by_phase, paid):
         out = out.join(part, ["promotion_id", "phase"], "left")
     return out.select(
         "promotion_id", F.col("phase").cast("int").alias("phase"),
