@@ -117,8 +117,7 @@ def group_kpi_daily_report(
     """Daily KPIs per server, channel or package, one JSON object per KPI, upserted into a store."""
     batch = group_kpis(tables.activity(spark, root), tables.payments(spark, root), report_date, timings, dimension)
     target = store or run_folder(spark, "group_kpi_daily_report")
-    upsert(spark, batch, target, ["source", "game_code", "report_date", "dimension", "kpi_id"])
-    return batch
+    return upsert(spark, batch, target, ["source", "game_code", "report_date", "dimension", "kpi_id"])
 
 
 def kpi_group_pack(spark: SparkSession, root: str, report_date=DEFAULT_DATE) -> DataFrame:
@@ -208,8 +207,7 @@ def platform_device_report(
     """Daily platform report for all titles and timings in one run, stored as one table."""
     out = platform_kpis(tables.activity(spark, root), tables.payments(spark, root), report_date, timings)
     target = store or run_folder(spark, "platform_device_report")
-    upsert(spark, out, target, ["game_code", "report_date", "timing", "os"])
-    return out
+    return upsert(spark, out, target, ["game_code", "report_date", "timing", "os"])
 
 
 # ---------------------------------------------------------------- devices and brands

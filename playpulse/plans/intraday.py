@@ -188,8 +188,7 @@ def hourly_kpi_refresh(spark: SparkSession, root: str, day=DEFAULT_DAY, store: s
     """Hourly refresh of today's packed per-hour KPIs, replacing the previous refresh in the store."""
     batch = packed_hours(tables.activity(spark, root), tables.payments(spark, root), day)
     target = store or run_folder(spark, "hourly_kpi_refresh")
-    upsert(spark, batch, target, ["game_code", "report_date", "kpi"])
-    return batch
+    return upsert(spark, batch, target, ["game_code", "report_date", "kpi"])
 
 
 # ---------------------------------------------------------------- reference SQL (day 2025-11-15)

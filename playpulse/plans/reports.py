@@ -121,8 +121,7 @@ def game_kpi_daily_report(spark: SparkSession, root: str, report_date=DEFAULT_DA
     batch = daily_kpi_rows(tables.activity(spark, root), tables.payments(spark, root), tables.ccu(spark, root),
                            report_date, timings)
     target = store or run_folder(spark, "game_kpi_daily_report")
-    upsert(spark, batch, target, ["source", "game_code", "report_date", "kpi_id"])
-    return batch
+    return upsert(spark, batch, target, ["source", "game_code", "report_date", "kpi_id"])
 
 
 # ---------------------------------------------------------------- range backfill
@@ -221,8 +220,7 @@ def kpi_rerun_range(spark: SparkSession, root: str, start="2025-10-01", end="202
     rows = rerun_kpis(tables.activity(spark, root), tables.payments(spark, root), start, end, timings)
     target = store or run_folder(spark, "kpi_rerun_range")
     stored = rows.select(F.lit("ingame").alias("source"), "*")
-    upsert(spark, stored, target, ["source", "game_code", "report_date", "kpi_id"])
-    return rows
+    return upsert(spark, stored, target, ["source", "game_code", "report_date", "kpi_id"]).drop("source")
 
 
 # ---------------------------------------------------------------- approximate actives

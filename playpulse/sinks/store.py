@@ -56,15 +56,25 @@ def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame | N
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table_root: str, keys: Sequence[str]) -> DataFrame:
-    """Delete-then-insert ``batch`` into the stored table under ``keys``; returns the new contents."""
-    stored, n = latest_snapshot(spark, table_root)
+    """Delete-then-insert ``batch`` into the stored table under ``keys``.
+
+    The batch is computed once and staged (in a hidden folder of the table), so
+    the merge and the caller read the same rows without recomputing them.
+    Returns the staged batch.
+    """
+    import uuid
+
+    root = table_root.rstrip("/")
+    staged_path = f"{root}/_staged/{uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    stored, n = latest_snapshot(spark, root)
     if stored is None:
-        merged = batch
+        merged = staged
     else:
-        batch_keys = batch.select(*keys).distinct()
+        batch_keys = staged.select(*keys).distinct()
         same_key = [stored[k].eqNullSafe(batch_keys[k]) for k in keys]
         kept = stored.join(batch_keys, same_key, "left_anti")
-        merged = kept.unionByName(batch.select(*stored.columns))
-    path = f"{table_root.rstrip('/')}/snapshot={n + 1}"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+        merged = kept.unionByName(staged.select(*stored.columns))
+    merged.write.mode("errorifexists").parquet(f"{root}/snapshot={n + 1}")
+    return staged
