@@ -507,3 +507,91 @@ SELECT game_code, horizon, CAST(rank AS INTEGER) AS rank, id, sid, rid, CAST(cha
        CAST(today AS DECIMAL(20,4)) AS today
 FROM r WHERE rank <= 20
 """
+
+PAYING_SUMMARY_EXPORT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment_log WHERE CAST(log_date AS DATE) BETWEEN DATE '2025-11-15' AND DATE '2025-12-14'),
+w AS (SELECT * FROM (VALUES ('a1', DATE '2025-12-14'), ('a7', DATE '2025-12-08'), ('a30', DATE '2025-11-15')) v(timing, ws))
+SELECT p.game_code, DATE '2025-12-14' AS report_date, w.timing,
+       count(DISTINCT CASE WHEN p.id <> '' THEN p.id END) AS paying_user,
+       CAST(coalesce(sum(CAST(p.gross_amt AS DECIMAL(20,4))), 0) AS DECIMAL(20,4)) AS gross_revenue,
+       count(DISTINCT CASE WHEN p.id <> '' AND coalesce(p.first_pay, 0) > 0 THEN p.id END) AS first_user,
+       CAST(coalesce(sum(CASE WHEN coalesce(p.first_pay, 0) > 0 THEN CAST(p.gross_amt AS DECIMAL(20,4)) END), 0) AS DECIMAL(20,4))
+         AS first_revenue
+FROM p JOIN w ON CAST(p.log_date AS DATE) BETWEEN w.ws AND DATE '2025-12-14'
+GROUP BY 1, 2, 3
+"""
+
+PLAY_FREQUENCY_EXPORT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM activity_log WHERE action = 'login' AND id <> ''
+           AND CAST(log_date AS DATE) BETWEEN DATE '2025-12-08' AND DATE '2025-12-14'),
+a AS (SELECT game_code, id, count(*) AS logins, count(DISTINCT CAST(log_date AS DATE)) AS days FROM l GROUP BY 1, 2)
+SELECT game_code, DATE '2025-12-14' AS report_date, 'a7' AS timing, 'logins' AS measure, CAST(logins AS BIGINT) AS value,
+       count(*) AS accounts FROM a GROUP BY 1, 2, 3, 4, 5
+UNION ALL
+SELECT game_code, DATE '2025-12-14', 'a7', 'days', CAST(days AS BIGINT), count(*) FROM a GROUP BY 1, 2, 3, 4, 5
+"""
+
+USER_SUMMARY_EXPORT_SQL = """
+WITH s AS (SELECT n, DATE '2025-12-14' - (n - 1) AS c0, DATE '2025-12-14' - (2 * n - 1) AS p0, DATE '2025-12-14' - n AS p1
+           FROM (VALUES (1), (7), (30)) v(n)),
+e AS (SELECT DISTINCT game_code, id, CAST(log_date AS DATE) AS d FROM activity_log
+      WHERE id <> '' AND CAST(log_date AS DATE) <= DATE '2025-12-14'),
+f AS (SELECT game_code, id, min(d) AS fd FROM e GROUP BY 1, 2),
+r AS (SELECT game_code, sid, rid, min(CAST(log_date AS DATE)) AS fd FROM activity_log
+      WHERE id <> '' AND sid <> '' AND rid <> '' AND CAST(log_date AS DATE) <= DATE '2025-12-14' GROUP BY 1, 2, 3),
+g AS (SELECT t.game_code, s.* FROM (SELECT DISTINCT game_code FROM activity_log) t, s),
+fl AS (SELECT g.game_code, g.n, e.id, max(CASE WHEN e.d >= g.c0 THEN 1 ELSE 0 END) AS cur,
+              max(CASE WHEN e.d BETWEEN g.p0 AND g.p1 THEN 1 ELSE 0 END) AS prev
+       FROM g JOIN e ON e.game_code = g.game_code AND e.d >= g.p0 GROUP BY 1, 2, 3)
+SELECT g.game_code, DATE '2025-12-14' AS report_date, CAST(g.n AS INTEGER) AS n_days,
+       (SELECT CAST(coalesce(sum(cur), 0) AS BIGINT) FROM fl WHERE fl.game_code = g.game_code AND fl.n = g.n) AS active,
+       (SELECT count(*) FROM f WHERE f.game_code = g.game_code AND f.fd >= g.c0) AS new_users,
+       (SELECT count(*) FROM r WHERE r.game_code = g.game_code AND r.fd >= g.c0) AS new_roles,
+       (SELECT CAST(coalesce(sum(cur * prev), 0) AS BIGINT) FROM fl WHERE fl.game_code = g.game_code AND fl.n = g.n) AS retained,
+       (SELECT CAST(coalesce(sum(prev) - sum(cur * prev), 0) AS BIGINT) FROM fl WHERE fl.game_code = g.game_code AND fl.n = g.n)
+         AS churned
+FROM g
+"""
+
+DURATION_HISTOGRAM_SQL = f"""
+WITH rm AS ({ROLE_PLAYING_TIME_SQL}),
+a AS (SELECT game_code, id, sum(minutes) AS m FROM rm GROUP BY 1, 2),
+b AS (SELECT game_code, m, CASE WHEN m < 10 THEN '0x10' WHEN m < 30 THEN '10x30' WHEN m < 60 THEN '30x60'
+                                WHEN m < 120 THEN '60x120' WHEN m < 100000 THEN '120x100000' END AS band FROM a)
+SELECT game_code, DATE '2025-11-15' AS report_date, band, count(*) AS accounts FROM b WHERE band IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PLAY_DURATION_EXPORT_SQL = f"""
+WITH rm AS ({ROLE_PLAYING_TIME_SQL}),
+a AS (SELECT game_code, id, sum(minutes) AS m FROM rm GROUP BY 1, 2),
+b AS (SELECT game_code, m, CASE WHEN m < 10 THEN '0x10' WHEN m < 30 THEN '10x30' WHEN m < 60 THEN '30x60'
+                                WHEN m < 120 THEN '60x120' WHEN m < 100000 THEN '120x100000' END AS band FROM a)
+SELECT game_code, DATE '2025-11-15' AS report_date, band, count(*) AS accounts, sum(m) AS minutes
+FROM b WHERE band IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PLAYING_TIME_TREND_SQL = """
+WITH e AS (SELECT DISTINCT * FROM activity_log
+           WHERE action IN ('login', 'logout') AND id <> '' AND sid <> '' AND rid <> ''
+             AND CAST(log_date AS DATE) BETWEEN DATE '2025-11-14' AND DATE '2025-11-15'),
+o AS (SELECT game_code, id, sid, rid, CAST(log_date AS DATE) AS day, log_date, CASE WHEN action = 'login' THEN 1 ELSE 0 END AS i,
+             hour(log_date) * 3600 + minute(log_date) * 60 + second(log_date) AS s FROM e),
+n AS (SELECT *, lag(i) OVER w AS pi, lead(i) OVER w AS ni FROM o
+      WINDOW w AS (PARTITION BY game_code, id, sid, rid, day ORDER BY log_date, i DESC)),
+k AS (SELECT * FROM n WHERE (i = 1 AND coalesce(ni, 0) <> 1) OR (i = 0 AND coalesce(pi, 1) <> 0)),
+p AS (SELECT *, lead(s) OVER w AS ns, lag(i) OVER w AS pk FROM k
+      WINDOW w AS (PARTITION BY game_code, id, sid, rid, day ORDER BY log_date, i DESC)),
+rm AS (SELECT game_code, id, day,
+              sum(CASE WHEN i = 1 THEN coalesce(ns, 86400) - s WHEN pk IS NULL THEN s ELSE 0 END) / 60.0 AS minutes
+       FROM p GROUP BY game_code, id, sid, rid, day),
+a AS (SELECT game_code, id, sum(CASE WHEN day < DATE '2025-11-15' THEN minutes END) AS prev_minutes,
+             sum(CASE WHEN day = DATE '2025-11-15' THEN minutes END) AS cur_minutes FROM rm GROUP BY 1, 2),
+r AS (SELECT *, CASE WHEN prev_minutes IS NULL THEN NULL WHEN prev_minutes < 10 THEN 'D' WHEN prev_minutes < 100 THEN 'C'
+                     WHEN prev_minutes < 1000 THEN 'B' ELSE 'A' END AS prev_rank,
+                CASE WHEN cur_minutes IS NULL THEN NULL WHEN cur_minutes < 10 THEN 'D' WHEN cur_minutes < 100 THEN 'C'
+                     WHEN cur_minutes < 1000 THEN 'B' ELSE 'A' END AS cur_rank FROM a)
+SELECT game_code, id, prev_minutes, cur_minutes, prev_rank, cur_rank,
+       CASE WHEN prev_rank IS NULL THEN 'INCR' WHEN cur_rank IS NULL THEN 'DECR'
+            WHEN cur_rank < prev_rank THEN 'INCR' WHEN cur_rank > prev_rank THEN 'DECR' ELSE 'STABLE' END AS trend
+FROM r
+"""

@@ -402,3 +402,64 @@ FROM activity_log
 WHERE id <> '' AND CAST(log_date AS DATE) BETWEEN DATE '2025-11-15' AND DATE '2025-12-14'
 GROUP BY 1, 2, 3, 4
 """
+
+
+def _json_number(x: str) -> str:
+    """DuckDB text of a number rounded to 4 decimals without trailing zeros."""
+    fixed = f"CAST(CAST(ROUND(CAST({x} AS DECIMAL(38,8)), 4) AS DECIMAL(38,4)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({fixed}, '0+$', ''), '\\.$', '')"
+
+
+GROUP_KPI_DAILY_REPORT_SQL = f"""
+WITH w AS (SELECT * FROM (VALUES ('a1', DATE '2025-12-14', DATE '2025-12-13', 1),
+                                 ('a7', DATE '2025-12-08', DATE '2025-12-07', 7)) v(timing, ws, lag, off)),
+a AS (SELECT game_code, id, CAST(log_date AS DATE) AS d, CASE WHEN sid IS NULL OR sid = '' THEN 'other' ELSE sid END AS grp
+      FROM activity_log WHERE id <> ''),
+p AS (SELECT game_code, id, CAST(log_date AS DATE) AS d, CASE WHEN sid IS NULL OR sid = '' THEN 'other' ELSE sid END AS grp,
+             CAST(coalesce(net_amt, 0) AS DECIMAL(20,4)) AS net, CAST(gross_amt AS DECIMAL(20,4)) AS gross
+      FROM (SELECT DISTINCT * FROM payment_log WHERE id <> '')),
+act AS (SELECT a.game_code, 10000 + w.off AS kpi_id, a.grp, CAST(count(DISTINCT a.id) AS VARCHAR) AS v
+        FROM a JOIN w ON a.d BETWEEN w.ws AND DATE '2025-12-14' GROUP BY 1, 2, 3),
+pg AS (SELECT p.game_code, w.off, p.grp, count(DISTINCT p.id) AS payers, sum(p.net) AS net, sum(p.gross) AS gross
+       FROM p JOIN w ON p.d BETWEEN w.ws AND DATE '2025-12-14' GROUP BY 1, 2, 3),
+pay AS (SELECT game_code, 15000 + off AS kpi_id, grp, CAST(payers AS VARCHAR) AS v FROM pg
+        UNION ALL SELECT game_code, 16000 + off, grp, {_json_number('net')} FROM pg
+        UNION ALL SELECT game_code, 52000 + off, grp, {_json_number('gross')} FROM pg),
+rf AS (SELECT a.game_code, w.off, a.grp, a.id, bool_or(a.d = w.lag) AS c, bool_or(a.d = DATE '2025-12-14') AS b
+       FROM a JOIN w ON a.d IN (w.lag, DATE '2025-12-14') GROUP BY 1, 2, 3, 4),
+ret AS (SELECT game_code, 29000 + off AS kpi_id, grp,
+               {_json_number('CAST(100.0 AS DOUBLE) * count(*) FILTER (WHERE c AND b) / count(*) FILTER (WHERE c)')} AS v
+        FROM rf GROUP BY game_code, off, grp HAVING count(*) FILTER (WHERE c) > 0),
+allv AS (SELECT * FROM act UNION ALL SELECT * FROM pay UNION ALL SELECT * FROM ret)
+SELECT 'ingame' AS source, game_code, DATE '2025-12-14' AS report_date, 'sid' AS dimension, CAST(kpi_id AS INTEGER) AS kpi_id,
+       '{{' || string_agg(to_json(grp) || ':' || v, ',' ORDER BY grp) || '}}' AS kpi_value
+FROM allv GROUP BY game_code, kpi_id
+"""
+
+_COUNTRY_LOCAL = ("CASE WHEN regexp_matches(line->>'$.updatetime', '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+                  "THEN try_strptime(line->>'$.updatetime', '%Y-%m-%d %H:%M:%S') + INTERVAL 7 HOUR END")
+
+COUNTRY_KPI_REPORT_SQL = f"""
+WITH o AS (SELECT * FROM sdk_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+w AS (SELECT * FROM (VALUES ('a1', DATE '2025-11-30'), ('a7', DATE '2025-11-24'), ('a30', DATE '2025-11-01')) v(timing, ws)),
+lg AS (SELECT game_code, line->>'$.userID' AS id, {_COUNTRY_LOCAL} AS t,
+              coalesce(nullif(upper(trim(line->>'$.detect_country')), ''), nullif(upper(trim(line->>'$.country')), '')) AS code
+       FROM o WHERE feed = 'login'),
+acc AS (SELECT lg.game_code, w.timing, lg.id,
+               coalesce(first(lg.code ORDER BY lg.t, lg.code) FILTER (WHERE lg.code IS NOT NULL), 'other') AS country_code
+        FROM lg JOIN w ON CAST(lg.t AS DATE) BETWEEN w.ws AND DATE '2025-11-30' GROUP BY 1, 2, 3),
+act AS (SELECT game_code, timing, country_code, count(*) AS active FROM acc GROUP BY 1, 2, 3),
+p AS (SELECT game_code, line->>'$.transactionID' AS trans_id, line->>'$.userID' AS id, {_COUNTRY_LOCAL} AS t,
+             TRY_CAST(line->>'$.pmcGrossChargeAmt' AS DECIMAL(20,4)) AS gross
+      FROM o WHERE feed = 'payment' AND TRY_CAST(line->>'$.resultCode' AS DOUBLE) = 1),
+one AS (SELECT game_code, trans_id, min({{'t': t, 'id': id, 'gross': gross}}) AS s FROM p WHERE t IS NOT NULL GROUP BY 1, 2),
+pw AS (SELECT one.game_code, w.timing, one.s.id AS id, one.s.gross AS gross FROM one
+       JOIN w ON CAST(one.s.t AS DATE) BETWEEN w.ws AND DATE '2025-11-30'),
+pay AS (SELECT pw.game_code, pw.timing, coalesce(acc.country_code, 'other') AS country_code, count(DISTINCT pw.id) AS payers,
+               CAST(coalesce(sum(pw.gross), 0) AS DECIMAL(20,4)) AS gross
+        FROM pw LEFT JOIN acc ON acc.game_code = pw.game_code AND acc.timing = pw.timing AND acc.id = pw.id GROUP BY 1, 2, 3)
+SELECT coalesce(act.game_code, pay.game_code) AS game_code, DATE '2025-11-30' AS report_date,
+       coalesce(act.timing, pay.timing) AS timing, coalesce(act.country_code, pay.country_code) AS country_code,
+       coalesce(active, 0) AS active, coalesce(payers, 0) AS payers, coalesce(gross, CAST(0 AS DECIMAL(20,4))) AS gross
+FROM act FULL JOIN pay ON act.game_code = pay.game_code AND act.timing = pay.timing AND act.country_code = pay.country_code
+"""

@@ -250,3 +250,22 @@ p AS (SELECT game_code, date_trunc('hour', log_date) AS bucket_start, sum(CAST(g
 SELECT t.game_code, b.bucket_start, CAST(coalesce(p.g, 0) AS DECIMAL(20,4)) AS gross
 FROM t CROSS JOIN b LEFT JOIN p ON p.game_code = t.game_code AND p.bucket_start = b.bucket_start
 """
+
+
+def _num_text(x: str) -> str:
+    fixed = f"CAST(CAST(ROUND(CAST({x} AS DECIMAL(38,8)), 4) AS DECIMAL(38,4)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({fixed}, '0+$', ''), '\\.$', '')"
+
+
+HOURLY_KPI_REFRESH_SQL = f"""
+WITH h AS ({HOURLY_KPIS_SQL}),
+c AS ({HOURLY_CUMULATIVE_USERS_SQL}),
+v AS (SELECT game_code, hour, 'net_revenue' AS kpi, {_num_text('net_revenue')} AS t FROM h WHERE hour IS NOT NULL
+      UNION ALL SELECT game_code, hour, 'new_accounts', CAST(new_accounts AS VARCHAR) FROM h WHERE hour IS NOT NULL
+      UNION ALL SELECT game_code, hour, 'first_payers', CAST(first_payers AS VARCHAR) FROM h WHERE hour IS NOT NULL
+      UNION ALL SELECT game_code, hour, 'first_revenue', {_num_text('first_revenue')} FROM h WHERE hour IS NOT NULL
+      UNION ALL SELECT game_code, hour, CASE kind WHEN 'active' THEN 'active_cum' ELSE 'paying_cum' END, CAST(users AS VARCHAR) FROM c)
+SELECT game_code, DATE '2025-11-15' AS report_date, kpi,
+       '{{' || string_agg('"' || CAST(hour AS VARCHAR) || '":' || t, ',' ORDER BY hour) || '}}' AS kpi_value
+FROM v GROUP BY game_code, kpi
+"""

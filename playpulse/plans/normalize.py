@@ -685,3 +685,100 @@ def price_packages(purchases: DataFrame, prices: DataFrame, overrides: DataFrame
         F.when(F.col("override_price").isNotNull(), F.lit("override"))
         .when(F.col("list_price").isNotNull(), F.lit("list")).alias("price_source"),
     )
+
+
+# Reference statements for the SDK JSON jobs (day 2025-11-15, local time = UTC + 7 hours).
+
+_TIME_RX = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+_LOCAL = (f"CASE WHEN regexp_matches(line->>'$.updatetime', {_TIME_RX}) "
+          "THEN try_strptime(line->>'$.updatetime', '%Y-%m-%d %H:%M:%S') + INTERVAL 7 HOUR END")
+_OBJECTS = "json_valid(line) AND json_type(line) = 'OBJECT'"
+
+JSON_LOG_PARSE_SQL = f"""
+SELECT game_code, ds, line->>'$.updatetime' AS updatetime, line->>'$.userID' AS user_id,
+       TRY_CAST(line->>'$.resultCode' AS INTEGER) AS result_code, line->>'$.pmcID' AS pmc_id,
+       TRY_CAST(line->>'$.pmcNetChargeAmt' AS DECIMAL(20,4)) AS net_amt,
+       TRY_CAST(line->>'$.pmcGrossChargeAmt' AS DECIMAL(20,4)) AS gross_amt, line->>'$.transactionID' AS trans_id
+FROM sdk_lines WHERE feed = 'payment' AND {_OBJECTS}
+"""
+
+EVENT_DAY_ALIGN_SQL = f"""
+WITH l AS (SELECT game_code, feed, ds, {_LOCAL} AS local_time, line->>'$.userID' AS user_id FROM sdk_lines
+           WHERE ds BETWEEN DATE '2025-11-14' AND DATE '2025-11-16' AND {_OBJECTS})
+SELECT * FROM l WHERE CAST(local_time AS DATE) = DATE '2025-11-15'
+"""
+
+ACCOUNT_COUNTRY_SQL = f"""
+WITH l AS (SELECT game_code, line->>'$.userID' AS id, {_LOCAL} AS t,
+                  coalesce(nullif(upper(trim(line->>'$.detect_country')), ''), nullif(upper(trim(line->>'$.country')), '')) AS code
+           FROM sdk_lines WHERE feed = 'login' AND {_OBJECTS})
+SELECT game_code, id, coalesce(max(code), 'not_field') AS country_code FROM l
+WHERE CAST(t AS DATE) BETWEEN DATE '2025-11-10' AND DATE '2025-11-15' GROUP BY 1, 2
+"""
+
+SDK_PAYMENT_NORMALIZE_SQL = f"""
+WITH o AS (SELECT * FROM sdk_lines WHERE {_OBJECTS}),
+p AS (SELECT game_code, line, line->>'$.transactionID' AS trans_id, line->>'$.userID' AS id, {_LOCAL} AS log_date,
+             CAST(TRY_CAST(line->>'$.pmcGrossChargeAmt' AS DECIMAL(30,8)) AS DECIMAL(20,4)) AS gross_amt,
+             CAST(TRY_CAST(line->>'$.pmcNetChargeAmt' AS DECIMAL(30,8)) AS DECIMAL(20,4)) AS net_amt
+      FROM o WHERE feed = 'payment' AND TRY_CAST(line->>'$.resultCode' AS DOUBLE) = 1),
+one AS (SELECT *, row_number() OVER (PARTITION BY game_code, trans_id ORDER BY log_date, line) AS rn
+        FROM p WHERE CAST(log_date AS DATE) = DATE '2025-11-15'),
+lg AS (SELECT game_code, line->>'$.userID' AS id, line->>'$.device_id' AS did, line->>'$.type' AS channel, {_LOCAL} AS t, line
+       FROM o WHERE feed = 'login'),
+fl AS (SELECT *, row_number() OVER (PARTITION BY game_code, id ORDER BY t, line) AS rn FROM lg
+       WHERE id IS NOT NULL AND CAST(t AS DATE) BETWEEN DATE '2025-11-14' AND DATE '2025-11-15')
+SELECT one.game_code, one.trans_id, one.log_date, one.id, one.gross_amt, one.net_amt, fl.did, fl.channel
+FROM one LEFT JOIN fl ON fl.game_code = one.game_code AND fl.id = one.id AND fl.rn = 1
+WHERE one.rn = 1
+"""
+
+SDK_DAILY_NORMALIZE_SQL = f"""
+WITH c AS (SELECT DISTINCT game_code, line FROM sdk_lines
+           WHERE feed = 'login' AND ds BETWEEN DATE '2025-11-14' AND DATE '2025-11-16' AND {_OBJECTS}),
+l AS (SELECT game_code, {_LOCAL} AS log_date, line->>'$.userID' AS id, line->>'$.device_id' AS did,
+             line->>'$.package_name' AS package_name, line->>'$.type' AS channel, 'login' AS action,
+             line->>'$.device' AS device, line->>'$.device_os' AS os, line->>'$.os' AS os_version
+      FROM c WHERE line->>'$.updatetime' IS NOT NULL AND line->>'$.userID' IS NOT NULL AND line->>'$.device_id' IS NOT NULL)
+SELECT * FROM l WHERE CAST(log_date AS DATE) = DATE '2025-11-15'
+"""
+
+INGAME_DAILY_NORMALIZE_SQL = f"""
+WITH c AS (SELECT DISTINCT game_code, feed, line FROM ingame_lines WHERE ds BETWEEN DATE '2025-11-15' AND DATE '2025-11-16'),
+lg AS (SELECT game_code, string_split(line, chr(9)) AS f FROM c WHERE feed = 'login'),
+ss AS (SELECT DISTINCT game_code, line FROM c WHERE feed = 'session'),
+sf AS (SELECT game_code, string_split(line, chr(9)) AS f FROM ss),
+logins AS (
+  SELECT game_code, CASE WHEN regexp_matches(f[2], {_TIME_RX}) THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS log_date,
+         'login' AS action, lower(trim(f[5])) AS id, trim(f[1]) AS sid, CAST(NULL AS VARCHAR) AS rid,
+         CASE f[4] WHEN '1' THEN 'android' WHEN '2' THEN 'ios' END AS os, TRY_CAST(f[6] AS INTEGER) AS level,
+         split_part(f[23], ':', 1) AS ip
+  FROM lg WHERE len(f) = 24),
+s AS (SELECT game_code, lower(trim(f[2])) AS id, f[3] AS rid, trim(f[7]) AS sid,
+             CASE WHEN regexp_matches(f[5], {_TIME_RX}) THEN try_strptime(f[5], '%Y-%m-%d %H:%M:%S') END AS t_in,
+             CASE WHEN regexp_matches(f[6], {_TIME_RX}) THEN try_strptime(f[6], '%Y-%m-%d %H:%M:%S') END AS t_out
+      FROM sf WHERE len(f) = 7),
+e AS (SELECT * FROM logins
+      UNION ALL SELECT game_code, t_in, 'login', id, sid, rid, NULL, NULL, NULL FROM s WHERE t_in IS NOT NULL
+      UNION ALL SELECT game_code, t_out, 'logout', id, sid, rid, NULL, NULL, NULL FROM s WHERE t_out IS NOT NULL)
+SELECT game_code, log_date, action, id, sid, rid, os, level, ip FROM e WHERE CAST(log_date AS DATE) = DATE '2025-11-15'
+"""
+
+WALLET_PAYMENT_NORMALIZE_SQL = f"""
+WITH h AS (SELECT string_split(line, '|') AS f FROM wallet_lines WHERE feed = 'header'),
+d AS (SELECT string_split(line, '|') AS f FROM wallet_lines WHERE feed = 'detail'),
+k AS (SELECT kind, string_split(line, ',') AS f FROM wallet_lookup),
+items AS (SELECT DISTINCT f[4] AS item, f[1] AS product FROM k WHERE kind = 'item' AND f[4] IS NOT NULL AND f[1] IS NOT NULL),
+products AS (SELECT DISTINCT f[1] AS product, lower(f[3]) AS game_code FROM k WHERE kind = 'product' AND f[3] IS NOT NULL),
+channels AS (SELECT DISTINCT f[1] AS cid, lower(f[2]) AS channel FROM k WHERE kind = 'channel' AND len(f) = 2),
+w AS (SELECT products.game_code,
+             CASE WHEN regexp_matches(h.f[8], {_TIME_RX}) THEN try_strptime(h.f[8], '%Y-%m-%d %H:%M:%S') END AS log_date,
+             h.f[1] AS trans_id, h.f[3] AS id, CAST(TRY_CAST(d.f[3] AS DECIMAL(30,4)) * 100 AS DECIMAL(20,4)) AS gross_amt,
+             CAST(TRY_CAST(d.f[3] AS DECIMAL(30,4)) * 100 AS DECIMAL(20,4)) AS net_amt, channels.channel
+      FROM h JOIN d ON d.f[1] = h.f[1] JOIN items ON items.item = h.f[4] JOIN products ON products.product = items.product
+      JOIN channels ON channels.cid = d.f[4]
+      WHERE len(h.f) = 10 AND starts_with(h.f[8], '2025-11-15') AND len(d.f) = 4)
+SELECT * FROM w
+UNION ALL
+SELECT game_code, log_date, trans_id, id, gross_amt, net_amt, CAST(NULL AS VARCHAR) FROM ({GATEWAY_PAYMENTS_SQL})
+"""

@@ -73,3 +73,18 @@ def test_trend_rules(spark):
     df = spark.createDataFrame(rows, "game_code string, id string, sid string, rid string, log_date timestamp_ntz, action string")
     got = {r.id: (r.prev_rank, r.cur_rank, r.trend) for r in b.engagement_trend(df, "2025-11-15").collect()}
     assert got == {"up": ("D", "B", "INCR"), "gone": ("C", None, "DECR"), "new": (None, "D", "INCR")}
+
+
+EXPORT_CASES = [
+    (b.paying_summary_export, b.PAYING_SUMMARY_EXPORT_SQL),
+    (b.play_frequency_export, b.PLAY_FREQUENCY_EXPORT_SQL),
+    (b.user_summary_export, b.USER_SUMMARY_EXPORT_SQL),
+    (b.duration_histogram, b.DURATION_HISTOGRAM_SQL),
+    (b.play_duration_export, b.PLAY_DURATION_EXPORT_SQL),
+    (b.playing_time_trend, b.PLAYING_TIME_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXPORT_CASES, ids=[c[0].__name__ for c in EXPORT_CASES])
+def test_exports_match_sql(spark, root, duck, job, sql):
+    assert_same(job(spark, root), duck.execute(sql))

@@ -45,3 +45,10 @@ def test_os_one_per_account(spark):
     pay = spark.createDataFrame([], "game_code string, log_date timestamp_ntz, id string, os string, net_amt double, gross_amt double")
     got = {(r.os, r.active) for r in dm.os_kpis(act, pay, "2025-12-14", ["a1"]).collect()}
     assert got == {("ios", 1), ("other", 1)}
+
+
+@pytest.mark.parametrize("job,sql", [(dm.group_kpi_daily_report, dm.GROUP_KPI_DAILY_REPORT_SQL),
+                                     (dm.country_kpi_report, dm.COUNTRY_KPI_REPORT_SQL)],
+                         ids=["group_kpi_daily_report", "country_kpi_report"])
+def test_packed_and_country_match_sql(spark, root, duck, job, sql):
+    assert_same(job(spark, root), duck.execute(sql))

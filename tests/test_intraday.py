@@ -36,3 +36,7 @@ def test_refresh_packs_hours_in_numeric_order(spark, root):
     for r in ia.hourly_kpi_refresh(spark, root).collect():
         keys = list(json.loads(r.kpi_value))
         assert keys == sorted(keys, key=int)
+
+
+def test_refresh_matches_sql(spark, root, duck):
+    assert_same(ia.hourly_kpi_refresh(spark, root), duck.execute(ia.HOURLY_KPI_REFRESH_SQL))

@@ -108,3 +108,19 @@ def test_price_overrides_pick_most_specific(spark):
     )
     got = {r.trans_id: (r.price, r.price_source) for r in n.price_packages(purchases, prices, overrides).collect()}
     assert got == {"t1": (100.0, "list"), "t2": (80.0, "override"), "t3": (90.0, "override"), "t4": (None, None)}
+
+
+SDK_CASES = [
+    (n.json_log_parse, n.JSON_LOG_PARSE_SQL),
+    (n.event_day_align, n.EVENT_DAY_ALIGN_SQL),
+    (n.account_country, n.ACCOUNT_COUNTRY_SQL),
+    (n.sdk_payment_normalize, n.SDK_PAYMENT_NORMALIZE_SQL),
+    (n.sdk_daily_normalize, n.SDK_DAILY_NORMALIZE_SQL),
+    (n.ingame_daily_normalize, n.INGAME_DAILY_NORMALIZE_SQL),
+    (n.wallet_payment_normalize, n.WALLET_PAYMENT_NORMALIZE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SDK_CASES, ids=[c[0].__name__ for c in SDK_CASES])
+def test_raw_feeds_match_sql(spark, root, duck, job, sql):
+    assert_same(job(spark, root), duck.execute(sql))
