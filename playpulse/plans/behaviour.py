@@ -412,7 +412,7 @@ def audience_segment(spark: SparkSession, root: str) -> DataFrame:
     return audience(tables.activity(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 
 ROLE_PLAYING_TIME_SQL = """
 WITH e AS (SELECT DISTINCT * FROM activity_log

@@ -312,7 +312,7 @@ def country_kpi_report(spark: SparkSession, root: str, report_date="2025-11-30",
     return country_kpis(tables.read_table(spark, root, tables.SDK_LINES), report_date, timings)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 
 _W3_SQL = """
   SELECT * FROM (VALUES ('a1', DATE '2025-12-14', DATE '2025-12-14'), ('a7', DATE '2025-12-08', DATE '2025-12-14'),

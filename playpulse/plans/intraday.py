@@ -191,7 +191,7 @@ def hourly_kpi_refresh(spark: SparkSession, root: str, day=DEFAULT_DAY, store: s
     return upsert(spark, batch, target, ["game_code", "report_date", "kpi"])
 
 
-# ---------------------------------------------------------------- reference SQL (day 2025-11-15)
+# ---------------------------------------------------------------- DuckDB check statements (day 2025-11-15)
 
 HOURLY_KPIS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM payment_log WHERE id <> ''),

@@ -539,7 +539,7 @@ def payment_enrich_from_login(spark: SparkSession, root: str) -> DataFrame:
     return enrich_from_login(tables.payments(spark, root), tables.activity(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 
 DELIMITED_LOG_PARSE_SQL = """
 WITH l AS (SELECT game_code, ds, string_split(line, chr(9)) AS f FROM ingame_lines WHERE feed = 'recharge')
@@ -687,7 +687,7 @@ def price_packages(purchases: DataFrame, prices: DataFrame, overrides: DataFrame
     )
 
 
-# Reference statements for the SDK JSON jobs (day 2025-11-15, local time = UTC + 7 hours).
+# DuckDB check statements for the SDK JSON jobs (day 2025-11-15, local time = UTC + 7 hours).
 
 _TIME_RX = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
 _LOCAL = (f"CASE WHEN regexp_matches(line->>'$.updatetime', {_TIME_RX}) "

@@ -122,7 +122,7 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(tables.payments(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 
 DOUBLE_LOAD_CHECK_SQL = """
 WITH t AS (SELECT game_code, CAST(log_date AS DATE) AS d, log_date, id, net_amt, count(*) AS n

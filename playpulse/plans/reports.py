@@ -250,7 +250,7 @@ def approx_active_users(spark: SparkSession, root: str, report_date="2025-12-31"
     return approx_actives(tables.activity(spark, root), report_date, timings)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 
 KPI_RERUN_RANGE_SQL = """
 WITH a AS (SELECT DISTINCT game_code, id, CAST(log_date AS DATE) AS d FROM activity_log WHERE id <> ''),
@@ -309,5 +309,5 @@ FROM k JOIN o USING (timing)
 """
 
 
-# Title-level report for 2025-12-14 built from each KPI's own reference statement.
+# Title-level report for 2025-12-14 built from the check statement of each KPI.
 GAME_KPI_DAILY_REPORT_SQL = _report_sql()

@@ -393,7 +393,7 @@ def days_to_first_charge(spark: SparkSession, root: str) -> DataFrame:
     return days_to_first_charge_table(tables.activity(spark, root), tables.payments(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 # DuckDB statements for the default report date 2025-12-14 and timings a1, a7, a30, ac7, ac30
 # (lag days 12-13, 12-07, 11-14, 12-07, 11-14) and spans 1, 7, 30.
 

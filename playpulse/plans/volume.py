@@ -287,7 +287,7 @@ def monetization_ratios(spark: SparkSession, root: str, report_date=DEFAULT_DATE
     return monetization(tables.activity(spark, root), tables.payments(spark, root), report_date, timings)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check statements
 # DuckDB statements over the tables registered as views under their own names,
 # for the default report date 2025-12-14 and timings a1, a7, a30, ac7, ac30.
 

@@ -1,4 +1,4 @@
-"""Behaviour reports against their reference SQL and hand-built session cases."""
+"""Behaviour reports against their check SQL and hand-built session cases."""
 
 import datetime as dt
 

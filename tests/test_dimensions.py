@@ -1,4 +1,4 @@
-"""Dimension reports against their reference SQL, plus packed-JSON checks."""
+"""Dimension reports against their check SQL, plus packed-JSON checks."""
 
 import json
 

@@ -1,4 +1,4 @@
-"""First-seen and data-quality jobs against their reference SQL, plus hand-built cases."""
+"""First-seen and data-quality jobs against their check SQL, plus hand-built cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Intraday jobs against their reference SQL and hand-built cases."""
+"""Intraday jobs against their check SQL and hand-built cases."""
 
 import datetime as dt
 import json

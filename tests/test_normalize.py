@@ -1,4 +1,4 @@
-"""Raw-text normalization against reference SQL and made-up lines."""
+"""Raw-text normalization against check SQL and made-up lines."""
 
 import datetime as dt
 

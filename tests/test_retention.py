@@ -1,4 +1,4 @@
-"""Retention, churn and cohort jobs against their reference SQL."""
+"""Retention, churn and cohort jobs against their check SQL."""
 
 import pytest
 

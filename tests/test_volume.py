@@ -1,4 +1,4 @@
-"""Windowed volume KPIs against their reference SQL."""
+"""Windowed volume KPIs against their check SQL."""
 
 import pytest
 
