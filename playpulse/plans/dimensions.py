@@ -9,7 +9,9 @@ busy server) is spread across tasks by the entity part of the shuffle key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.clean import IOS_NAMES_STRICT, blank_to, device_brand, fold_os, nonempty
@@ -463,3 +465,86 @@ SELECT coalesce(act.game_code, pay.game_code) AS game_code, DATE '2025-11-30' AS
        coalesce(active, 0) AS active, coalesce(payers, 0) AS payers, coalesce(gross, CAST(0 AS DECIMAL(20,4))) AS gross
 FROM act FULL JOIN pay ON act.game_code = pay.game_code AND act.timing = pay.timing AND act.country_code = pay.country_code
 """
+
+
+# ---------------------------------------------------------------- device attributes (added)
+
+# Ordered rules per attribute: (regex, template); the first match wins and its
+# groups fill the template ($1, $2); no match gives 'other'.
+ATTRIBUTE_RULES = {
+    "os_version": [(r"^\D*(\d+)", "$1")],
+    "carrier": [(r"^\s*(\S.*?)\s*$", "$1")],
+    "network": [(r"(?i)^(wifi)$", "wifi"), (r"(?i)^([2-5])g$", "$1g")],
+    "screen": [(r"^(\d+)x(\d+)$", "$1x$2")],
+    "brand": [(r"^(iPhone|iPad)", "apple"), (r"^([A-Za-z]+)", "$1")],
+}
+ATTRIBUTE_SOURCE = {"os_version": "os", "carrier": "carrier", "network": "network", "screen": "screen", "brand": "device"}
+
+
+def apply_rules(value: Column, rules) -> Column:
+    """Label a value by the first matching (regex, template) rule; 'other' when none matches or it is empty."""
+    out = None
+    for pattern, template in rules:
+        filled = F.lit(template)
+        for g in (1, 2, 3):
+            if f"${g}" in template:
+                filled = F.replace(filled, F.lit(f"${g}"), F.regexp_extract(value, pattern, g))
+        cond = value.rlike(pattern)
+        out = F.when(cond, filled) if out is None else out.when(cond, filled)
+    labelled = out.otherwise(F.lit("other"))
+    return F.when(value.isNull() | (labelled == ""), F.lit("other")).otherwise(F.lower(labelled))
+
+
+def attribute_actives(sdk_lines: DataFrame, report_date, timing: str = "a30", attributes=tuple(ATTRIBUTE_RULES)) -> DataFrame:
+    """Active SDK accounts per device attribute value in a window (an account may count under several values)."""
+    d = as_date(report_date)
+    first, last = union_bounds(d, [timing])
+    logins = parse_json_lines(
+        sdk_lines.where((F.col("feed") == "login") & (F.col("ds") >= F.lit(first - dt.timedelta(days=1)))),
+        SDK_LOGIN_FIELDS,
+    ).select("game_code", F.col("userID").alias("id"), _local_time().alias("t"),
+             *[F.col(src).alias(f"_{a}") for a, src in ATTRIBUTE_SOURCE.items() if a in attributes])
+    logins = logins.where(F.col("t").isNotNull() & nonempty("id") & F.to_date("t").between(F.lit(first), F.lit(last)))
+    labelled = logins.select(
+        "game_code", "id",
+        F.explode(F.array(*[
+            F.struct(F.lit(a).alias("attribute"), apply_rules(F.col(f"_{a}"), ATTRIBUTE_RULES[a]).alias("value"))
+            for a in attributes
+        ])).alias("x"),
+    )
+    return labelled.groupBy("game_code", F.col("x.attribute").alias("attribute"), F.col("x.value").alias("value")).agg(
+        F.count_distinct("id").alias("active")
+    ).select("game_code", F.lit(d).alias("report_date"), F.lit(timing).alias("timing"), "attribute", "value", "active")
+
+
+def device_attribute_breakdown(spark: SparkSession, root: str, report_date="2025-11-30", timing: str = "a30") -> DataFrame:
+    """Active SDK accounts per OS version, carrier, network, screen size and brand."""
+    return attribute_actives(tables.read_table(spark, root, tables.SDK_LINES), report_date, timing)
+
+
+DEVICE_ATTRIBUTE_BREAKDOWN_SQL = """
+WITH o AS (SELECT game_code, line FROM sdk_lines WHERE feed = 'login' AND json_valid(line) AND json_type(line) = 'OBJECT'),
+l AS (SELECT game_code, line->>'$.userID' AS id,
+             CASE WHEN regexp_matches(line->>'$.updatetime', '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                  THEN try_strptime(line->>'$.updatetime', '%Y-%m-%d %H:%M:%S') + INTERVAL 7 HOUR END AS t,
+             line->>'$.os' AS os, line->>'$.carrier' AS carrier, line->>'$.network' AS network,
+             line->>'$.screen' AS screen, line->>'$.device' AS device FROM o),
+w AS (SELECT * FROM l WHERE id <> '' AND CAST(t AS DATE) BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'),
+v AS (
+  SELECT game_code, id, 'os_version' AS attribute,
+         CASE WHEN regexp_matches(os, '^\\D*(\\d+)') THEN regexp_extract(os, '^\\D*(\\d+)', 1) END AS value FROM w
+  UNION ALL SELECT game_code, id, 'carrier',
+         CASE WHEN regexp_matches(carrier, '^\\s*(\\S.*?)\\s*$') THEN regexp_extract(carrier, '^\\s*(\\S.*?)\\s*$', 1) END FROM w
+  UNION ALL SELECT game_code, id, 'network',
+         CASE WHEN regexp_matches(network, '(?i)^(wifi)$') THEN 'wifi'
+              WHEN regexp_matches(network, '(?i)^([2-5])g$') THEN regexp_extract(network, '(?i)^([2-5])g$', 1) || 'g' END FROM w
+  UNION ALL SELECT game_code, id, 'screen',
+         CASE WHEN regexp_matches(screen, '^(\\d+)x(\\d+)$')
+              THEN regexp_extract(screen, '^(\\d+)x(\\d+)$', 1) || 'x' || regexp_extract(screen, '^(\\d+)x(\\d+)$', 2) END FROM w
+  UNION ALL SELECT game_code, id, 'brand',
+         CASE WHEN regexp_matches(device, '^(iPhone|iPad)') THEN 'apple'
+              WHEN regexp_matches(device, '^([A-Za-z]+)') THEN regexp_extract(device, '^([A-Za-z]+)', 1) END FROM w)
+SELECT game_code, DATE '2025-11-30' AS report_date, 'a30' AS timing, attribute,
+       CASE WHEN value IS NULL OR value = '' THEN 'other' ELSE lower(value) END AS value, count(DISTINCT id) AS active
+FROM v GROUP BY 1, 2, 3, 4, 5
+"""

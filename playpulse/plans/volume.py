@@ -287,6 +287,26 @@ def monetization_ratios(spark: SparkSession, root: str, report_date=DEFAULT_DATE
     return monetization(tables.activity(spark, root), tables.payments(spark, root), report_date, timings)
 
 
+def server_peaks(ccu: DataFrame) -> DataFrame:
+    """Per server and day: peak concurrent users, the first 5-minute bucket reaching it, and the average."""
+    samples = ccu.where((F.col("sid") != F.lit("all")) & F.col("ccu").isNotNull()).withColumn(
+        "bucket", floor_minutes("log_date", 5)
+    )
+    per_os = samples.groupBy("game_code", "sid", "os", "bucket").agg(F.max("ccu").alias("ccu"))
+    per_server = per_os.groupBy("game_code", "sid", "bucket").agg(F.sum("ccu").alias("total"))
+    daily = per_server.groupBy("game_code", "sid", F.to_date("bucket").alias("day")).agg(
+        F.min(F.struct((-F.col("total")).alias("neg"), F.col("bucket").alias("at"))).alias("p"),
+        F.avg("total").alias("avg_ccu"),
+    )
+    return daily.select("game_code", "sid", "day", (-F.col("p.neg")).cast("long").alias("peak_ccu"),
+                        F.col("p.at").alias("peak_at"), F.col("avg_ccu").cast("double").alias("avg_ccu"))
+
+
+def server_concurrency_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily peak and average concurrency of every server, with the time of the peak."""
+    return server_peaks(tables.ccu(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB check statements
 # DuckDB statements over the tables registered as views under their own names,
 # for the default report date 2025-12-14 and timings a1, a7, a30, ac7, ac30.
@@ -425,3 +445,14 @@ SELECT coalesce(a.game_code, r.game_code) AS game_code, DATE '2025-12-14' AS rep
        CASE WHEN coalesce(r.payers, 0) = 0 THEN 0.0 ELSE CAST(r.net_revenue AS DOUBLE) / r.payers END AS arppu
 FROM a FULL JOIN r ON a.game_code = r.game_code AND a.timing = r.timing
 """
+
+SERVER_CONCURRENCY_PEAKS_SQL = """
+WITH s AS (SELECT game_code, sid, os, date_trunc('hour', log_date) + INTERVAL 1 MINUTE * (5 * (minute(log_date) // 5)) AS b,
+                  max(ccu) AS ccu
+           FROM ccu_log WHERE sid <> 'all' AND ccu IS NOT NULL GROUP BY 1, 2, 3, 4),
+t AS (SELECT game_code, sid, b, sum(ccu) AS total FROM s GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY game_code, sid, CAST(b AS DATE) ORDER BY total DESC, b) AS rn,
+             avg(total) OVER (PARTITION BY game_code, sid, CAST(b AS DATE)) AS avg_ccu FROM t)
+SELECT game_code, sid, CAST(b AS DATE) AS day, CAST(total AS BIGINT) AS peak_ccu, b AS peak_at, CAST(avg_ccu AS DOUBLE) AS avg_ccu
+FROM r WHERE rn = 1
+"""

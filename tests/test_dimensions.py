@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from playpulse.plans import dimensions as dm
@@ -52,3 +54,13 @@ def test_os_one_per_account(spark):
                          ids=["group_kpi_daily_report", "country_kpi_report"])
 def test_packed_and_country_match_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck.execute(sql))
+
+
+def test_attribute_breakdown_matches_sql(spark, root, duck):
+    assert_same(dm.device_attribute_breakdown(spark, root), duck.execute(dm.DEVICE_ATTRIBUTE_BREAKDOWN_SQL))
+
+
+def test_rules_fill_templates(spark):
+    df = spark.createDataFrame([("Galaxo A52",), ("iPad Air",), ("",), (None,), ("Điện thoại",)], "device string")
+    got = [r.b for r in df.select(dm.apply_rules(F.col("device"), dm.ATTRIBUTE_RULES["brand"]).alias("b")).collect()]
+    assert got == ["galaxo", "apple", "other", "other", "other"]

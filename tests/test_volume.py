@@ -22,3 +22,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck.execute(sql))
+
+
+def test_server_peaks_match_sql(spark, root, duck):
+    assert_same(v.server_concurrency_peaks(spark, root), duck.execute(v.SERVER_CONCURRENCY_PEAKS_SQL))
