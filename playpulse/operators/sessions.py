@@ -3,10 +3,17 @@
 Per role and day, events are ordered by time with a login before a logout at
 the same second. Runs of equal actions collapse to one event (policy 1 keeps
 the last login of a run and the first logout; policy 2 the first login and the
-last logout), so the sequence alternates. A login pairs with the next event (a
-logout) or with midnight ending the day; a logout that opens the day pairs with
-the midnight starting it. Two ``lag``/``lead`` passes over a window partitioned
-by (role, day) do all of it; a partition is one role's day, never a title.
+last logout), so the kept sequence alternates. A login pairs with the next kept
+event (a logout) or with the midnight ending the day; a logout that opens the
+day pairs with the midnight starting it.
+
+The ordering is only needed within a role's day, but one role (a bot, a load
+test) may own a large share of a day's events. So the day is cut into
+one-minute chunks: lag/lead run inside each chunk (partitioned by role, day and
+minute, which spreads a hot role over many tasks), and the few values that
+cross a chunk boundary come from a per-chunk summary (at most 1440 rows per
+role and day) scanned with its own small window. This is a segmented scan:
+the result equals one ordered pass over the whole day.
 """
 
 from __future__ import annotations
@@ -17,39 +24,71 @@ from pyspark.sql import functions as F
 from playpulse.functions.clean import nonempty
 
 ROLE = ["game_code", "id", "sid", "rid"]
+DAY_KEY = ROLE + ["day"]
+CHUNK_KEY = DAY_KEY + ["chunk"]
+
+
+def _ordered(keys):
+    return Window.partitionBy(*keys).orderBy("secs", F.col("is_in").desc())
 
 
 def role_day_minutes(activity: DataFrame, policy: int = 1) -> DataFrame:
     """Minutes played per (role, day) from the login and logout rows given."""
     if policy not in (1, 2):
         raise ValueError("policy is 1 or 2")
+    # Seconds since the day's midnight; all events of a role-day share the day.
+    secs = F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.second("log_date")
     ev = (
         activity.where(F.col("action").isin("login", "logout") & nonempty("id") & nonempty("sid") & nonempty("rid"))
-        .dropDuplicates()
-        .select(*ROLE, "log_date", "action", F.to_date("log_date").alias("day"))
-        .withColumn("is_in", (F.col("action") == "login").cast("int"))
+        .select(*ROLE, F.to_date("log_date").alias("day"), secs.alias("secs"),
+                (F.col("action") == "login").cast("int").alias("is_in"))
+        # Exact repeats, and any events equal in role, second and action, are
+        # one member of a run, so they collapse before anything is ordered.
+        .distinct()
+        .withColumn("chunk", (F.col("secs") / 60).cast("int"))
+    )
+    w = _ordered(CHUNK_KEY)
+
+    # Pass 1: which events survive the collapse of runs. Neighbours across a
+    # chunk boundary come from the previous chunk's last and the next chunk's
+    # first action.
+    edges = ev.groupBy(*CHUNK_KEY).agg(
+        F.min(F.struct("secs", (1 - F.col("is_in")).alias("o"), "is_in")).alias("first"),
+        F.max(F.struct("secs", (1 - F.col("is_in")).alias("o"), "is_in")).alias("last"),
+    )
+    wc = Window.partitionBy(*DAY_KEY).orderBy("chunk")
+    edges = edges.select(
+        *CHUNK_KEY,
+        F.lag(F.col("last.is_in")).over(wc).alias("prev_chunk_last"),
+        F.lead(F.col("first.is_in")).over(wc).alias("next_chunk_first"),
     )
-    key = ROLE + ["day"]
-    w = Window.partitionBy(*key).orderBy("log_date", F.col("is_in").desc())
-    prev_in = F.lag("is_in").over(w)
-    next_in = F.lead("is_in").over(w)
+    ev = ev.join(edges, CHUNK_KEY)
+    prev_in = F.coalesce(F.lag("is_in").over(w), F.col("prev_chunk_last"))
+    next_in = F.coalesce(F.lead("is_in").over(w), F.col("next_chunk_first"))
     if policy == 1:
         keep = F.when(F.col("is_in") == 1, F.coalesce(next_in, F.lit(0)) != 1).otherwise(F.coalesce(prev_in, F.lit(1)) != 0)
     else:
         keep = F.when(F.col("is_in") == 1, F.coalesce(prev_in, F.lit(0)) != 1).otherwise(F.coalesce(next_in, F.lit(1)) != 0)
-    kept = ev.withColumn("keep", keep).where("keep")
-    # Seconds since the day's midnight; all events of a partition share the day.
-    secs = (F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.second("log_date")).cast("double")
-    day_start = F.lit(0.0)
-    w2 = Window.partitionBy(*key).orderBy("log_date", F.col("is_in").desc())
-    nxt = F.lead(secs).over(w2)
-    prv = F.lag("is_in").over(w2)
+    kept = ev.withColumn("keep", keep).where("keep").select(*CHUNK_KEY, "secs", "is_in")
+
+    # Pass 2: a kept login ends at the next kept event; a kept logout that is
+    # the day's first kept event starts at midnight.
+    kedges = kept.groupBy(*CHUNK_KEY).agg(F.min("secs").alias("first_secs"))
+    kedges = kedges.select(
+        *CHUNK_KEY,
+        F.lead("first_secs").over(wc).alias("next_chunk_secs"),
+        (F.row_number().over(wc) == 1).alias("first_chunk"),
+    )
+    kept = kept.join(kedges, CHUNK_KEY)
+    nxt = F.coalesce(F.lead("secs").over(w), F.col("next_chunk_secs"), F.lit(86400))
+    opens_day = F.lag("is_in").over(w).isNull() & F.col("first_chunk")
     seconds = (
-        F.when(F.col("is_in") == 1, F.coalesce(nxt, day_start + F.lit(86400.0)) - secs)
-        .when(prv.isNull(), secs - day_start)
-        .otherwise(F.lit(0.0))
+        F.when(F.col("is_in") == 1, nxt - F.col("secs"))
+        .when(opens_day, F.col("secs"))
+        .otherwise(F.lit(0))
     )
-    return kept.withColumn("s", seconds).groupBy(*key).agg((F.sum("s") / F.lit(60.0)).alias("minutes"))
+    per_chunk = kept.withColumn("s", seconds.cast("double")).groupBy(*CHUNK_KEY).agg(F.sum("s").alias("s"))
+    return per_chunk.groupBy(*DAY_KEY).agg((F.sum("s") / F.lit(60.0)).alias("minutes"))
 
 
 def bands(edges, top: int = 100000):
