@@ -782,3 +782,43 @@ SELECT * FROM w
 UNION ALL
 SELECT game_code, log_date, trans_id, id, gross_amt, net_amt, CAST(NULL AS VARCHAR) FROM ({GATEWAY_PAYMENTS_SQL})
 """
+
+
+# ---------------------------------------------------------------- generic top-up rules and CCU layouts
+
+
+def keep_topups(
+    payments: DataFrame,
+    amount: str = "gross_amt",
+    result_code: str | None = None,
+    success_codes: Sequence = (),
+    allowed_channels: Sequence[str] = (),
+    channel: str = "pay_channel",
+    trans_prefix: str | None = None,
+    excluded_servers: Sequence[str] = (),
+    reasons: Sequence[str] = (),
+    reason: str = "reason",
+) -> DataFrame:
+    """Keep real top-ups by rules: success code, positive amount, gateway allow-list,
+    transaction prefix, excluded servers, or a recharge reason (currency logs)."""
+    cond = F.col(amount).cast("double") > 0
+    if result_code is not None and success_codes:
+        cond = cond & F.col(result_code).cast("string").isin(*[str(c) for c in success_codes])
+    if allowed_channels:
+        cond = cond & F.col(channel).isin(*allowed_channels)
+    if trans_prefix is not None:
+        cond = cond & F.col("trans_id").startswith(trans_prefix)
+    if excluded_servers:
+        cond = cond & ~F.coalesce(F.col("sid").isin(*excluded_servers), F.lit(False))
+    if reasons:
+        cond = cond & F.trim(F.col(reason)).isin(*reasons)
+    return payments.where(cond)
+
+
+def unpivot_os_counts(wide: DataFrame, os_columns: dict[str, str], keys: Sequence[str] = ("game_code", "log_date", "sid")) -> DataFrame:
+    """Rows of (keys, os, ccu) from a CCU log with one count column per OS."""
+    return wide.unpivot(list(keys), list(os_columns.values()), "os_column", "ccu").select(
+        *keys,
+        F.create_map(*[x for os, c in os_columns.items() for x in (F.lit(c), F.lit(os))])[F.col("os_column")].alias("os"),
+        F.col("ccu").try_cast("long").alias("ccu"),
+    )

@@ -42,7 +42,7 @@ from playpulse.sources import tables
 
 DEFAULT_DATE = "2025-12-14"
 
-# (column, KPI id base) of the title-level daily report.
+# (KPI, id base) pairs of the title-level daily report; kpi_id = base + timing offset.
 REPORT_KPIS = (
     ("active", 10000), ("new_users", 11000), ("new_roles", 12000), ("ur_retained", 13000), ("ur_rate", 29000),
     ("payers", 15000), ("net_revenue", 16000), ("gross_revenue", 52000),
@@ -73,45 +73,48 @@ def _retention_parts(activity: DataFrame, payment: DataFrame, d, timings):
     return rename(ur, "ur"), rename(nur, "nur"), rename(fcr, "fcr")
 
 
-def daily_kpi_wide(activity: DataFrame, payment: DataFrame, ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
-    """All title-level KPIs of one date, one row per (title of activity, timing)."""
-    d = as_date(report_date)
-    keys = ["game_code", "timing"]
-    out = title_grid(tables.titles(activity), d, timings)
-    parts = [
-        vol.count_active(activity, d, timings),
-        vol.count_new(activity, d, timings),
-        vol.count_new_roles(activity, d, timings).drop("role_accounts"),
-        vol.count_revenue(payment, d, timings),
-        vol.count_first_charge_revenue(payment, d, timings).withColumnRenamed("net_revenue", "fc_net")
-        .withColumnRenamed("gross_revenue", "fc_gross"),
-        vol.count_new_user_revenue(activity, payment, d, timings).withColumnRenamed("net_revenue", "nu_net")
-        .withColumnRenamed("gross_revenue", "nu_gross"),
-        vol.count_concurrency(ccu, d, timings),
-        vol.count_playing_time(activity, d, timings).drop("active"),
-        *_retention_parts(activity, payment, d, timings),
-    ]
-    for p in parts:
-        out = out.join(p, keys, "left")
-    z = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in out.columns if c not in ("game_code", "timing", "report_date")}
-    out = out.select("game_code", "report_date", "timing", *[v.alias(c) for c, v in z.items()])
-    return out.select(
-        "*",
-        pct(F.col("ur_retained"), F.col("ur_cohort")).alias("ur_rate"),
-        pct(F.col("nur_retained"), F.col("nur_cohort")).alias("nur_rate"),
-        pct(F.col("fcr_retained"), F.col("fcr_cohort")).alias("fcr_rate"),
-        ratio(F.col("total_online_time"), F.col("active")).alias("avg_online_time"),
-    )
+def _long(df: DataFrame, measures: dict[str, int]) -> DataFrame:
+    """(game_code, timing, base, value) rows of the named measure columns."""
+    pairs = F.array(*[F.struct(F.lit(b).alias("base"), F.col(c).cast("double").alias("value")) for c, b in measures.items()])
+    return df.select("game_code", "timing", F.explode(pairs).alias("m")).select("game_code", "timing", "m.base", "m.value")
 
 
 def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
-    """Long KPI rows (source, game_code, report_date, kpi_id, kpi_value)."""
-    wide = daily_kpi_wide(activity, payment, ccu, report_date, timings)
-    pairs = F.array(*[F.struct(F.lit(base).alias("base"), F.col(c).cast("double").alias("v")) for c, base in REPORT_KPIS])
-    long = wide.select("game_code", "report_date", "timing", F.explode(pairs).alias("k"))
-    return long.select(
+    """Long KPI rows (source, game_code, report_date, kpi_id, kpi_value) of one date.
+
+    Each KPI family is unpivoted to (title, timing, base, value) and the
+    families are unioned, so the report needs one join with the title grid
+    instead of one join per family. Missing values are 0.
+    """
+    d = as_date(report_date)
+    ur, nur, fcr = _retention_parts(activity, payment, d, timings)
+    playing = vol.count_playing_time(activity, d, timings).withColumn(
+        "avg_online_time", ratio(F.col("total_online_time"), F.col("active")))
+    parts = [
+        _long(vol.count_active(activity, d, timings), {"active": 10000}),
+        _long(vol.count_new(activity, d, timings), {"new_users": 11000}),
+        _long(vol.count_new_roles(activity, d, timings), {"new_roles": 12000}),
+        _long(vol.count_revenue(payment, d, timings), {"payers": 15000, "net_revenue": 16000, "gross_revenue": 52000}),
+        _long(vol.count_first_charge_revenue(payment, d, timings),
+              {"first_payers": 19000, "net_revenue": 20000, "gross_revenue": 53000}),
+        _long(vol.count_new_user_revenue(activity, payment, d, timings),
+              {"new_payers": 25000, "net_revenue": 26000, "gross_revenue": 54000}),
+        _long(vol.count_concurrency(ccu, d, timings), {"acu": 30000, "pcu": 31000}),
+        _long(playing, {"total_online_time": 34000, "avg_online_time": 36000}),
+        _long(ur.withColumn("rate", pct(F.col("ur_retained"), F.col("ur_cohort"))), {"ur_retained": 13000, "rate": 29000}),
+        _long(nur.withColumn("rate", pct(F.col("nur_retained"), F.col("nur_cohort"))), {"nur_retained": 27000, "rate": 28000}),
+        _long(fcr.withColumn("rate", pct(F.col("fcr_retained"), F.col("fcr_cohort"))), {"rate": 32000}),
+    ]
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.unionByName(part)
+    bases = sorted({b for _, b in REPORT_KPIS})
+    grid = title_grid(tables.titles(activity), d, timings).withColumn("base", F.explode(F.array(*[F.lit(b) for b in bases])))
+    rows = grid.join(values, ["game_code", "timing", "base"], "left")
+    return rows.select(
         F.lit("ingame").alias("source"), "game_code", "report_date",
-        (F.col("k.base") + _offsets()[F.col("timing")]).cast("int").alias("kpi_id"), F.col("k.v").alias("kpi_value"),
+        (F.col("base") + _offsets()[F.col("timing")]).cast("int").alias("kpi_id"),
+        F.coalesce(F.col("value"), F.lit(0.0)).alias("kpi_value"),
     )
 
 

@@ -78,3 +78,21 @@ def payment_rows(payment_df: DataFrame, entity: str = "id", time_filter=None) ->
 def titles(df: DataFrame) -> DataFrame:
     """Distinct titles of a table (one small row per game_code)."""
     return df.select("game_code").distinct()
+
+
+def read_catalog(spark: SparkSession, name: str, select: dict | None = None, where=None, days=None,
+                 day_column: str = "ds") -> DataFrame:
+    """A catalog table with aliased expressions, ANDed predicates and a ``ds IN (...)`` partition list.
+
+    ``select`` maps output names to SQL expressions or columns; ``where`` is a
+    list of SQL predicates or columns. All of it stays inside one plan, so the
+    partition list prunes partitions and the predicates reach the scan.
+    """
+    df = spark.table(name)
+    if days:
+        df = df.where(F.col(day_column).isin(*[str(d) for d in days]))
+    for cond in where or ():
+        df = df.where(F.expr(cond) if isinstance(cond, str) else cond)
+    if select:
+        df = df.select(*[(F.expr(v) if isinstance(v, str) else v).alias(k) for k, v in select.items()])
+    return df
