@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.clean import nonempty
-from playpulse.functions.money import MONEY, pct, ratio
+from playpulse.functions.money import MONEY, money_sum, pct, ratio
 from playpulse.functions.periods import (
     DEFAULT_TIMINGS,
     TIMING_OFFSETS,
     add_months,
     as_date,
+    lag_day,
     time_before_day_end,
     time_between_days,
     union_bounds,
+    window_bounds,
 )
 from playpulse.operators.windows import fill_grid, tag_windows, title_grid
 from playpulse.plans import retention as rt
@@ -57,53 +59,106 @@ def _offsets():
     return F.create_map(*[x for t, o in TIMING_OFFSETS.items() for x in (F.lit(t), F.lit(o))])
 
 
-def _retention_parts(activity: DataFrame, payment: DataFrame, d, timings):
-    first_lag = min(rt.lag_day(d, t) for t in timings)
-    days = rt._entity_days(activity, "id", first_lag, d)
-    ur = rt.point_retention(days.withColumnRenamed("day", "cday"), days, d, timings)
-    reg = rt._first_day(activity, "id", d)
-    nur = rt.point_retention(reg, rt._entity_days(activity, "id", d, d), d, timings)
-    firsts = rt._first_day(payment, "id", d)
-    fcr = rt.point_retention(firsts, rt._entity_days(payment, "id", d, d), d, timings)
-
-    def rename(df, prefix):
-        return df.select("game_code", "timing", F.col("cohort").alias(f"{prefix}_cohort"),
-                         F.col("retained").alias(f"{prefix}_retained"))
-
-    return rename(ur, "ur"), rename(nur, "nur"), rename(fcr, "fcr")
-
-
 def _long(df: DataFrame, measures: dict[str, int]) -> DataFrame:
     """(game_code, timing, base, value) rows of the named measure columns."""
     pairs = F.array(*[F.struct(F.lit(b).alias("base"), F.col(c).cast("double").alias("value")) for c, b in measures.items()])
     return df.select("game_code", "timing", F.explode(pairs).alias("m")).select("game_code", "timing", "m.base", "m.value")
 
 
+def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+    """One row per account and timing with everything the title-level report counts.
+
+    Three per-account aggregates feed it: activity history up to D
+    (registration day, activity in each window, on each lag day and on D),
+    payment history up to D (first payment day, paid on D) and de-duplicated
+    payments inside the windows (sums per window). All three are keyed and
+    partitioned by (game_code, id), so joining them needs no further shuffle.
+    """
+    d = as_date(report_date)
+    bounds = {t: window_bounds(d, t) for t in timings}
+    lags = {t: lag_day(d, t) for t in timings}
+    lag_days = sorted(set(lags.values()))
+    day = F.col("day")
+    hist = activity.where(time_before_day_end("log_date", d) & nonempty("id")).select(
+        "game_code", "id", F.to_date("log_date").alias("day"))
+    acts = hist.groupBy("game_code", "id").agg(
+        F.min("day").alias("reg"),
+        *[F.max(day.between(F.lit(a), F.lit(b)).cast("int")).alias(f"a_{t}") for t, (a, b) in bounds.items()],
+        *[F.max((day == F.lit(x)).cast("int")).alias(f"on_{i}") for i, x in enumerate(lag_days)],
+        F.max((day == F.lit(d)).cast("int")).alias("on_d"),
+    )
+    pay_hist = payment.where(time_before_day_end("log_date", d) & nonempty("id")).select(
+        "game_code", "id", F.to_date("log_date").alias("day")
+    ).groupBy("game_code", "id").agg(
+        F.min("day").alias("first_pay"), F.max((day == F.lit(d)).cast("int")).alias("pay_d"))
+    first, last = union_bounds(d, timings)
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last))
+    pay_win = pays.groupBy("game_code", "id").agg(
+        *[F.max(day.between(F.lit(a), F.lit(b)).cast("int")).alias(f"p_{t}") for t, (a, b) in bounds.items()],
+        *[F.sum(F.when(day.between(F.lit(a), F.lit(b)), F.col("net"))).alias(f"n_{t}") for t, (a, b) in bounds.items()],
+        *[F.sum(F.when(day.between(F.lit(a), F.lit(b)), F.col("gross"))).alias(f"g_{t}") for t, (a, b) in bounds.items()],
+    )
+    acct = acts.join(pay_hist, ["game_code", "id"], "full").join(pay_win, ["game_code", "id"], "full")
+
+    def per_timing(t):
+        a, b = bounds[t]
+        on_lag = F.coalesce(F.col(f"on_{lag_days.index(lags[t])}"), F.lit(0))
+        zero = F.lit(0)
+        return F.struct(
+            F.lit(t).alias("timing"),
+            F.coalesce(F.col(f"a_{t}"), zero).alias("active"),
+            F.coalesce(F.col("reg").between(F.lit(a), F.lit(b)).cast("int"), zero).alias("new"),
+            on_lag.alias("ur_c"), (on_lag * F.coalesce(F.col("on_d"), zero)).alias("ur_r"),
+            F.coalesce((F.col("reg") == F.lit(lags[t])).cast("int"), zero).alias("nur_c"),
+            (F.coalesce((F.col("reg") == F.lit(lags[t])).cast("int"), zero) * F.coalesce(F.col("on_d"), zero)).alias("nur_r"),
+            F.coalesce((F.col("first_pay") == F.lit(lags[t])).cast("int"), zero).alias("fcr_c"),
+            (F.coalesce((F.col("first_pay") == F.lit(lags[t])).cast("int"), zero) * F.coalesce(F.col("pay_d"), zero))
+            .alias("fcr_r"),
+            F.coalesce(F.col(f"p_{t}"), zero).alias("paid"),
+            F.coalesce(F.col("first_pay").between(F.lit(a), F.lit(b)).cast("int"), zero).alias("first"),
+            F.col(f"n_{t}").alias("net"), F.col(f"g_{t}").alias("gross"),
+        )
+
+    return acct.select("game_code", F.explode(F.array(*[per_timing(t) for t in timings])).alias("x")).select(
+        "game_code", "x.*")
+
+
 def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
     """Long KPI rows (source, game_code, report_date, kpi_id, kpi_value) of one date.
 
-    Each KPI family is unpivoted to (title, timing, base, value) and the
-    families are unioned, so the report needs one join with the title grid
-    instead of one join per family. Missing values are 0.
+    Account-level KPIs come from one aggregate per (title, timing) over
+    ``account_kpi_flags``; roles, playing time and concurrency have their own
+    inputs. The families are unpivoted and unioned, then joined once with the
+    title grid; missing values are 0.
     """
     d = as_date(report_date)
-    ur, nur, fcr = _retention_parts(activity, payment, d, timings)
+    flags = account_kpi_flags(activity, payment, d, timings)
+    paid_new = F.col("paid") * F.col("new")
+    counted = flags.groupBy("game_code", "timing").agg(
+        F.sum("active").alias("active"), F.sum("new").alias("new_users"),
+        F.sum("ur_r").alias("ur_retained"), pct(F.sum("ur_r"), F.sum("ur_c")).alias("ur_rate"),
+        F.sum("paid").alias("payers"), money_sum("net").alias("net_revenue"), money_sum("gross").alias("gross_revenue"),
+        F.sum("first").alias("first_payers"),
+        money_sum(F.when(F.col("first") == 1, F.col("net"))).alias("fc_net"),
+        money_sum(F.when(F.col("first") == 1, F.col("gross"))).alias("fc_gross"),
+        F.sum(paid_new).alias("new_payers"),
+        money_sum(F.when(paid_new == 1, F.col("net"))).alias("nu_net"),
+        money_sum(F.when(paid_new == 1, F.col("gross"))).alias("nu_gross"),
+        F.sum("nur_r").alias("nur_retained"), pct(F.sum("nur_r"), F.sum("nur_c")).alias("nur_rate"),
+        pct(F.sum("fcr_r"), F.sum("fcr_c")).alias("fcr_rate"),
+    )
     playing = vol.count_playing_time(activity, d, timings).withColumn(
         "avg_online_time", ratio(F.col("total_online_time"), F.col("active")))
     parts = [
-        _long(vol.count_active(activity, d, timings), {"active": 10000}),
-        _long(vol.count_new(activity, d, timings), {"new_users": 11000}),
+        _long(counted, {
+            "active": 10000, "new_users": 11000, "ur_retained": 13000, "ur_rate": 29000, "payers": 15000,
+            "net_revenue": 16000, "gross_revenue": 52000, "first_payers": 19000, "fc_net": 20000, "fc_gross": 53000,
+            "new_payers": 25000, "nu_net": 26000, "nu_gross": 54000, "nur_retained": 27000, "nur_rate": 28000,
+            "fcr_rate": 32000,
+        }),
         _long(vol.count_new_roles(activity, d, timings), {"new_roles": 12000}),
-        _long(vol.count_revenue(payment, d, timings), {"payers": 15000, "net_revenue": 16000, "gross_revenue": 52000}),
-        _long(vol.count_first_charge_revenue(payment, d, timings),
-              {"first_payers": 19000, "net_revenue": 20000, "gross_revenue": 53000}),
-        _long(vol.count_new_user_revenue(activity, payment, d, timings),
-              {"new_payers": 25000, "net_revenue": 26000, "gross_revenue": 54000}),
         _long(vol.count_concurrency(ccu, d, timings), {"acu": 30000, "pcu": 31000}),
         _long(playing, {"total_online_time": 34000, "avg_online_time": 36000}),
-        _long(ur.withColumn("rate", pct(F.col("ur_retained"), F.col("ur_cohort"))), {"ur_retained": 13000, "rate": 29000}),
-        _long(nur.withColumn("rate", pct(F.col("nur_retained"), F.col("nur_cohort"))), {"nur_retained": 27000, "rate": 28000}),
-        _long(fcr.withColumn("rate", pct(F.col("fcr_retained"), F.col("fcr_cohort"))), {"rate": 32000}),
     ]
     values = parts[0]
     for part in parts[1:]:
