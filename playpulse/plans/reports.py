@@ -65,7 +65,8 @@ def _long(df: DataFrame, measures: dict[str, int]) -> DataFrame:
     return df.select("game_code", "timing", F.explode(pairs).alias("m")).select("game_code", "timing", "m.base", "m.value")
 
 
-def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timings=DEFAULT_TIMINGS,
+                      registrations: DataFrame | None = None, first_payments: DataFrame | None = None) -> DataFrame:
     """One row per account and timing with everything the title-level report counts.
 
     Three per-account aggregates feed it: activity history up to D
@@ -73,25 +74,41 @@ def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timi
     payment history up to D (first payment day, paid on D) and de-duplicated
     payments inside the windows (sums per window). All three are keyed and
     partitioned by (game_code, id), so joining them needs no further shuffle.
+
+    With stored first-seen ledgers (``registrations``, ``first_payments``:
+    game_code, id, first_day) only the days the windows and lag days cover are
+    read instead of the whole history.
     """
     d = as_date(report_date)
     bounds = {t: window_bounds(d, t) for t in timings}
     lags = {t: lag_day(d, t) for t in timings}
     lag_days = sorted(set(lags.values()))
     day = F.col("day")
-    hist = activity.where(time_before_day_end("log_date", d) & nonempty("id")).select(
-        "game_code", "id", F.to_date("log_date").alias("day"))
+    first, last = union_bounds(d, timings)
+    reach = min(first, lag_days[0])
+    scope = time_before_day_end("log_date", d) if registrations is None else time_between_days("log_date", reach, d)
+    hist = activity.where(scope & nonempty("id")).select("game_code", "id", F.to_date("log_date").alias("day"))
     acts = hist.groupBy("game_code", "id").agg(
-        F.min("day").alias("reg"),
+        *([F.min("day").alias("reg")] if registrations is None else []),
         *[F.max(day.between(F.lit(a), F.lit(b)).cast("int")).alias(f"a_{t}") for t, (a, b) in bounds.items()],
         *[F.max((day == F.lit(x)).cast("int")).alias(f"on_{i}") for i, x in enumerate(lag_days)],
         F.max((day == F.lit(d)).cast("int")).alias("on_d"),
     )
-    pay_hist = payment.where(time_before_day_end("log_date", d) & nonempty("id")).select(
+    if registrations is not None:
+        # Only registrations inside the reach can be new or form a cohort; they are active in scope.
+        reg = registrations.where(F.col("first_day").between(F.lit(reach), F.lit(d))).select(
+            "game_code", "id", F.col("first_day").alias("reg"))
+        acts = acts.join(reg, ["game_code", "id"], "left")
+    pay_scope = time_before_day_end("log_date", d) if first_payments is None else time_between_days("log_date", d, d)
+    pay_hist = payment.where(pay_scope & nonempty("id")).select(
         "game_code", "id", F.to_date("log_date").alias("day")
     ).groupBy("game_code", "id").agg(
-        F.min("day").alias("first_pay"), F.max((day == F.lit(d)).cast("int")).alias("pay_d"))
-    first, last = union_bounds(d, timings)
+        *([F.min("day").alias("first_pay")] if first_payments is None else []),
+        F.max((day == F.lit(d)).cast("int")).alias("pay_d"))
+    if first_payments is not None:
+        fp = first_payments.where(F.col("first_day").between(F.lit(reach), F.lit(d))).select(
+            "game_code", "id", F.col("first_day").alias("first_pay"))
+        pay_hist = pay_hist.join(fp, ["game_code", "id"], "full")
     pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last))
     pay_win = pays.groupBy("game_code", "id").agg(
         *[F.max(day.between(F.lit(a), F.lit(b)).cast("int")).alias(f"p_{t}") for t, (a, b) in bounds.items()],
@@ -123,7 +140,8 @@ def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timi
         "game_code", "x.*")
 
 
-def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS,
+                   registrations: DataFrame | None = None, first_payments: DataFrame | None = None) -> DataFrame:
     """Long KPI rows (source, game_code, report_date, kpi_id, kpi_value) of one date.
 
     Account-level KPIs come from one aggregate per (title, timing) over
@@ -132,7 +150,7 @@ def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, repo
     title grid; missing values are 0.
     """
     d = as_date(report_date)
-    flags = account_kpi_flags(activity, payment, d, timings)
+    flags = account_kpi_flags(activity, payment, d, timings, registrations, first_payments)
     paid_new = F.col("paid") * F.col("new")
     counted = flags.groupBy("game_code", "timing").agg(
         F.sum("active").alias("active"), F.sum("new").alias("new_users"),

@@ -63,9 +63,22 @@ def count_active(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS, enti
     return tagged.groupBy("game_code", "timing").agg(F.count_distinct(entity).alias("active"))
 
 
-def count_new(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS, entity: str = "id") -> DataFrame:
+def ledger_or_history(events: DataFrame, keys: Sequence[str], until, ledger: DataFrame | None = None) -> DataFrame:
+    """First day per key: from a stored first-seen ledger when one is given, else from the event history.
+
+    A ledger (columns game_code, the keys and first_day, e.g. written by the
+    daily first-seen update) turns a history scan into a read of one small
+    table, so a daily run costs its windows only.
+    """
+    if ledger is None:
+        return first_days(events, keys, until=until)
+    return ledger.select("game_code", *keys, "first_day").where(F.col("first_day") <= F.lit(as_date(until)))
+
+
+def count_new(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS, entity: str = "id",
+              registrations: DataFrame | None = None) -> DataFrame:
     first, last = union_bounds(report_date, timings)
-    reg = first_days(activity, [entity], until=last).where(F.col("first_day") >= F.lit(first))
+    reg = ledger_or_history(activity, [entity], last, registrations).where(F.col("first_day") >= F.lit(first))
     tagged = tag_windows(reg, "first_day", report_date, timings)
     return tagged.groupBy("game_code", "timing").agg(F.count("*").alias("new_users"))
 
@@ -108,9 +121,10 @@ def _window_spend(payment: DataFrame, report_date, timings, entity: str = "id")
     )
 
 
-def count_first_charge_revenue(payment: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+def count_first_charge_revenue(payment: DataFrame, report_date, timings=DEFAULT_TIMINGS,
+                               first_payments: DataFrame | None = None) -> DataFrame:
     first, last = union_bounds(report_date, timings)
-    firsts = first_days(payment, ["id"], until=last).where(F.col("first_day") >= F.lit(first))
+    firsts = ledger_or_history(payment, ["id"], last, first_payments).where(F.col("first_day") >= F.lit(first))
     spend = _window_spend(payment, report_date, timings)
     joined = spend.join(firsts, ["game_code", "id"]).where(F.col("first_day").between(F.col("w_start"), F.col("w_end")))
     return joined.groupBy("game_code", "timing").agg(
@@ -120,9 +134,10 @@ def count_first_charge_revenue(payment: DataFrame, report_date, timings=DEFAULT_
     )
 
 
-def count_new_user_revenue(activity: DataFrame, payment: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+def count_new_user_revenue(activity: DataFrame, payment: DataFrame, report_date, timings=DEFAULT_TIMINGS,
+                           registrations: DataFrame | None = None) -> DataFrame:
     first, last = union_bounds(report_date, timings)
-    reg = first_days(activity, ["id"], until=last).where(F.col("first_day") >= F.lit(first))
+    reg = ledger_or_history(activity, ["id"], last, registrations).where(F.col("first_day") >= F.lit(first))
     spend = _window_spend(payment, report_date, timings)
     joined = spend.join(reg, ["game_code", "id"]).where(F.col("first_day").between(F.col("w_start"), F.col("w_end")))
     return joined.groupBy("game_code", "timing").agg(

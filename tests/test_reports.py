@@ -37,3 +37,20 @@ def test_rerun_range_matches_single_dates(spark, root):
     single = volume.count_active(act, "2025-11-20", ("a7",)).collect()
     for r in single:
         assert ranged[(r.game_code, "a7", 10007)] == r.active
+
+
+def test_ledgers_replace_history_scans(spark, root):
+    from pyspark.sql import functions as F
+
+    from playpulse.plans import first_seen as fs
+
+    act, pay, ccu = tables.activity(spark, root), tables.payments(spark, root), tables.ccu(spark, root)
+    ledger = fs.ledgers_asof(act, pay, "2025-12-14").select(
+        "kind", "game_code", F.col("entity").alias("id"), F.to_date("first_time").alias("first_day"))
+    regs = ledger.where("kind = 'acc_login'").drop("kind")
+    firsts = ledger.where("kind = 'acc_paid'").drop("kind")
+    with_ledgers = rp.daily_kpi_rows(act, pay, ccu, "2025-12-14", registrations=regs, first_payments=firsts)
+    from_history = rp.daily_kpi_rows(act, pay, ccu, "2025-12-14")
+    assert sorted(with_ledgers.collect()) == sorted(from_history.collect())
+    assert sorted(volume.count_new(act, "2025-12-14", registrations=regs).collect()) == sorted(
+        volume.count_new(act, "2025-12-14").collect())
