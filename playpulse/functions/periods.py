@@ -97,18 +97,17 @@ def kpi_id(base: int, timing: str) -> int:
     return base + TIMING_OFFSETS[timing]
 
 
-def day_start(day) -> Column:
-    """Midnight of a day as a timestamp without zone literal."""
-    return F.lit(dt.datetime.combine(as_date(day), dt.time()))
-
-
 def ts_literal(value) -> Column:
-    """A timestamp-without-zone literal (so comparisons with log_date push down)."""
+    """A timestamp-without-zone literal (so comparisons with log_date push down).
+
+    Built from text, so neither the Python process's zone nor the session zone
+    can shift it.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def time_between_days(col: str | Column, first, last) -> Column:

@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 def _numeric_key(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.TimestampNTZType):
+        # Microseconds since 1970-01-01 counted without any time zone.
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("long")
     if isinstance(dtype, T.NumericType):
