@@ -75,8 +75,21 @@ def payment_rows(payment_df: DataFrame, entity: str = "id", time_filter=None) ->
     )
 
 
+TITLES_PATH_KEY = "playpulse.titles.path"
+
+
 def titles(df: DataFrame) -> DataFrame:
-    """Distinct titles of a table (one small row per game_code)."""
+    """Titles that get a row in reports built on ``df``.
+
+    By default the distinct game_code values of the table itself (a scan of
+    one column, combined map-side). When the session names a title dimension
+    in ``playpulse.titles.path`` (Parquet with a game_code column), that small
+    table is read instead, so a daily report never scans a whole history just
+    to list its titles.
+    """
+    path = df.sparkSession.conf.get(TITLES_PATH_KEY, None)
+    if path:
+        return df.sparkSession.read.parquet(path).select("game_code").distinct()
     return df.select("game_code").distinct()
 
 

@@ -64,3 +64,16 @@ def test_keep_first_on_a_hot_key_matches_brute_force(spark):
     hot = sorted((r for r in rows if r[0] == "hot"), key=lambda r: (r[2] or "", -r[1].timestamp(), r[3]), reverse=True)[0]
     assert got["hot"] == (hot[2], hot[1], hot[3])
     assert got["cold"][0] == "ios"
+
+
+def test_title_dimension_replaces_table_scan(spark, root, tmp_path):
+    from playpulse.plans import volume
+    from playpulse.sources.tables import TITLES_PATH_KEY
+
+    spark.createDataFrame([("starfall",), ("newtitle",)], "game_code string").write.parquet(str(tmp_path / "titles"))
+    spark.conf.set(TITLES_PATH_KEY, str(tmp_path / "titles"))
+    try:
+        got = {(r.game_code, r.timing): r.active for r in volume.active_users(spark, root).collect()}
+    finally:
+        spark.conf.unset(TITLES_PATH_KEY)
+    assert {g for g, _ in got} == {"starfall", "newtitle"} and got[("newtitle", "a1")] == 0
