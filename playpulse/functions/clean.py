@@ -43,12 +43,6 @@ def fold_os(c: str | Column, ios_names=IOS_NAMES) -> Column:
     )
 
 
-def version_number(c: str | Column) -> Column:
-    """First run of digits and dots ('Android 12' -> '12'), null if there is none."""
-    v = F.regexp_extract(col(c), r"([0-9][0-9.]*)", 1)
-    return F.when(v != F.lit(""), v)
-
-
 def first_ipv4(c: str | Column) -> Column:
     """First dotted IPv4 address inside a value (a ':port' suffix is dropped)."""
     v = F.regexp_extract(col(c), r"((?:[0-9]{1,3}\.){3}[0-9]{1,3})", 1)
@@ -85,12 +79,6 @@ def strict_time(c: str | Column) -> Column:
     return F.when(shaped & (part(18, 2) < 60), made)
 
 
-def to_ntz(c: str | Column) -> Column:
-    """Lenient parse of 'yyyy-MM-dd HH:mm:ss' (or with a 'T', or with fractions) to a timestamp without zone."""
-    c = F.regexp_replace(col(c), "T", " ")
-    return strict_time(F.substring(c, 1, 19))
-
-
 def floor_minutes(c: str | Column, minutes: int = 5) -> Column:
     """Floor a timestamp to a multiple of ``minutes`` within its hour (10:07:59 -> 10:05).
 
@@ -111,10 +99,6 @@ def floor_to_bucket(c: str | Column, minutes: int) -> Column:
     return midnight + F.make_dt_interval(F.lit(0), F.lit(0), start, F.lit(0))
 
 
-def day_of(c: str | Column = "log_date") -> Column:
-    return F.to_date(col(c))
-
-
 def device_brand(c: str | Column) -> Column:
     """Brand of a device model: 'apple' for iPhone/iPad, else its leading letters lower-cased."""
     c = col(c)

@@ -123,19 +123,6 @@ def time_before_day_end(col: str | Column, last) -> Column:
     return c < ts_literal(as_date(last) + dt.timedelta(days=1))
 
 
-def windows_containing(day: Column, report_date, timings) -> Column:
-    """Array of the timing codes whose window (ending on report_date) holds ``day``.
-
-    Exploding it assigns each row to every window it belongs to without a join:
-    the windows are literals, so this stays inside whole-stage codegen.
-    """
-    items = []
-    for t in timings:
-        first, last = window_bounds(report_date, t)
-        items.append(F.when((day >= F.lit(first)) & (day <= F.lit(last)), F.lit(t)))
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
 def union_bounds(report_date, timings) -> tuple[dt.date, dt.date]:
     """Smallest (first, last) day range covering all the timings' windows."""
     bounds = [window_bounds(report_date, t) for t in timings]

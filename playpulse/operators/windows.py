@@ -34,13 +34,6 @@ def tag_windows(df: DataFrame, day: str | Column, report_date, timings: Sequence
     ).drop("_w")
 
 
-def tag_all_windows(df: DataFrame, report_date, timings: Sequence[str]) -> DataFrame:
-    """Every row once per timing, with its window bounds (for per-entity tests)."""
-    return df.withColumn("_w", F.explode(window_structs(report_date, timings))).select(
-        "*", F.col("_w.timing").alias("timing"), F.col("_w.w_start").alias("w_start"), F.col("_w.w_end").alias("w_end")
-    ).drop("_w")
-
-
 def title_grid(titles: DataFrame, report_date, timings: Sequence[str]) -> DataFrame:
     """(game_code, report_date, timing) for every title and timing."""
     return titles.select(

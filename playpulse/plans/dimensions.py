@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from playpulse.functions.clean import IOS_NAMES_STRICT, blank_to, device_brand, fold_os, nonempty
 from playpulse.functions.money import MONEY, money_sum, pct
 from playpulse.functions.periods import (
-    DEFAULT_TIMINGS,
     as_date,
     kpi_id,
     lag_day,

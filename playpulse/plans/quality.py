@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.functions.clean import nonempty
 from playpulse.functions.money import MONEY, money_sum, pct
 from playpulse.sources import tables
 

@@ -22,7 +22,6 @@ from playpulse.functions.periods import (
     lag_day,
     time_before_day_end,
     time_between_days,
-    ts_literal,
 )
 from playpulse.operators.windows import fill_grid, title_grid
 from playpulse.sources import tables

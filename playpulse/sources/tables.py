@@ -50,11 +50,6 @@ def money_flow(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MONEY_FLOW)
 
 
-def account_rows(activity_df: DataFrame, entity: str = "id") -> DataFrame:
-    """Activity rows that name an entity (null and empty ids never count)."""
-    return activity_df.where(nonempty(entity))
-
-
 def payment_rows(payment_df: DataFrame, entity: str = "id", time_filter=None) -> DataFrame:
     """Payments as counted by revenue KPIs.
 

@@ -77,3 +77,19 @@ def test_title_dimension_replaces_table_scan(spark, root, tmp_path):
     finally:
         spark.conf.unset(TITLES_PATH_KEY)
     assert {g for g, _ in got} == {"starfall", "newtitle"} and got[("newtitle", "a1")] == 0
+
+
+def test_read_days_merges_drifting_schemas_and_skips_missing_days(spark, tmp_path):
+    # Five made-up day folders whose columns drift, plus one day that was never written.
+    layouts = [("mark",), ("name", "age"), ("mark", "name", "age"), ("mark", "name"), ("address",)]
+    paths = []
+    for i, cols in enumerate(layouts):
+        path = str(tmp_path / f"ds=2025-11-0{i + 1}")
+        row = tuple({"mark": 1, "name": "n", "age": 30, "address": "x"}[c] for c in cols)
+        types = ", ".join(f"{c} {'int' if c in ('mark', 'age') else 'string'}" for c in cols)
+        spark.createDataFrame([row], types).write.parquet(path)
+        paths.append(path)
+    paths.append(str(tmp_path / "ds=2025-11-09"))
+    df = n.read_days(spark, paths)
+    assert set(df.columns) == {"mark", "name", "age", "address"} and df.count() == 5
+    assert n.read_days(spark, [str(tmp_path / "nothing")]) is None
