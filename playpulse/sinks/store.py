@@ -76,5 +76,7 @@ def upsert(spark: SparkSession, batch: DataFrame, table_root: str, keys: Sequenc
         same_key = [stored[k].eqNullSafe(batch_keys[k]) for k in keys]
         kept = stored.join(batch_keys, same_key, "left_anti")
         merged = kept.unionByName(staged.select(*stored.columns))
-    merged.write.mode("errorifexists").parquet(f"{root}/snapshot={n + 1}")
+    # Snapshot n+1 is never read before this write commits, so leftovers of an
+    # interrupted attempt can be replaced.
+    merged.write.mode("overwrite").parquet(f"{root}/snapshot={n + 1}")
     return staged
