@@ -34,14 +34,21 @@ def _first_times(df: DataFrame, day) -> DataFrame:
     )
 
 
-def hourly_days(activity: DataFrame, payment: DataFrame, days) -> DataFrame:
-    """Per hour and per whole day, for each listed day: net revenue, new accounts, first payers and their revenue."""
+def hourly_days(activity: DataFrame | None, payment: DataFrame, days, first_activity: DataFrame | None = None,
+                first_payment: DataFrame | None = None) -> DataFrame:
+    """Per hour and per whole day, for each listed day: net revenue, new accounts, first payers and their revenue.
+
+    First activity and payment times come from the histories, or from stored
+    first-seen ledgers (game_code, id, first_time) when given; with both
+    ledgers only the listed days of payments are read.
+    """
     ds = sorted({as_date(x) for x in days})
     last = ds[-1]
     on_days = F.to_date("log_date").isin(*ds)
     pays = tables.payment_rows(payment, "id", time_between_days("log_date", ds[0], last)).where(on_days)
-    first_pay = _first_times(payment, last)
-    new_acc = _first_times(activity, last).where(F.to_date("first_time").isin(*ds))
+    first_pay = _first_times(payment, last) if first_payment is None else first_payment
+    first_act = _first_times(activity, last) if first_activity is None else first_activity
+    new_acc = first_act.where(F.to_date("first_time").isin(*ds))
     zero = F.lit(0).cast(MONEY)
     pay_events = pays.join(first_pay, ["game_code", "id"], "left").select(
         "game_code", F.col("day").alias("report_date"), F.hour("log_date").alias("hour"), F.col("net").alias("net_revenue"),

@@ -1,10 +1,11 @@
 """Intraday KPIs kept current from streams of activity and payments.
 
 Both feeds are unioned into one stream of events (kind, title, time, account,
-amounts, row digest). Each micro-batch is stored under its batch id; then the
-days it touches are recomputed from the whole store with the batch operator
-``hourly_table`` and replaced in the result table. A batch touches the days of
-its rows and, when a late row moves an account's first activity or payment
+amounts, row digest). Each micro-batch is stored under its batch id and day,
+with its accounts' earliest times; then the days it touches are recomputed
+with the batch operator ``hourly_days`` from those days' payments and the
+first-seen ledger, and replaced in the result table. A batch touches the days
+of its rows and, when a late row moves an account's first activity or payment
 earlier, the day that account used to be new on.
 """
 
@@ -40,26 +41,37 @@ def _first_times(events: DataFrame) -> DataFrame:
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, results: str) -> None:
-    """Store one micro-batch and recompute the hourly KPIs of the days it touches."""
-    events_root = f"{store}/events"
-    earlier = read_store(spark, events_root, keep_batch=True)
-    batch.write.mode("overwrite").parquet(batch_folder(events_root, batch_id))
+    """Store one micro-batch and recompute the hourly KPIs of the days it touches.
+
+    Events are stored per batch and day, so a touched day is read by partition
+    pruning; each batch also stores its accounts' earliest times, and the
+    first-seen ledger is the minimum over those, so no batch re-reads the
+    whole event history.
+    """
+    events_root, ledger_root = f"{store}/events", f"{store}/ledger"
+    batch.withColumn("day", F.to_date("log_date")).write.mode("overwrite").partitionBy("day").parquet(
+        batch_folder(events_root, batch_id))
     new_rows = spark.read.parquet(batch_folder(events_root, batch_id))
-    touched = new_rows.select(F.to_date("log_date").alias("day"))
-    if earlier is not None:
-        earlier = earlier.where(F.col("batch") != F.lit(batch_id)).drop("batch")
-        keys = ["kind", "game_code", "id"]
-        accounts = new_rows.where(nonempty("id")).select(*keys).distinct()
-        old = _first_times(earlier.join(accounts, keys, "left_semi")).withColumnRenamed("first", "old_first")
-        moved = old.join(_first_times(new_rows), keys).where(F.col("first") < F.col("old_first"))
-        touched = touched.unionByName(moved.select(F.to_date("old_first").alias("day")))
+    _first_times(new_rows).write.mode("overwrite").parquet(batch_folder(ledger_root, batch_id))
+    touched = new_rows.select("day")
+    ledger = read_store(spark, ledger_root, keep_batch=True)
+    keys = ["kind", "game_code", "id"]
+    earlier = ledger.where(F.col("batch") != F.lit(batch_id)).drop("batch")
+    mine = spark.read.parquet(batch_folder(ledger_root, batch_id))
+    old = earlier.join(mine.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.min("first").alias("old_first"))
+    moved = old.join(mine, keys).where(F.col("first") < F.col("old_first"))
+    touched = touched.unionByName(moved.select(F.to_date("old_first").alias("day")))
     days = sorted(r.day for r in touched.distinct().collect())
     if not days:
         return
-    everything = spark.read.parquet(events_root).drop("batch").dropDuplicates(["kind", "row_key"])
-    activity = everything.where(F.col("kind") == "activity").drop("kind")
-    payment = everything.where(F.col("kind") == "payment").drop("kind")
-    fresh = hourly_days(activity, payment, days)
+    firsts = ledger.drop("batch").groupBy(*keys).agg(F.min("first").alias("first_time"))
+    payment = spark.read.parquet(events_root).where((F.col("kind") == "payment") & F.col("day").isin(*days)).drop(
+        "batch", "day", "kind").dropDuplicates(["row_key"])
+    fresh = hourly_days(
+        None, payment, days,
+        first_activity=firsts.where(F.col("kind") == "activity").drop("kind"),
+        first_payment=firsts.where(F.col("kind") == "payment").drop("kind"),
+    )
     stored, n = latest_snapshot(spark, results)
     merged = fresh if stored is None else stored.where(~F.col("report_date").isin(*days)).unionByName(fresh)
     merged.write.mode("overwrite").parquet(f"{results.rstrip('/')}/snapshot={n + 1}")
