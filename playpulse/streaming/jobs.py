@@ -9,6 +9,9 @@
   by event day; a batch rewrites only the days it touches and their
   neighbours, where retries of a transaction land.
 * Session time re-pairs the touched days of the roles in a batch.
+
+Event stores are partitioned by batch and day, so a batch reads back only the
+days it touched.
 """
 
 from __future__ import annotations
@@ -65,9 +68,15 @@ def run_first_seen(spark: SparkSession, activity_stream: DataFrame, store: str,
 def ccu_bucket_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
     """Store the batch's per-server bucket maxima and re-total the buckets it touched."""
     servers = f"{store}/server_buckets"
-    batch.write.mode("overwrite").parquet(batch_folder(servers, batch_id))
-    touched = spark.read.parquet(batch_folder(servers, batch_id)).select("game_code", "bucket_start").distinct()
-    per_server = read_store(spark, servers).join(touched, ["game_code", "bucket_start"], "left_semi").groupBy(
+    batch.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("day").parquet(
+        batch_folder(servers, batch_id))
+    mine = spark.read.parquet(batch_folder(servers, batch_id))
+    touched = mine.select("game_code", "bucket_start").distinct()
+    days = sorted(r.day for r in mine.select("day").distinct().collect())
+    if not days:
+        return
+    per_server = read_store(spark, servers).where(F.col("day").isin(*days)).join(
+        touched, ["game_code", "bucket_start"], "left_semi").groupBy(
         "game_code", "sid", "os", "bucket_start").agg(F.max("ccu").alias("ccu"))
     totals = per_server.groupBy("game_code", "bucket_start").agg(
         F.sum("ccu").cast("long").alias("total_ccu"), F.count_distinct("sid").alias("servers")
@@ -140,13 +149,13 @@ def run_payment_dedup(spark: SparkSession, payment_stream: DataFrame, store: str
 def session_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, policy: int) -> None:
     """Store a batch of login/logout events and re-pair the touched days."""
     events = f"{store}/events"
-    batch.write.mode("overwrite").parquet(batch_folder(events, batch_id))
-    days = sorted(r.day for r in spark.read.parquet(batch_folder(events, batch_id))
-                  .select(F.to_date("log_date").alias("day")).distinct().collect())
+    batch.withColumn("day", F.to_date("log_date")).write.mode("overwrite").partitionBy("day").parquet(
+        batch_folder(events, batch_id))
+    days = sorted(r.day for r in spark.read.parquet(batch_folder(events, batch_id)).select("day").distinct().collect())
     if not days:
         return
-    rows = read_store(spark, events).where(F.to_date("log_date").isin(*days)).dropDuplicates(["row_key"])
-    minutes = role_day_minutes(rows.drop("row_key"), policy)
+    rows = read_store(spark, events).where(F.col("day").isin(*days)).dropDuplicates(["row_key"])
+    minutes = role_day_minutes(rows.drop("row_key", "day"), policy)
     results = f"{store}/role_minutes"
     stored, _ = latest_snapshot(spark, results)
     merged = minutes if stored is None else stored.where(~F.col("day").isin(*days)).unionByName(minutes)
