@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.functions.clean import IOS_NAMES_STRICT, blank_to, device_brand, fold_os, nonempty
+from playpulse.functions.clean import IOS_NAMES_STRICT, blank_to, device_brand, floor_minutes, fold_os, nonempty
 from playpulse.functions.money import MONEY, money_sum, pct
 from playpulse.functions.periods import (
     as_date,
@@ -37,13 +37,104 @@ SHORT_TIMINGS = ("a1", "a7", "a30")
 
 # KPI id bases used by the grouped report.
 ACTIVE, PAYERS, NET, GROSS, RETENTION_RATE = 10000, 15000, 16000, 52000, 29000
+# Further KPI id bases the grouped report can add on request.
+NEW_USERS, FIRST_PAYERS, FIRST_NET, FIRST_GROSS = 11000, 19000, 20000, 53000
+NEW_PAYERS, NEW_NET, NEW_GROSS = 25000, 26000, 54000
+NEW_RETAINED, NEW_RETENTION_RATE, FIRST_CHARGE_RETENTION_RATE = 27000, 28000, 32000
+ACU, PCU = 30000, 31000
+EXTRA_GROUP_KPIS = (NEW_USERS, FIRST_PAYERS, FIRST_NET, FIRST_GROSS, NEW_PAYERS, NEW_NET, NEW_GROSS, NEW_RETAINED,
+                    NEW_RETENTION_RATE, FIRST_CHARGE_RETENTION_RATE, ACU, PCU)
+COUNT_KPIS = (ACTIVE, PAYERS, NEW_USERS, FIRST_PAYERS, NEW_PAYERS, NEW_RETAINED, PCU)
 
 
 # ---------------------------------------------------------------- grouped KPIs
 
 
-def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timings, dimension: str = "sid") -> DataFrame:
-    """Long rows (game_code, kpi_id, grp, value) of actives, payers, revenue and retention per group."""
+def _long_rows(df: DataFrame, measures: dict[int, str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(b).alias("base"), F.col(c).cast("double").alias("value")) for b, c in measures.items()])
+    return df.select("game_code", "timing", "grp", F.explode(pairs).alias("m")).select(
+        "game_code", "timing", "grp", "m.base", "m.value")
+
+
+def extra_grouped_measures(activity: DataFrame, payment: DataFrame, ccu: DataFrame | None, report_date, timings,
+                           dimension: str, kpis) -> DataFrame | None:
+    """Further per-group KPIs: new users, first-charge and new-user revenue, their retention, CCU by server.
+
+    New users count in the groups of their rows in the window; first-time and
+    new-user payments keep the group of their own payment row; cohorts of the
+    lag day are grouped by that day's rows and retained only in the same group.
+    ACU and PCU need the server dimension.
+    """
+    d = as_date(report_date)
+    wanted = set(kpis)
+    grp = blank_to(dimension).alias("grp")
+    first, last = union_bounds(d, timings)
+    lags = {t: lag_day(d, t) for t in timings}
+    reach = min(first, min(lags.values()))
+    reg = first_days(activity, ["id"], until=last).where(F.col("first_day") >= F.lit(reach))
+    firsts = first_days(payment, ["id"], until=last).where(F.col("first_day") >= F.lit(reach))
+    in_w = F.col("first_day").between(F.col("w_start"), F.col("w_end"))
+    parts = []
+    if NEW_USERS in wanted:
+        acts = tag_windows(window_rows(activity, d, timings).select("game_code", "id", "day", grp), "day", d, timings)
+        new = acts.join(reg, ["game_code", "id"]).where(in_w).groupBy("game_code", "timing", "grp").agg(
+            F.count_distinct("id").alias("n"))
+        parts.append(_long_rows(new, {NEW_USERS: "n"}))
+    pay_bases = wanted & {FIRST_PAYERS, FIRST_NET, FIRST_GROSS, NEW_PAYERS, NEW_NET, NEW_GROSS}
+    if pay_bases:
+        pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+            "game_code", "id", "day", "net", "gross", grp)
+        tagged = tag_windows(pays, "day", d, timings)
+        for ledger, bases in ((firsts, (FIRST_PAYERS, FIRST_NET, FIRST_GROSS)), (reg, (NEW_PAYERS, NEW_NET, NEW_GROSS))):
+            if wanted & set(bases):
+                agg = tagged.join(ledger, ["game_code", "id"]).where(in_w).groupBy("game_code", "timing", "grp").agg(
+                    F.count_distinct("id").alias("n"), money_sum("net").alias("net"), money_sum("gross").alias("gross"))
+                parts.append(_long_rows(agg, {b: c for b, c in zip(bases, ("n", "net", "gross")) if b in wanted}))
+
+    def cohort_rates(events: DataFrame, ledger: DataFrame, retained_base, rate_base):
+        rows = events.where(time_between_days("log_date", reach, d) & nonempty("id")).select(
+            "game_code", "id", F.to_date("log_date").alias("day"), grp)
+        per = rows.groupBy("game_code", "id", "grp").agg(
+            F.max((F.col("day") == F.lit(d)).cast("int")).alias("back"),
+            *[F.max((F.col("day") == F.lit(lag)).cast("int")).alias(f"c_{t}") for t, lag in lags.items()],
+        ).join(ledger, ["game_code", "id"])
+        arr = F.array(*[F.struct(F.lit(t).alias("timing"), F.lit(lags[t]).alias("lag"), F.col(f"c_{t}").alias("c"))
+                        for t in timings])
+        cohort = per.select("game_code", "grp", "back", "first_day", F.explode(arr).alias("x")).where(
+            (F.col("x.c") == 1) & (F.col("first_day") == F.col("x.lag")))
+        counted = cohort.groupBy("game_code", F.col("x.timing").alias("timing"), "grp").agg(
+            F.sum("back").alias("r"), pct(F.sum("back"), F.count("*")).alias("rate"))
+        measures = {b: c for b, c in ((retained_base, "r"), (rate_base, "rate")) if b is not None and b in wanted}
+        return _long_rows(counted, measures)
+
+    if wanted & {NEW_RETAINED, NEW_RETENTION_RATE}:
+        parts.append(cohort_rates(activity, reg, NEW_RETAINED, NEW_RETENTION_RATE))
+    if FIRST_CHARGE_RETENTION_RATE in wanted:
+        parts.append(cohort_rates(payment, firsts, None, FIRST_CHARGE_RETENTION_RATE))
+    if wanted & {ACU, PCU}:
+        if dimension != "sid" or ccu is None:
+            raise ValueError("ACU and PCU by group need the server dimension and the CCU table")
+        samples = ccu.where(time_between_days("log_date", first, last) & (F.col("sid") != "all") & F.col("ccu").isNotNull())
+        per_os = samples.groupBy("game_code", "sid", "os", floor_minutes("log_date", 5).alias("bucket")).agg(
+            F.max("ccu").alias("ccu"))
+        per_server = per_os.groupBy("game_code", blank_to("sid").alias("grp"), "bucket").agg(F.sum("ccu").alias("total"))
+        tagged = tag_windows(per_server.withColumn("day", F.to_date("bucket")), "day", d, timings)
+        conc = tagged.groupBy("game_code", "timing", "grp").agg(F.avg("total").alias("acu"), F.max("total").alias("pcu"))
+        parts.append(_long_rows(conc, {b: c for b, c in ((ACU, "acu"), (PCU, "pcu")) if b in wanted}))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timings, dimension: str = "sid",
+                     extra=(), ccu: DataFrame | None = None) -> DataFrame:
+    """Long rows (game_code, kpi_id, grp, value) of actives, payers, revenue and retention per group.
+
+    ``extra`` adds any of ``EXTRA_GROUP_KPIS``.
+    """
     d = as_date(report_date)
     grp = blank_to(dimension).alias("grp")
     acts = window_rows(activity, d, timings).select("game_code", "id", "day", grp)
@@ -84,6 +175,9 @@ def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timin
     ).withColumn("base", F.lit(RETENTION_RATE))
     cols = ["game_code", "timing", "grp", "base", "value"]
     allm = active.select(*cols).unionByName(pay_rows.select(*cols)).unionByName(rate.select(*cols))
+    more = extra_grouped_measures(activity, payment, ccu, d, timings, dimension, extra) if extra else None
+    if more is not None:
+        allm = allm.unionByName(more.select(*cols))
     offsets = F.create_map(*[x for t in timings for x in (F.lit(t), F.lit(kpi_id(0, t)))])
     return allm.select("game_code", (F.col("base") + offsets[F.col("timing")]).cast("int").alias("kpi_id"), "grp", "value",
                        F.col("base"))
@@ -91,7 +185,7 @@ def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timin
 
 def _value_for_json(df: DataFrame) -> DataFrame:
     """Counts as whole numbers, money and rates as decimals."""
-    is_count = F.col("base").isin(ACTIVE, PAYERS)
+    is_count = F.col("base").isin(*COUNT_KPIS)
     return df.withColumn("n", F.when(is_count, F.col("value").cast("long"))).withColumn(
         "x", F.when(~is_count, F.col("value").cast("decimal(38,8)"))
     )
@@ -104,8 +198,9 @@ def pack_grouped(measures: DataFrame) -> DataFrame:
     return counts.unionByName(others)
 
 
-def group_kpis(activity: DataFrame, payment: DataFrame, report_date, timings=("a1", "a7"), dimension: str = "sid") -> DataFrame:
-    packed = pack_grouped(grouped_measures(activity, payment, report_date, timings, dimension))
+def group_kpis(activity: DataFrame, payment: DataFrame, report_date, timings=("a1", "a7"), dimension: str = "sid",
+               extra=(), ccu: DataFrame | None = None) -> DataFrame:
+    packed = pack_grouped(grouped_measures(activity, payment, report_date, timings, dimension, extra, ccu))
     return packed.select(
         F.lit("ingame").alias("source"), "game_code", F.lit(as_date(report_date)).alias("report_date"),
         F.lit(dimension).alias("dimension"), "kpi_id", "kpi_value",
@@ -113,10 +208,16 @@ def group_kpis(activity: DataFrame, payment: DataFrame, report_date, timings=("a
 
 
 def group_kpi_daily_report(
-    spark: SparkSession, root: str, report_date=DEFAULT_DATE, dimension: str = "sid", timings=("a1", "a7"), store: str | None = None
+    spark: SparkSession, root: str, report_date=DEFAULT_DATE, dimension: str = "sid", timings=("a1", "a7"),
+    store: str | None = None, extra=(),
 ) -> DataFrame:
-    """Daily KPIs per server, channel or package, one JSON object per KPI, upserted into a store."""
-    batch = group_kpis(tables.activity(spark, root), tables.payments(spark, root), report_date, timings, dimension)
+    """Daily KPIs per server, channel or package, one JSON object per KPI, upserted into a store.
+
+    ``extra`` adds further KPIs by group (see ``EXTRA_GROUP_KPIS``).
+    """
+    ccu = tables.ccu(spark, root) if set(extra) & {ACU, PCU} else None
+    batch = group_kpis(tables.activity(spark, root), tables.payments(spark, root), report_date, timings, dimension,
+                       extra, ccu)
     target = store or run_folder(spark, "group_kpi_daily_report")
     return upsert(spark, batch, target, ["source", "game_code", "report_date", "dimension", "kpi_id"])
 
