@@ -648,3 +648,65 @@ SELECT game_code, DATE '2025-11-30' AS report_date, 'a30' AS timing, attribute,
        CASE WHEN value IS NULL OR value = '' THEN 'other' ELSE lower(value) END AS value, count(DISTINCT id) AS active
 FROM v GROUP BY 1, 2, 3, 4, 5
 """
+
+
+# ---------------------------------------------------------------- any per-account lookup
+
+
+def kpis_by_mapping(activity: DataFrame, payment: DataFrame, mapping: DataFrame, report_date, timings=SHORT_TIMINGS,
+                    other: str = "other") -> DataFrame:
+    """Actives, payers, revenue and point retention by a per-account lookup such as country.
+
+    ``mapping`` holds (game_code, id, log_date, value) observations. In each
+    window an account takes the value of its earliest observation there (ties
+    to the smaller value), ``other`` if it has none; payments take their
+    payer's value. Retention maps the lag-day cohort with the lag day's
+    observations and the report day with its own, and counts an account as
+    retained only when both name the same group.
+    """
+    d = as_date(report_date)
+    first, last = union_bounds(d, timings)
+    lags = {t: lag_day(d, t) for t in timings}
+    obs = mapping.where(nonempty("id") & nonempty("value")).select(
+        "game_code", "id", "log_date", F.to_date("log_date").alias("day"), "value")
+    in_windows = tag_windows(obs.where(time_between_days("log_date", first, last)), "day", d, timings)
+    group_in_w = in_windows.groupBy("game_code", "timing", "id").agg(
+        F.min(F.struct("log_date", "value")).alias("m")).select("game_code", "timing", "id", F.col("m.value").alias("grp"))
+
+    def with_group(df):
+        return df.join(group_in_w, ["game_code", "timing", "id"], "left").withColumn("grp", F.coalesce("grp", F.lit(other)))
+
+    acts = tag_windows(window_rows(activity, d, timings).select("game_code", "id", "day"), "day", d, timings)
+    active = with_group(acts.select("game_code", "timing", "id").distinct()).groupBy("game_code", "timing", "grp").agg(
+        F.count("*").alias("active"))
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+        "game_code", "id", "day", "net", "gross")
+    per_payer = tag_windows(pays, "day", d, timings).groupBy("game_code", "timing", "id").agg(
+        F.sum("net").alias("net"), F.sum("gross").alias("gross"))
+    paid = with_group(per_payer).groupBy("game_code", "timing", "grp").agg(
+        F.count("*").alias("payers"), money_sum("net").alias("net_revenue"), money_sum("gross").alias("gross_revenue"))
+
+    # Point retention: each side grouped by its own day's earliest observation.
+    days_needed = sorted(set(lags.values()) | {d})
+    day_group = obs.where(F.col("day").isin(*days_needed)).groupBy("game_code", "id", "day").agg(
+        F.min(F.struct("log_date", "value")).alias("m")).select("game_code", "id", "day", F.col("m.value").alias("grp"))
+    seen = activity.where(nonempty("id") & F.to_date("log_date").isin(*days_needed)).select(
+        "game_code", "id", F.to_date("log_date").alias("day")).distinct()
+    seen = seen.join(day_group, ["game_code", "id", "day"], "left").withColumn("grp", F.coalesce("grp", F.lit(other)))
+    today = seen.where(F.col("day") == F.lit(d)).select("game_code", "id", "grp").withColumn("back", F.lit(1))
+    arr = F.array(*[F.struct(F.lit(t).alias("timing"), F.lit(lag).alias("lag")) for t, lag in lags.items()])
+    cohort = seen.select("*", F.explode(arr).alias("x")).where(F.col("day") == F.col("x.lag")).select(
+        "game_code", F.col("x.timing").alias("timing"), "id", "grp")
+    ret = cohort.join(today, ["game_code", "id", "grp"], "left").groupBy("game_code", "timing", "grp").agg(
+        F.count("*").alias("cohort"), F.coalesce(F.sum("back"), F.lit(0)).cast("long").alias("retained"))
+
+    keys = ["game_code", "timing", "grp"]
+    out = active.join(paid, keys, "full").join(ret, keys, "full")
+    zero = F.lit(0).cast(MONEY)
+    return out.select(
+        "game_code", F.lit(d).alias("report_date"), "timing", F.col("grp").alias("group_value"),
+        F.coalesce("active", F.lit(0)).alias("active"), F.coalesce("payers", F.lit(0)).alias("payers"),
+        F.coalesce("net_revenue", zero).alias("net_revenue"), F.coalesce("gross_revenue", zero).alias("gross_revenue"),
+        F.coalesce("cohort", F.lit(0)).alias("cohort"), F.coalesce("retained", F.lit(0)).alias("retained"),
+        pct(F.coalesce("retained", F.lit(0)), F.coalesce("cohort", F.lit(0))).alias("retention_rate"),
+    )

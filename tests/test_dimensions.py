@@ -127,3 +127,27 @@ def test_extra_group_kpis_match_brute_force(spark, root, duck):
     ).where(~F.col("base").isin(dm.ACTIVE, dm.PAYERS, dm.NET, dm.GROSS, dm.RETENTION_RATE)).select(
         "game_code", "kpi_id", "grp", "value")
     assert_same(got, duck.execute(GROUP_EXTRA_SQL))
+
+
+def test_kpis_by_mapping_hand_case(spark):
+    import datetime as dt
+
+    t = dt.datetime
+    act = spark.createDataFrame(
+        [("g", t(2025, 12, 13, 9), "a"), ("g", t(2025, 12, 14, 9), "a"), ("g", t(2025, 12, 13, 9), "b"),
+         ("g", t(2025, 12, 14, 10), "c")],
+        "game_code string, log_date timestamp_ntz, id string",
+    )
+    pay = spark.createDataFrame([("g", t(2025, 12, 14, 11), "c", 5.0, 6.0), ("g", t(2025, 12, 14, 12), "a", 1.0, 1.0)],
+                                "game_code string, log_date timestamp_ntz, id string, net_amt double, gross_amt double")
+    # a is seen in VN on the lag day and TH on the report day; b only in VN; c has no observation.
+    mapping = spark.createDataFrame(
+        [("g", t(2025, 12, 13, 8), "a", "VN"), ("g", t(2025, 12, 14, 8), "a", "TH"), ("g", t(2025, 12, 13, 8), "b", "VN")],
+        "game_code string, log_date timestamp_ntz, id string, value string",
+    )
+    got = {(r.timing, r.group_value): (r.active, r.payers, float(r.gross_revenue), r.cohort, r.retained)
+           for r in dm.kpis_by_mapping(act, pay, mapping, "2025-12-14", ["a1", "a7"]).collect()}
+    assert got[("a1", "TH")] == (1, 1, 1.0, 0, 0)
+    assert got[("a1", "other")] == (1, 1, 6.0, 0, 0)
+    assert got[("a1", "VN")] == (0, 0, 0.0, 2, 0)
+    assert got[("a7", "VN")] == (2, 1, 1.0, 0, 0)
