@@ -232,61 +232,92 @@ def _period_end(day, timing):
     raise ValueError(f"{timing} has no single-period form in a backfill")
 
 
-def rolling_distinct(entity_days: DataFrame, n: int) -> DataFrame:
-    """Exact distinct entities per (game_code, report day) over the n days ending there, as +1/-1 events."""
+def rolling_distinct(entity_days: DataFrame, lengths) -> DataFrame:
+    """Running-count deltas of exact rolling distinct entities for several window lengths at once.
+
+    An entity active on ``day`` counts in the n-day windows ending on day ..
+    min(next active day, day + n) - 1; one ``lead`` per entity gives the next
+    day, and each entity-day emits a +1 and a -1 per length. Returns
+    (game_code, n, d, delta); a running sum of delta over d gives the count.
+    """
     w = Window.partitionBy("game_code", "entity").orderBy("day")
-    nxt = F.lead("day").over(w)
-    stop = F.least(F.coalesce(nxt, F.date_add("day", n)), F.date_add("day", n))
-    ev = entity_days.select("game_code", "day", stop.alias("stop"))
-    deltas = ev.select("game_code", F.col("day").alias("d"), F.lit(1).alias("x")).unionByName(
-        ev.select("game_code", F.col("stop").alias("d"), F.lit(-1).alias("x"))
-    )
-    return deltas.groupBy("game_code", "d").agg(F.sum("x").alias("delta"))
+    ev = entity_days.select("game_code", "day", F.lead("day").over(w).alias("nxt"))
+    events = []
+    for n in lengths:
+        stop = F.least(F.coalesce(F.col("nxt"), F.date_add("day", n)), F.date_add("day", n))
+        events.append(F.struct(F.lit(n).alias("n"), F.col("day").alias("d"), F.lit(1).alias("x")))
+        events.append(F.struct(F.lit(n).alias("n"), stop.alias("d"), F.lit(-1).alias("x")))
+    exploded = ev.select("game_code", F.explode(F.array(*events)).alias("e"))
+    return exploded.groupBy("game_code", F.col("e.n").alias("n"), F.col("e.d").alias("d")).agg(F.sum("e.x").alias("delta"))
+
+
+def _kpi_rows(vals: DataFrame, start, end) -> DataFrame:
+    vals = vals.where((F.col("d") >= F.greatest(F.lit(start), F.col("launch"))) & (F.col("d") <= F.lit(end)))
+    offsets = _offsets()
+    return vals.select(
+        "game_code", F.col("d").alias("report_date"), "timing",
+        F.explode(F.array(
+            F.struct((F.lit(10000) + offsets[F.col("timing")]).alias("kpi_id"),
+                     F.coalesce("active", F.lit(0)).cast("double").alias("v")),
+            F.struct((F.lit(16000) + offsets[F.col("timing")]).alias("kpi_id"),
+                     F.coalesce("net", F.lit(0)).cast("double").alias("v")),
+        )).alias("k"),
+    ).select("game_code", "report_date", "timing", F.col("k.kpi_id").cast("int").alias("kpi_id"),
+             F.col("k.v").alias("kpi_value"))
 
 
 def rerun_kpis(activity: DataFrame, payment: DataFrame, start, end, timings=DEFAULT_TIMINGS) -> DataFrame:
-    """Actives (10000) and net revenue (16000) for every title, date in start..end and timing."""
+    """Actives (10000) and net revenue (16000) for every title, date in start..end and timing.
+
+    All rolling timings share one pass: one set of +1/-1 events, one running
+    sum per (title, length) over the date spine, and one window operator that
+    evaluates every rolling revenue frame over the same sort.
+    """
     s, e = as_date(start), as_date(end)
     lo = _range_reach(s, timings)
     days = activity.where(time_between_days("log_date", lo, e) & nonempty("id")).select(
         "game_code", F.col("id").alias("entity"), F.to_date("log_date").alias("day")
     ).distinct()
     pays = tables.payment_rows(payment, "id", time_between_days("log_date", lo, e))
-    daily_net = pays.groupBy("game_code", "day").agg(F.sum("net").alias("net"))
+    daily_net = pays.groupBy("game_code", F.col("day").alias("d")).agg(F.sum("net").alias("net"))
     launch = activity.where(time_before_day_end("log_date", e)).groupBy("game_code").agg(
         F.min(F.to_date("log_date")).alias("launch")
     )
     # Date spine per title from the earliest day a window reaches to the end.
     spine = launch.select("game_code", "launch", F.explode(F.sequence(F.lit(lo), F.lit(e))).alias("d"))
-    out = None
+    parts = []
+    rolling = {t: _rolling_days(t) for t in timings if _rolling_days(t) is not None}
+    if rolling:
+        lengths = sorted(set(rolling.values()))
+        deltas = rolling_distinct(days, lengths)
+        spine_n = spine.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
+        running = Window.partitionBy("game_code", "n").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+        act = spine_n.join(deltas, ["game_code", "n", "d"], "left").select(
+            "game_code", "launch", "d", "n", F.sum(F.coalesce("delta", F.lit(0))).over(running).alias("active"))
+        by_day = Window.partitionBy("game_code").orderBy("d")
+        zero = F.lit(0).cast(MONEY)
+        sums = spine.join(daily_net, ["game_code", "d"], "left").select(
+            "game_code", "d",
+            *[F.sum(F.coalesce("net", zero)).over(by_day.rowsBetween(-(n - 1), 0)).alias(f"net_{n}") for n in lengths])
+        net = sums.select("game_code", "d", F.explode(F.array(*[
+            F.struct(F.lit(n).alias("n"), F.col(f"net_{n}").alias("net")) for n in lengths])).alias("x")).select(
+            "game_code", "d", "x.n", "x.net")
+        # Each rolling code has its own length (a7 is 7 days), so the length names the timing back.
+        names = F.create_map(*[x for t, n in rolling.items() for x in (F.lit(n), F.lit(t))])
+        vals = act.join(net, ["game_code", "d", "n"])
+        parts.append(_kpi_rows(vals.withColumn("timing", names[F.col("n")]), s, e))
     for t in timings:
-        n = _rolling_days(t)
-        if n is not None:
-            deltas = rolling_distinct(days, n)
-            w = Window.partitionBy("game_code").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-            act = spine.join(deltas, ["game_code", "d"], "left").select(
-                "game_code", "launch", "d", F.sum(F.coalesce("delta", F.lit(0))).over(w).alias("active")
-            )
-            wn = Window.partitionBy("game_code").orderBy("d").rowsBetween(-(n - 1), 0)
-            net = spine.join(daily_net.withColumnRenamed("day", "d"), ["game_code", "d"], "left").select(
-                "game_code", "d", F.sum(F.coalesce("net", F.lit(0).cast(MONEY))).over(wn).alias("net")
-            )
-            vals = act.join(net, ["game_code", "d"])
-        else:
-            pe = _period_end(F.col("day"), t)
-            per_act = days.groupBy("game_code", pe.alias("d")).agg(F.count_distinct("entity").alias("active"))
-            per_net = daily_net.groupBy("game_code", _period_end(F.col("day"), t).alias("d")).agg(F.sum("net").alias("net"))
-            ends = spine.where(F.col("d") == _period_end(F.col("d"), t)).select("game_code", "launch", "d")
-            vals = ends.join(per_act, ["game_code", "d"], "left").join(per_net, ["game_code", "d"], "left")
-        vals = vals.where((F.col("d") >= F.greatest(F.lit(s), F.col("launch"))) & (F.col("d") <= F.lit(e)))
-        rows = vals.select(
-            "game_code", F.col("d").alias("report_date"), F.lit(t).alias("timing"),
-            F.explode(F.array(
-                F.struct(F.lit(10000 + TIMING_OFFSETS[t]).alias("kpi_id"), F.coalesce("active", F.lit(0)).cast("double").alias("v")),
-                F.struct(F.lit(16000 + TIMING_OFFSETS[t]).alias("kpi_id"), F.coalesce("net", F.lit(0)).cast("double").alias("v")),
-            )).alias("k"),
-        ).select("game_code", "report_date", "timing", F.col("k.kpi_id").alias("kpi_id"), F.col("k.v").alias("kpi_value"))
-        out = rows if out is None else out.unionByName(rows)
+        if t in rolling:
+            continue
+        pe = _period_end(F.col("day"), t)
+        per_act = days.groupBy("game_code", pe.alias("d")).agg(F.count_distinct("entity").alias("active"))
+        per_net = daily_net.groupBy("game_code", _period_end(F.col("d"), t).alias("d")).agg(F.sum("net").alias("net"))
+        ends = spine.where(F.col("d") == _period_end(F.col("d"), t)).select("game_code", "launch", "d")
+        vals = ends.join(per_act, ["game_code", "d"], "left").join(per_net, ["game_code", "d"], "left")
+        parts.append(_kpi_rows(vals.withColumn("timing", F.lit(t)), s, e))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
