@@ -23,6 +23,7 @@ from playpulse.functions.periods import (
     time_between_days,
     union_bounds,
 )
+from playpulse.operators.dedup import distinct_rows
 from playpulse.operators.sessions import ROLE, band_of, role_day_minutes
 from playpulse.operators.windows import tag_windows
 from playpulse.plans.retention import churn_counts, _entity_days
@@ -130,9 +131,9 @@ PLAY_FREQUENCY_SCHEMA = "game_code string, report_date date, timing string, meas
 def frequency_histograms(activity: DataFrame, report_date, timing: str = "a7") -> DataFrame:
     d = as_date(report_date)
     first, last = union_bounds(d, [timing])
-    logins = activity.where(
+    logins = distinct_rows(activity.where(
         time_between_days("log_date", first, last) & (F.col("action") == "login") & nonempty("id")
-    ).dropDuplicates()
+    ), ["game_code", "id", "log_date"])
     per = logins.groupBy("game_code", "id").agg(
         F.count("*").alias("logins"), F.count_distinct(F.to_date("log_date")).alias("days")
     )
@@ -202,7 +203,8 @@ PAYING_SUMMARY_SCHEMA = (
 def paying_summary(payment: DataFrame, report_date, timings=("a1", "a7", "a30")) -> DataFrame:
     d = as_date(report_date)
     first, last = union_bounds(d, timings)
-    pays = payment.where(time_between_days("log_date", first, last)).dropDuplicates().select(
+    pays = distinct_rows(payment.where(time_between_days("log_date", first, last)),
+                         ["game_code", "id", "log_date", "gross_amt", "first_pay"]).select(
         "game_code", "id", F.to_date("log_date").alias("day"), F.col("gross_amt").cast(MONEY).alias("gross"),
         (F.coalesce(F.col("first_pay"), F.lit(0)) > 0).alias("flag"),
     )
@@ -245,7 +247,7 @@ def top_spenders(activity: DataFrame, payment: DataFrame, report_date, k: int =
     reg = activity.where(time_before_day_end("log_date", d) & role_ok).groupBy(*ROLE).agg(
         F.min(F.to_date("log_date")).alias("reg_day")
     )
-    pays = payment.where(time_before_day_end("log_date", d) & role_ok).dropDuplicates()
+    pays = distinct_rows(payment.where(time_before_day_end("log_date", d) & role_ok), [*ROLE, "log_date", "net_amt"])
     charge = pays.groupBy(*ROLE).agg(
         F.sum(F.coalesce(F.col("net_amt").cast(MONEY), F.lit(0).cast(MONEY))).cast(MONEY).alias("charge"),
         money_sum(F.when(F.to_date("log_date") == F.lit(d), F.coalesce(F.col("net_amt").cast(MONEY), F.lit(0).cast(MONEY))))
@@ -278,9 +280,9 @@ def level_band(level):
 
 def currency_flow(money_flow: DataFrame, report_date, money_type: str = "diamond") -> DataFrame:
     d = as_date(report_date)
-    rows = money_flow.where(
-        time_before_day_end("log_date", d) & (F.col("money_type") == F.lit(money_type))
-    ).dropDuplicates().where(F.col("level") >= 1)
+    rows = distinct_rows(money_flow.where(
+        time_before_day_end("log_date", d) & (F.col("money_type") == F.lit(money_type)) & (F.col("level") >= 1)
+    ), ["game_code", "log_date", "level", "i_money", "add_or_reduce"])
     rows = rows.select("game_code", F.to_date("log_date").alias("day"), level_band(F.col("level")).alias("band"),
                        "i_money", "add_or_reduce")
     tagged = rows.select("*", F.explode(_horizon_array(d)).alias("h")).where(F.col("day") >= F.col("h.h_start"))
@@ -316,7 +318,7 @@ SPEND_EDGES_MILLIONS = (0, 1, 2, 5, 10, 20, 50, 100, 300, 30000)
 
 def spend_bands(payment: DataFrame) -> DataFrame:
     role_ok = nonempty("id") & nonempty("sid") & nonempty("rid")
-    charge = payment.where(role_ok).dropDuplicates().groupBy(*ROLE).agg(
+    charge = distinct_rows(payment.where(role_ok), [*ROLE, "net_amt"]).groupBy(*ROLE).agg(
         F.sum(F.coalesce(F.col("net_amt").cast(MONEY), F.lit(0).cast(MONEY))).alias("charge")
     )
     label = None
@@ -368,7 +370,8 @@ def campaign_impact(promotion: DataFrame, members: DataFrame, activity: DataFram
     logins_by_phase = flagged.groupBy("promotion_id", "phase").agg(
         F.count("*").alias("all_logins"), F.count("is_member").alias("member_logins")
     )
-    pays = payment.where(time_before_day_end("log_date", a)).dropDuplicates().withColumn("day", F.to_date("log_date"))
+    pays = distinct_rows(payment.where(time_before_day_end("log_date", a)), ["game_code", "id", "log_date", "gross_amt"]).withColumn(
+        "day", F.to_date("log_date"))
     pay_ph = pays.join(phases, "game_code").where(in_phase).join(mem, ["promotion_id", "id"], "left_semi")
     paid = pay_ph.groupBy("promotion_id", "phase").agg(
         F.count_distinct("id").alias("member_payers"), F.count("*").alias("transactions"),

@@ -82,7 +82,7 @@ def extra_grouped_measures(activity: DataFrame, payment: DataFrame, ccu: DataFra
         parts.append(_long_rows(new, {NEW_USERS: "n"}))
     pay_bases = wanted & {FIRST_PAYERS, FIRST_NET, FIRST_GROSS, NEW_PAYERS, NEW_NET, NEW_GROSS}
     if pay_bases:
-        pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+        pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=[dimension]).select(
             "game_code", "id", "day", "net", "gross", grp)
         tagged = tag_windows(pays, "day", d, timings)
         for ledger, bases in ((firsts, (FIRST_PAYERS, FIRST_NET, FIRST_GROSS)), (reg, (NEW_PAYERS, NEW_NET, NEW_GROSS))):
@@ -142,7 +142,7 @@ def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timin
         F.count_distinct("id").cast("double").alias("value")
     ).withColumn("base", F.lit(ACTIVE))
     first, last = union_bounds(d, timings)
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=[dimension]).select(
         "game_code", "id", "day", "net", "gross", grp
     )
     paid = tag_windows(pays, "day", d, timings).groupBy("game_code", "timing", "grp").agg(
@@ -249,7 +249,7 @@ def os_kpis(activity: DataFrame, payment: DataFrame, report_date, timings=SHORT_
     one_os = F.when(F.col("i") == 1, "ios").when(F.col("a") == 1, "android").otherwise("other")
     active = per.groupBy("game_code", "timing", one_os.alias("os")).agg(F.count("*").alias("active"))
     first, last = union_bounds(d, timings)
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=["os"]).select(
         "game_code", "id", "day", "net", os_f.alias("os")
     )
     paid = tag_windows(pays, "day", d, timings).groupBy("game_code", "timing", "os").agg(
@@ -282,7 +282,7 @@ def platform_kpis(activity: DataFrame, payment: DataFrame, report_date, timings=
         F.count("*").alias("active"), F.count_if(F.coalesce(is_new, F.lit(False))).alias("new_accounts")
     )
     firsts = first_days(payment, ["id"], until=last).where(F.col("first_day") >= F.lit(first))
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=["os"]).select(
         "game_code", "id", "day", "net", os_f
     )
     per_payer = tag_windows(pays, "day", d, timings).groupBy("game_code", "timing", "w_start", "w_end", "os", "id").agg(
@@ -679,7 +679,7 @@ def kpis_by_mapping(activity: DataFrame, payment: DataFrame, mapping: DataFrame,
     acts = tag_windows(window_rows(activity, d, timings).select("game_code", "id", "day"), "day", d, timings)
     active = with_group(acts.select("game_code", "timing", "id").distinct()).groupBy("game_code", "timing", "grp").agg(
         F.count("*").alias("active"))
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last)).select(
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=[]).select(
         "game_code", "id", "day", "net", "gross")
     per_payer = tag_windows(pays, "day", d, timings).groupBy("game_code", "timing", "id").agg(
         F.sum("net").alias("net"), F.sum("gross").alias("gross"))

@@ -45,7 +45,7 @@ def hourly_days(activity: DataFrame | None, payment: DataFrame, days, first_acti
     ds = sorted({as_date(x) for x in days})
     last = ds[-1]
     on_days = F.to_date("log_date").isin(*ds)
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", ds[0], last)).where(on_days)
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", ds[0], last), keep=[]).where(on_days)
     first_pay = _first_times(payment, last) if first_payment is None else first_payment
     first_act = _first_times(activity, last) if first_activity is None else first_activity
     new_acc = first_act.where(F.to_date("first_time").isin(*ds))
@@ -124,7 +124,7 @@ def day_to_date_table(activity: DataFrame, payment: DataFrame, as_of) -> DataFra
     in_range = (F.col("log_date") >= ts_literal(d)) & (F.col("log_date") < ts_literal(cut))
     act = activity.where(in_range & nonempty("id")).select("game_code", "id").distinct()
     before_act = activity.where((F.col("log_date") < ts_literal(d)) & nonempty("id")).select("game_code", "id").distinct()
-    pays = tables.payment_rows(payment, "id", in_range)
+    pays = tables.payment_rows(payment, "id", in_range, keep=[])
     before_pay = payment.where((F.col("log_date") < ts_literal(d)) & nonempty("id")).select("game_code", "id").distinct()
     act_m = act.join(before_act.withColumn("old", F.lit(1)), ["game_code", "id"], "left").groupBy("game_code").agg(
         F.count("*").alias("active"), F.count_if(F.col("old").isNull()).alias("new_accounts")
@@ -157,7 +157,7 @@ def revenue_buckets(payment: DataFrame, day, minutes: int = 60) -> DataFrame:
     if 1440 % minutes:
         raise ValueError("minutes must divide 1440")
     d = as_date(day)
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", d, d))
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", d, d), keep=[])
     sums = pays.groupBy("game_code", floor_to_bucket("log_date", minutes).alias("bucket_start")).agg(
         F.sum("gross").alias("gross")
     )

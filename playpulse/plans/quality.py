@@ -97,7 +97,7 @@ def missing_feed_days(spark: SparkSession, root: str, start="2025-10-01", end="2
 
 def reconcile(payment: DataFrame) -> DataFrame:
     """Daily revenue and payers by event day against by arrival day."""
-    pays = tables.payment_rows(payment)
+    pays = tables.payment_rows(payment, keep=["ds"])
     by_event = pays.groupBy("game_code", F.col("day")).agg(
         money_sum("gross").alias("revenue_event"), F.count_distinct("id").alias("payers_event")
     )

@@ -109,7 +109,7 @@ def account_kpi_flags(activity: DataFrame, payment: DataFrame, report_date, timi
         fp = first_payments.where(F.col("first_day").between(F.lit(reach), F.lit(d))).select(
             "game_code", "id", F.col("first_day").alias("first_pay"))
         pay_hist = pay_hist.join(fp, ["game_code", "id"], "full")
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last))
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", first, last), keep=[])
     pay_win = pays.groupBy("game_code", "id").agg(
         *[F.max(day.between(F.lit(a), F.lit(b)).cast("int")).alias(f"p_{t}") for t, (a, b) in bounds.items()],
         *[F.sum(F.when(day.between(F.lit(a), F.lit(b)), F.col("net"))).alias(f"n_{t}") for t, (a, b) in bounds.items()],
@@ -278,7 +278,7 @@ def rerun_kpis(activity: DataFrame, payment: DataFrame, start, end, timings=DEFA
     days = activity.where(time_between_days("log_date", lo, e) & nonempty("id")).select(
         "game_code", F.col("id").alias("entity"), F.to_date("log_date").alias("day")
     ).distinct()
-    pays = tables.payment_rows(payment, "id", time_between_days("log_date", lo, e))
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", lo, e), keep=[])
     daily_net = pays.groupBy("game_code", F.col("day").alias("d")).agg(F.sum("net").alias("net"))
     launch = activity.where(time_before_day_end("log_date", e)).groupBy("game_code").agg(
         F.min(F.to_date("log_date")).alias("launch")

@@ -258,7 +258,7 @@ def reactivation_table(activity: DataFrame, payment: DataFrame, gap: int = 30) -
     act = _entity_days(activity, "id").distinct().select(
         "game_code", "entity", "day", F.lit(1).alias("act"), F.lit(0).alias("pay"), F.lit(None).cast(MONEY).alias("gross")
     )
-    pays = tables.payment_rows(payment).groupBy("game_code", F.col("id").alias("entity"), "day").agg(
+    pays = tables.payment_rows(payment, keep=[]).groupBy("game_code", F.col("id").alias("entity"), "day").agg(
         F.sum("gross").alias("gross")
     ).select("game_code", "entity", "day", F.lit(0).alias("act"), F.lit(1).alias("pay"), "gross")
     timeline = act.unionByName(pays).groupBy("game_code", "entity", "day").agg(
@@ -300,7 +300,7 @@ def reactivation(spark: SparkSession, root: str, gap: int = 30) -> DataFrame:
 
 
 def monthly_buyers_table(payment: DataFrame) -> DataFrame:
-    months = tables.payment_rows(payment).select("game_code", "id", F.trunc("log_date", "month").alias("month")).distinct()
+    months = tables.payment_rows(payment, keep=[]).select("game_code", "id", F.trunc("log_date", "month").alias("month")).distinct()
     per_acc = months.groupBy("game_code", "id").agg(F.collect_set("month").alias("ms"))
     rows = per_acc.select("game_code", F.array_min("ms").alias("first"), F.explode("ms").alias("month"))
     return rows.groupBy("game_code", "month").agg(
@@ -352,7 +352,7 @@ def revenue_curve_by_cohort(activity: DataFrame, payment: DataFrame, horizon: in
     reg = _registrations(activity)
     last = activity.select(F.max(F.to_date("log_date"))).scalar()
     cohorts = reg.groupBy("game_code", "reg_day").agg(F.count("*").alias("cohort"))
-    pays = tables.payment_rows(payment).groupBy("game_code", F.col("id").alias("entity"), "day").agg(F.sum("net").alias("net"))
+    pays = tables.payment_rows(payment, keep=[]).groupBy("game_code", F.col("id").alias("entity"), "day").agg(F.sum("net").alias("net"))
     per_k = (
         pays.join(reg, ["game_code", "entity"])
         .withColumn("k", F.date_diff("day", "reg_day"))

@@ -25,6 +25,7 @@ from playpulse.functions.clean import nonempty
 from playpulse.functions.money import money_sum, pct, ratio
 from playpulse.functions.periods import DEFAULT_TIMINGS, as_date, time_before_day_end, time_between_days, union_bounds
 from playpulse.functions.clean import floor_minutes
+from playpulse.operators.dedup import distinct_rows
 from playpulse.operators.windows import fill_grid, tag_windows, title_grid
 from playpulse.sources import tables
 
@@ -102,7 +103,7 @@ def count_new_server_users(activity: DataFrame, report_date, timings=DEFAULT_TIM
 
 def count_revenue(payment: DataFrame, report_date, timings=DEFAULT_TIMINGS, entity: str = "id") -> DataFrame:
     first, last = union_bounds(report_date, timings)
-    pays = tables.payment_rows(payment, entity, time_between_days("log_date", first, last))
+    pays = tables.payment_rows(payment, entity, time_between_days("log_date", first, last), keep=[])
     tagged = tag_windows(pays.select("game_code", entity, "day", "net", "gross"), "day", report_date, timings)
     return tagged.groupBy("game_code", "timing").agg(
         F.count_distinct(entity).alias("payers"),
@@ -114,7 +115,7 @@ def count_revenue(payment: DataFrame, report_date, timings=DEFAULT_TIMINGS, enti
 def _window_spend(payment: DataFrame, report_date, timings, entity: str = "id") -> DataFrame:
     """Per (title, entity, timing): net and gross paid inside the window."""
     first, last = union_bounds(report_date, timings)
-    pays = tables.payment_rows(payment, entity, time_between_days("log_date", first, last))
+    pays = tables.payment_rows(payment, entity, time_between_days("log_date", first, last), keep=[])
     tagged = tag_windows(pays.select("game_code", entity, "day", "net", "gross"), "day", report_date, timings)
     return tagged.groupBy("game_code", entity, "timing", "w_start", "w_end").agg(
         F.sum("net").alias("net"), F.sum("gross").alias("gross")
@@ -171,12 +172,20 @@ def count_concurrency(ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> D
 
 
 def count_playing_time(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
-    rows = window_rows(activity, report_date, timings).drop("day").dropDuplicates().withColumn("day", F.to_date("log_date"))
-    tagged = tag_windows(rows.select("game_code", "id", "action", "online_time", "day"), "day", report_date, timings)
-    logout_time = F.when(F.col("action") == F.lit("logout"), F.coalesce(F.col("online_time"), F.lit(0)))
-    return tagged.groupBy("game_code", "timing").agg(
-        F.coalesce(F.sum(logout_time), F.lit(0)).cast("long").alias("total_online_time"),
-        F.count_distinct("id").alias("active"),
+    """Seconds played (logout rows, exact repeats once) and distinct actives per title and window.
+
+    Only logout rows can inflate the sum, so only they are de-duplicated, and
+    only their title, time and seconds travel with the row digest.
+    """
+    rows = window_rows(activity, report_date, timings).drop("day")
+    logouts = distinct_rows(rows.where(F.col("action") == F.lit("logout")), ["game_code", "log_date", "online_time"])
+    tagged = tag_windows(logouts.withColumn("day", F.to_date("log_date")), "day", report_date, timings)
+    total = tagged.groupBy("game_code", "timing").agg(
+        F.sum(F.coalesce(F.col("online_time"), F.lit(0))).alias("total_online_time"))
+    both = count_active(activity, report_date, timings).join(total, ["game_code", "timing"], "full")
+    return both.select(
+        "game_code", "timing", F.coalesce("total_online_time", F.lit(0)).cast("long").alias("total_online_time"),
+        F.coalesce("active", F.lit(0)).alias("active"),
     )
 
 

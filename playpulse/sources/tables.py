@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.clean import nonempty
 from playpulse.functions.money import money
+from playpulse.operators.dedup import distinct_rows
 
 ACTIVITY = "activity_log"
 PAYMENT = "payment_log"
@@ -50,21 +51,26 @@ def money_flow(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MONEY_FLOW)
 
 
-def payment_rows(payment_df: DataFrame, entity: str = "id", time_filter=None) -> DataFrame:
+def payment_rows(payment_df: DataFrame, entity: str = "id", time_filter=None, keep=None) -> DataFrame:
     """Payments as counted by revenue KPIs.
 
     Rows must name an entity; exact repeated rows count once; ``net`` and
     ``gross`` are exact decimals with a null net amount counted as 0. The
     optional time filter is applied before the de-duplication so it reaches the
-    scan and shrinks the shuffle.
+    scan and shrinks the shuffle. With ``keep`` (extra columns the caller
+    needs), repeats are found by a whole-row digest and only the title, entity,
+    time, amounts and those columns are shuffled.
     """
     df = payment_df
     if time_filter is not None:
         df = df.where(time_filter)
+    df = df.where(nonempty(entity))
+    if keep is None:
+        df = df.dropDuplicates()
+    else:
+        df = distinct_rows(df, ["game_code", entity, "log_date", "net_amt", "gross_amt", *keep])
     return (
-        df.where(nonempty(entity))
-        .dropDuplicates()
-        .withColumn("net", money("net_amt"))
+        df.withColumn("net", money("net_amt"))
         .withColumn("gross", money("gross_amt"))
         .withColumn("day", F.to_date("log_date"))
     )
