@@ -191,11 +191,27 @@ def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, repo
     )
 
 
+def ledger_first_days(spark: SparkSession, ledger_store: str, kind: str) -> DataFrame:
+    """(game_code, id, first_day) of one ledger kind written by the daily first-seen update."""
+    ledger = spark.read.parquet(f"{ledger_store.rstrip('/')}/ledger")
+    return ledger.where(F.col("kind") == F.lit(kind)).select(
+        "game_code", F.col("entity").alias("id"), F.to_date("first_time").alias("first_day"))
+
+
 def game_kpi_daily_report(spark: SparkSession, root: str, report_date=DEFAULT_DATE, timings=DEFAULT_TIMINGS,
-                          store: str | None = None) -> DataFrame:
-    """Title-level KPI report for a date and timings, upserted as long KPI rows."""
+                          store: str | None = None, ledger_store: str | None = None) -> DataFrame:
+    """Title-level KPI report for a date and timings, upserted as long KPI rows.
+
+    With ``ledger_store`` (the store of the daily first-seen update, run for
+    the report date), registration and first-payment days come from the
+    ledgers and only the windows' days of activity and payments are read.
+    """
+    regs = firsts = None
+    if ledger_store is not None:
+        regs = ledger_first_days(spark, ledger_store, "acc_login")
+        firsts = ledger_first_days(spark, ledger_store, "acc_paid")
     batch = daily_kpi_rows(tables.activity(spark, root), tables.payments(spark, root), tables.ccu(spark, root),
-                           report_date, timings)
+                           report_date, timings, registrations=regs, first_payments=firsts)
     target = store or run_folder(spark, "game_kpi_daily_report")
     return upsert(spark, batch, target, ["source", "game_code", "report_date", "kpi_id"])
 

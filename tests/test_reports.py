@@ -54,3 +54,13 @@ def test_ledgers_replace_history_scans(spark, root):
     assert sorted(with_ledgers.collect()) == sorted(from_history.collect())
     assert sorted(volume.count_new(act, "2025-12-14", registrations=regs).collect()) == sorted(
         volume.count_new(act, "2025-12-14").collect())
+
+
+def test_daily_report_from_stored_ledger(spark, root, tmp_path):
+    from playpulse.plans import ledgers
+
+    store = str(tmp_path / "ledger")
+    ledgers.ledger_daily_update(spark, root, "2025-12-14", store=store).count()
+    with_store = rp.game_kpi_daily_report(spark, root, store=str(tmp_path / "a"), ledger_store=store)
+    plain = rp.game_kpi_daily_report(spark, root, store=str(tmp_path / "b"))
+    assert sorted(with_store.collect()) == sorted(plain.collect())
