@@ -165,8 +165,11 @@ def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, repo
         F.sum("nur_r").alias("nur_retained"), pct(F.sum("nur_r"), F.sum("nur_c")).alias("nur_rate"),
         pct(F.sum("fcr_r"), F.sum("fcr_c")).alias("fcr_rate"),
     )
-    playing = vol.count_playing_time(activity, d, timings).withColumn(
-        "avg_online_time", ratio(F.col("total_online_time"), F.col("active")))
+    # Average playing time divides by the actives counted above, so the window is not scanned again.
+    playing = counted.select("game_code", "timing", "active").join(
+        vol.count_online_time(activity, d, timings), ["game_code", "timing"], "left"
+    ).select("game_code", "timing", F.coalesce("total_online_time", F.lit(0)).alias("total_online_time"),
+             ratio(F.coalesce("total_online_time", F.lit(0)), F.col("active")).alias("avg_online_time"))
     parts = [
         _long(counted, {
             "active": 10000, "new_users": 11000, "ur_retained": 13000, "ur_rate": 29000, "payers": 15000,

@@ -171,17 +171,22 @@ def count_concurrency(ccu: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> D
     )
 
 
+def count_online_time(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
+    """Seconds played per title and window: online_time of logout rows, exact repeats once."""
+    rows = window_rows(activity, report_date, timings).drop("day")
+    logouts = distinct_rows(rows.where(F.col("action") == F.lit("logout")), ["game_code", "log_date", "online_time"])
+    tagged = tag_windows(logouts.withColumn("day", F.to_date("log_date")), "day", report_date, timings)
+    return tagged.groupBy("game_code", "timing").agg(
+        F.sum(F.coalesce(F.col("online_time"), F.lit(0))).cast("long").alias("total_online_time"))
+
+
 def count_playing_time(activity: DataFrame, report_date, timings=DEFAULT_TIMINGS) -> DataFrame:
     """Seconds played (logout rows, exact repeats once) and distinct actives per title and window.
 
     Only logout rows can inflate the sum, so only they are de-duplicated, and
     only their title, time and seconds travel with the row digest.
     """
-    rows = window_rows(activity, report_date, timings).drop("day")
-    logouts = distinct_rows(rows.where(F.col("action") == F.lit("logout")), ["game_code", "log_date", "online_time"])
-    tagged = tag_windows(logouts.withColumn("day", F.to_date("log_date")), "day", report_date, timings)
-    total = tagged.groupBy("game_code", "timing").agg(
-        F.sum(F.coalesce(F.col("online_time"), F.lit(0))).alias("total_online_time"))
+    total = count_online_time(activity, report_date, timings)
     both = count_active(activity, report_date, timings).join(total, ["game_code", "timing"], "full")
     return both.select(
         "game_code", "timing", F.coalesce("total_online_time", F.lit(0)).cast("long").alias("total_online_time"),
