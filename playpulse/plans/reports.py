@@ -340,10 +340,61 @@ def rerun_kpis(activity: DataFrame, payment: DataFrame, start, end, timings=DEFA
     return out
 
 
+def rerun_payer_kpis(activity: DataFrame, payment: DataFrame, start, end, timings=DEFAULT_TIMINGS) -> DataFrame:
+    """Payers (15000) and gross revenue (52000) for every title, date in start..end and timing.
+
+    The same one-pass method as ``rerun_kpis``, applied to paying entity-days
+    and daily gross sums; titles and their first dates come from activity.
+    """
+    s, e = as_date(start), as_date(end)
+    lo = _range_reach(s, timings)
+    pays = tables.payment_rows(payment, "id", time_between_days("log_date", lo, e), keep=[])
+    days = pays.select("game_code", F.col("id").alias("entity"), "day").distinct()
+    daily = pays.groupBy("game_code", F.col("day").alias("d")).agg(F.sum("gross").alias("gross"))
+    launch = activity.where(time_before_day_end("log_date", e)).groupBy("game_code").agg(
+        F.min(F.to_date("log_date")).alias("launch"))
+    spine = launch.select("game_code", "launch", F.explode(F.sequence(F.lit(lo), F.lit(e))).alias("d"))
+    zero = F.lit(0).cast(MONEY)
+    parts = []
+    for t in timings:
+        n = _rolling_days(t)
+        if n is not None:
+            deltas = rolling_distinct(days, [n]).drop("n")
+            running = Window.partitionBy("game_code").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+            frame = Window.partitionBy("game_code").orderBy("d").rowsBetween(-(n - 1), 0)
+            vals = spine.join(deltas, ["game_code", "d"], "left").join(daily, ["game_code", "d"], "left").select(
+                "game_code", "launch", "d",
+                F.sum(F.coalesce("delta", F.lit(0))).over(running).alias("payers"),
+                F.sum(F.coalesce("gross", zero)).over(frame).alias("gross"))
+        else:
+            per = days.groupBy("game_code", _period_end(F.col("day"), t).alias("d")).agg(
+                F.count_distinct("entity").alias("payers"))
+            per_gross = daily.groupBy("game_code", _period_end(F.col("d"), t).alias("d")).agg(F.sum("gross").alias("gross"))
+            ends = spine.where(F.col("d") == _period_end(F.col("d"), t)).select("game_code", "launch", "d")
+            vals = ends.join(per, ["game_code", "d"], "left").join(per_gross, ["game_code", "d"], "left")
+        vals = vals.where((F.col("d") >= F.greatest(F.lit(s), F.col("launch"))) & (F.col("d") <= F.lit(e)))
+        parts.append(vals.select(
+            "game_code", F.col("d").alias("report_date"), F.lit(t).alias("timing"),
+            F.explode(F.array(
+                F.struct(F.lit(15000 + TIMING_OFFSETS[t]).alias("kpi_id"), F.coalesce("payers", F.lit(0)).cast("double").alias("v")),
+                F.struct(F.lit(52000 + TIMING_OFFSETS[t]).alias("kpi_id"), F.coalesce("gross", F.lit(0)).cast("double").alias("v")),
+            )).alias("k"),
+        ).select("game_code", "report_date", "timing", F.col("k.kpi_id").cast("int").alias("kpi_id"),
+                 F.col("k.v").alias("kpi_value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def kpi_rerun_range(spark: SparkSession, root: str, start="2025-10-01", end="2025-12-31", timings=DEFAULT_TIMINGS,
-                    store: str | None = None) -> DataFrame:
-    """Backfill of actives and net revenue for a date range in one run, upserted by KPI key."""
-    rows = rerun_kpis(tables.activity(spark, root), tables.payments(spark, root), start, end, timings)
+                    store: str | None = None, with_payers: bool = False) -> DataFrame:
+    """Backfill of actives and net revenue (and, on request, payers and gross revenue)
+    for a date range in one run, upserted by KPI key."""
+    act, pay = tables.activity(spark, root), tables.payments(spark, root)
+    rows = rerun_kpis(act, pay, start, end, timings)
+    if with_payers:
+        rows = rows.unionByName(rerun_payer_kpis(act, pay, start, end, timings))
     target = store or run_folder(spark, "kpi_rerun_range")
     stored = rows.select(F.lit("ingame").alias("source"), "*")
     return upsert(spark, stored, target, ["source", "game_code", "report_date", "kpi_id"]).drop("source")

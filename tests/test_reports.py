@@ -64,3 +64,15 @@ def test_daily_report_from_stored_ledger(spark, root, tmp_path):
     with_store = rp.game_kpi_daily_report(spark, root, store=str(tmp_path / "a"), ledger_store=store)
     plain = rp.game_kpi_daily_report(spark, root, store=str(tmp_path / "b"))
     assert sorted(with_store.collect()) == sorted(plain.collect())
+
+
+def test_payer_backfill_matches_single_dates(spark, root):
+    act, pay = tables.activity(spark, root), tables.payments(spark, root)
+    timings = ("a1", "a7", "ac7", "ac30")
+    ranged = {(r.game_code, r.report_date.isoformat(), r.kpi_id): r.kpi_value
+              for r in rp.rerun_payer_kpis(act, pay, "2025-11-01", "2025-11-30", timings).collect()}
+    for day, ts in (("2025-11-20", ("a1", "a7")), ("2025-11-23", ("ac7",)), ("2025-11-30", ("ac30", "a1"))):
+        for r in volume.count_revenue(pay, day, ts).collect():
+            off = {"a1": 1, "a7": 7, "ac7": 17, "ac30": 31}[r.timing]
+            assert ranged.get((r.game_code, day, 15000 + off), 0) == r.payers
+            assert abs(ranged.get((r.game_code, day, 52000 + off), 0) - float(r.gross_revenue)) < 1e-6
