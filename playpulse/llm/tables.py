@@ -29,3 +29,11 @@ def keep(frame: DataFrame, job: str) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A frame of a few rows made on the driver; `rows` may be empty."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """`name`, with underscores until no column of the frame is called so."""
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -20,6 +20,8 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 #: Bytes of text worked on at a time; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+#: What a text counts for beside its bytes, so that a slice of tiny texts is not too many.
+TEXT_BYTES = 512
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -58,10 +60,10 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    weights = offsets + TEXT_BYTES * np.arange(len(offsets))
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
-        end = min(end, len(column))
+        end = max(at + 1, int(np.searchsorted(weights, weights[at] + size, "right")) - 1)
         yield Texts(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
         at = end
 
