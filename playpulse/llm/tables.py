@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.session import checkpoint_folder
@@ -37,3 +39,26 @@ def free_name(frame: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of each key in turn, from batches that are sorted by the integer columns `keys`."""
+    waiting: list[pa.Table] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = np.stack([np.asarray(batch[k], np.int64) for k in keys], 1)
+        edges = np.concatenate(([0], np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1, [len(batch)]))
+        if waiting and (values[0] != last).any():
+            yield pa.concat_tables(waiting)
+            waiting = []
+        table = pa.Table.from_batches([batch])
+        for first, end in zip(edges[:-1], edges[1:], strict=True):
+            waiting.append(table.slice(first, end - first))
+            if end < len(batch):
+                yield pa.concat_tables(waiting)
+                waiting = []
+        last = values[-1]
+    if waiting:
+        yield pa.concat_tables(waiting)
