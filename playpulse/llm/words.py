@@ -53,12 +53,14 @@ class Words(NamedTuple):
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a column of strings or binaries into slices of about `size` bytes; null is empty."""
-    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    """Cut a column of strings into slices of about `size` bytes, without copying them; null is empty."""
+    if column.null_count:
+        column = pc.fill_null(column, "")
     if not len(column):
         return
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    kind = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
+    offsets = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     weights = offsets + TEXT_BYTES * np.arange(len(offsets))
     at = 0
