@@ -1,12 +1,15 @@
 """Encoding whole batches of texts, a distinct word at a time.
 
-The tokenizers used here split a text before a space that opens a word, and
-encode what lies between such places on its own. Texts repeat their words, so a
-worker encodes every distinct piece once and puts texts together from the ids.
+The tokenizers used here split a text before a space that opens a word and before
+a sign that follows a letter, and encode what lies between such places on its own.
+Texts repeat their words, so a worker encodes every distinct piece once and puts
+texts together from the ids.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -14,11 +17,16 @@ from tokenizers import Tokenizer
 from playpulse.llm.words import SPACES, Texts, span_hashes
 
 #: A worker forgets its pieces when it knows more than this many.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 600_000
+#: Pieces encoded at a time; the tokenizer's own results take far more memory than their ids.
+BATCH_PIECES = 1 << 14
 
 #: Bytes that may begin white space of any script; no cut is made before them.
 _UNSAFE = SPACES.copy()
 _UNSAFE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTERS, _SIGNS = np.zeros((2, 256), bool)
+_LETTERS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
+_SIGNS[[*b".,;:!?*#&%$()"]] = True
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 _PROBES = ("a b", "It's  here,\n\nnot there \t x.", " ein Maß  für 12 34ab", " x  y   z !", "<|endoftext|> a<|endoftext|>")
@@ -50,19 +58,25 @@ class WordEncoder:
 
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         """Encode unknown pieces; `keys` are sorted."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        sizes, ids = [], [self.ids]
+        for first in range(0, len(pieces), BATCH_PIECES):
+            texts = [p.decode("utf-8", "replace") for p in pieces[first : first + BATCH_PIECES]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.places = np.insert(self.places, at, np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(keys)))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))))
+        self.ids = np.concatenate(ids)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of each text's ids."""
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 32) & ~_UNSAFE[data[1:]] if len(data) > 1 else False
+        if len(data) > 1:
+            cut[:-2] = (data[:-1] == 32) & ~_UNSAFE[data[1:]]
+            cut[1:-1] |= _LETTERS[data[:-1]] & _SIGNS[data[1:]]
         cut[texts.bounds] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
