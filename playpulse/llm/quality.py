@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playpulse.llm.tables import free_name, table
 from playpulse.llm.words import Texts, slices, words
 
-TERMS = 2048
+TERMS = 1024
 NEIGHBOURS = 15
 #: A vote weighs the similarity to this power.
 SHARPNESS = 8
@@ -86,7 +86,7 @@ def fit_counts(counts: np.ndarray, labels: np.ndarray, dims: int) -> QualityMode
     """Latent dimensions of the labelled counts, by the largest singular values."""
     if not len(labels):
         return QualityModel(np.zeros((TERMS + 2, dims), np.float32), np.zeros((0, dims), np.float32), labels)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1e-3
+    rarity = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, 0))) + 1e-3).astype(np.float32)
     weighted = np.sqrt(counts / np.maximum(1, counts.sum(1, keepdims=True))) * rarity
     _, axes = np.linalg.eigh(weighted.T @ weighted)
     projection = (rarity[:, None] * axes[:, ::-1][:, :dims]).astype(np.float32)
@@ -111,9 +111,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, dim
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
     found = texts.select("text", "label").mapInArrow(_count, "counts binary, label int").limit(2 * sample).collect()
-    found.sort(key=lambda r: (r.label, bytes(r.counts)))
-    counts = np.frombuffer(b"".join(bytes(r.counts) for r in found), np.float32).reshape(-1, TERMS + 2)
-    return fit_counts(counts, np.array([r.label for r in found], np.float64), dims)
+    found.sort(key=lambda r: (r.label, r.counts))
+    labels = np.array([r.label for r in found], np.float64)
+    counts = np.empty((len(found), TERMS + 2), np.float32)
+    while found:
+        counts[len(found) - 1] = np.frombuffer(found.pop().counts, np.float32)
+    return fit_counts(counts, labels, dims)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, score: str = "score", keep_text: bool = True) -> DataFrame:
