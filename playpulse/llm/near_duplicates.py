@@ -109,7 +109,7 @@ def _print(width: int):
                 found = samples(sets, bounds[full]) if len(full) else np.zeros((0, SAMPLES), np.uint32)
                 bands, sketches = np.zeros((len(texts), BANDS), np.uint64), np.zeros((len(texts), SKETCH_BITS // 64), np.uint64)
                 bands[full], sketches[full] = band_keys(found), odd_sketches(found)
-                sums = np.concatenate(([0], np.cumsum(mix(sets, 3), dtype=np.uint64))).astype(np.uint64)
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets, 3))))
                 keys = mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
                 part = slice(texts.first, texts.first + len(texts))
                 columns = [batch["doc_id"][part], batch["row_key"][part], pa.array(keys.view(np.int64)), pa.array(np.diff(bounds), pa.int64())]
