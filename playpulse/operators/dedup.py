@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_digest(df: DataFrame) -> Column:
-    """Digest of the whole row; equal rows give equal digests."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+#: Times as JSON text keep their microseconds; by default they would be cut to milliseconds.
+EXACT_TIMES = {k: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for k in ("timestampFormat", "timestampNTZFormat")}
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Digest of the whole row; equal rows, and only those, give equal digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), EXACT_TIMES), 256)
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One copy of each distinct row of ``df``, projected to ``keep``."""
     cols = list(dict.fromkeys(keep))
-    return df.select(*cols, row_digest(df).alias("_row")).dropDuplicates(["_row"]).drop("_row")
+    return df.select(*cols, row_digest(df.columns).alias("_row")).dropDuplicates(["_row"]).drop("_row")

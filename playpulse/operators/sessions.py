@@ -1,7 +1,7 @@
 """Pairing login and logout events into played minutes.
 
 Per role and day, events are ordered by time with a login before a logout at
-the same second. Runs of equal actions collapse to one event (policy 1 keeps
+the same time. Runs of equal actions collapse to one event (policy 1 keeps
 the last login of a run and the first logout; policy 2 the first login and the
 last logout), so the kept sequence alternates. A login pairs with the next kept
 event (a logout) or with the midnight ending the day; a logout that opens the
@@ -37,12 +37,12 @@ def role_day_minutes(activity: DataFrame, policy: int = 1) -> DataFrame:
     if policy not in (1, 2):
         raise ValueError("policy is 1 or 2")
     # Seconds since the day's midnight; all events of a role-day share the day.
-    secs = F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.second("log_date")
+    secs = (F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.extract(F.lit("SECOND"), "log_date")).cast("double")
     ev = (
         activity.where(F.col("action").isin("login", "logout") & nonempty("id") & nonempty("sid") & nonempty("rid"))
         .select(*ROLE, F.to_date("log_date").alias("day"), secs.alias("secs"),
                 (F.col("action") == "login").cast("int").alias("is_in"))
-        # Exact repeats, and any events equal in role, second and action, are
+        # Exact repeats, and any events equal in role, time and action, are
         # one member of a run, so they collapse before anything is ordered.
         .distinct()
         .withColumn("chunk", (F.col("secs") / 60).cast("int"))
@@ -80,7 +80,7 @@ def role_day_minutes(activity: DataFrame, policy: int = 1) -> DataFrame:
         (F.row_number().over(wc) == 1).alias("first_chunk"),
     )
     kept = kept.join(kedges, CHUNK_KEY)
-    nxt = F.coalesce(F.lead("secs").over(w), F.col("next_chunk_secs"), F.lit(86400))
+    nxt = F.coalesce(F.lead("secs").over(w), F.col("next_chunk_secs"), F.lit(86400.0))
     opens_day = F.lag("is_in").over(w).isNull() & F.col("first_chunk")
     seconds = (
         F.when(F.col("is_in") == 1, nxt - F.col("secs"))

@@ -422,7 +422,7 @@ WITH e AS (SELECT DISTINCT * FROM activity_log
            WHERE action IN ('login', 'logout') AND id <> '' AND sid <> '' AND rid <> ''
              AND CAST(log_date AS DATE) = DATE '2025-11-15'),
 o AS (SELECT game_code, id, sid, rid, log_date, CASE WHEN action = 'login' THEN 1 ELSE 0 END AS i,
-             hour(log_date) * 3600 + minute(log_date) * 60 + second(log_date) AS s FROM e),
+             hour(log_date) * 3600 + minute(log_date) * 60 + microsecond(log_date) / 1e6 AS s FROM e),
 n AS (SELECT *, lag(i) OVER w AS pi, lead(i) OVER w AS ni FROM o
       WINDOW w AS (PARTITION BY game_code, id, sid, rid ORDER BY log_date, i DESC)),
 k AS (SELECT * FROM n WHERE (i = 1 AND coalesce(ni, 0) <> 1) OR (i = 0 AND coalesce(pi, 1) <> 0)),

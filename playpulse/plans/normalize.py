@@ -502,11 +502,11 @@ def convert_currency(payment: DataFrame, rates=None, default: float = DEFAULT_RA
     rates = TITLE_RATES if rates is None else rates
     table = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
     rate = F.coalesce(table[F.col("game_code")], F.lit(float(default)))
-    r = rate.cast("decimal(20,4)")
+    r = rate.cast("decimal(18,8)")
     return payment.select(
         "game_code", "trans_id", "log_date", rate.alias("rate"),
-        (F.col("gross_amt").cast("decimal(20,4)") * r).cast(MONEY).alias("gross_local"),
-        (F.col("net_amt").cast("decimal(20,4)") * r).cast(MONEY).alias("net_local"),
+        (F.col("gross_amt").cast("decimal(19,4)") * r).cast(MONEY).alias("gross_local"),
+        (F.col("net_amt").cast("decimal(19,4)") * r).cast(MONEY).alias("net_local"),
     )
 
 

@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-CORRUPT = "_corrupt_record"
-
 # Fields of SDK login and payment objects, read as text (a number keeps its digits).
 SDK_LOGIN_FIELDS = (
     "updatetime", "userID", "device_id", "package_name", "type", "device", "device_os", "os",
@@ -65,10 +62,8 @@ def parse_json_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str]
     Every field is read as text so that numbers written as text and as numbers
     look the same; callers cast with ``try_cast``.
     """
-    schema = ", ".join(f"`{n}` string" for n in names) + f", {CORRUPT} string"
-    parsed = lines.select(
-        *keep, "line",
-        F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("j"),
-    )
-    ok = parsed.where(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
-    return ok.select(*keep, "line", *[F.col(f"j.`{n}`").alias(n) for n in names])
+    schema = "array<struct<" + ", ".join(f"`{n}`: string" for n in names) + ">>"
+    # Read as the only element of a list: text after the object makes the list invalid.
+    whole = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), schema)
+    ok = lines.select(*keep, "line", whole.alias("j")).where((F.size("j") == 1) & F.col("line").rlike(r"^\s*\{") & F.col("j")[0].isNotNull())
+    return ok.select(*keep, "line", *[F.col("j")[0][n].alias(n) for n in names])

@@ -11,9 +11,9 @@ input. Results therefore never depend on how arrivals were cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,11 +26,6 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType, files_per
     return reader.parquet(path)
 
 
-def row_key(columns: Sequence[str]) -> Column:
-    """A digest of the whole row, so exact repeats can be recognised later."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from playpulse.functions.clean import nonempty
 from playpulse.plans.intraday import hourly_days
 from playpulse.sinks.store import latest_snapshot
-from playpulse.streaming.common import batch_folder, read_store, row_key, run_to_end
+from playpulse.operators.dedup import row_digest
+from playpulse.streaming.common import batch_folder, read_store, run_to_end
 
 EVENT_COLUMNS = ["kind", "game_code", "log_date", "id", "net_amt", "gross_amt", "row_key"]
 
@@ -27,11 +28,11 @@ def as_events(activity: DataFrame, payment: DataFrame) -> DataFrame:
     act = activity.select(
         F.lit("activity").alias("kind"), "game_code", "log_date", "id",
         F.lit(None).cast("double").alias("net_amt"), F.lit(None).cast("double").alias("gross_amt"),
-        row_key(activity.columns).alias("row_key"),
+        row_digest(activity.columns).alias("row_key"),
     )
     pay = payment.select(
         F.lit("payment").alias("kind"), "game_code", "log_date", "id", F.col("net_amt").cast("double"),
-        F.col("gross_amt").cast("double"), row_key(payment.columns).alias("row_key"),
+        F.col("gross_amt").cast("double"), row_digest(payment.columns).alias("row_key"),
     )
     return act.unionByName(pay)
 

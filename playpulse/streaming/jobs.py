@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.clean import nonempty
+from playpulse.operators.dedup import row_digest
 from playpulse.operators.first_seen import keep_first
 from playpulse.operators.sessions import ROLE, role_day_minutes
 from playpulse.sinks.store import latest_snapshot, write_by_day
-from playpulse.streaming.common import batch_folder, read_store, row_key, run_to_end
+from playpulse.streaming.common import batch_folder, read_store, run_to_end
 
 
 def _next_snapshot(spark: SparkSession, df: DataFrame, root: str) -> None:
@@ -165,7 +166,7 @@ def session_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: s
 def run_session_time(spark: SparkSession, activity_stream: DataFrame, store: str, checkpoint: str, policy: int = 1) -> DataFrame:
     """Minutes per role and day kept current as login and logout events arrive."""
     events = activity_stream.where(F.col("action").isin("login", "logout")).select(
-        *ROLE, "log_date", "action", row_key(activity_stream.columns).alias("row_key")
+        *ROLE, "log_date", "action", row_digest(activity_stream.columns).alias("row_key")
     )
     run_to_end(events, lambda df, bid: session_batch(spark, df, bid, store, policy), checkpoint, "session_time")
     out, _ = latest_snapshot(spark, f"{store}/role_minutes")
