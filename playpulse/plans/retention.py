@@ -378,6 +378,44 @@ def cohort_revenue_curve(spark: SparkSession, root: str, horizon: int = 30) -> D
     return revenue_curve_by_cohort(tables.activity(spark, root), tables.payments(spark, root), horizon)
 
 
+def payback_by_channel(activity: DataFrame, payment: DataFrame) -> DataFrame:
+    """Cumulative revenue and payers of each monthly registration cohort of a login channel, by days since registration.
+
+    An account's channel is that of its first day: of the row with the greatest
+    os, then the earliest, then the greatest channel.
+    """
+    time = F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.extract(F.lit("SECOND"), "log_date")
+    events = activity.where(nonempty("id")).select("game_code", F.col("id").alias("entity"), F.to_date("log_date").alias("day"), F.struct("os", (-time).alias("early"), "channel").alias("row"))
+    days = events.groupBy("game_code", "entity", "day").agg(F.max("row").alias("row"))
+    reg = days.groupBy("game_code", "entity").agg(F.min(F.struct("day", "row")).alias("first")).select(
+        "game_code", "entity", F.col("first.day").alias("reg_day"), F.trunc("first.day", "month").alias("reg_month"),
+        F.when(nonempty("first.row.channel"), F.col("first.row.channel")).otherwise("other").alias("channel"),
+    )
+    last = activity.select(F.max(F.to_date("log_date"))).scalar()
+    keys = ["game_code", "channel", "reg_month"]
+    pays = tables.payment_rows(payment, keep=[]).groupBy("game_code", F.col("id").alias("entity"), "day").agg(F.sum("net").alias("net"))
+    pays = pays.join(reg, ["game_code", "entity"]).withColumn("k", F.date_diff("day", "reg_day")).where("k >= 0")
+    firsts = pays.groupBy("game_code", "entity", *keys[1:]).agg(F.min("k").alias("k"))
+    by_day = (
+        pays.select(*keys, "k", "net", F.lit(0).alias("payers"))
+        .unionByName(firsts.select(*keys, "k", F.lit(0).cast(MONEY).alias("net"), F.lit(1).alias("payers")))
+        .groupBy(*keys, "k").agg(F.sum("net").alias("net"), F.sum("payers").alias("new_payers"))
+    )
+    spine = reg.groupBy(*keys).agg(F.count("*").alias("cohort")).withColumn("days", F.date_diff(last, F.last_day("reg_month")))
+    spine = spine.where("days >= 0").withColumn("k", F.explode(F.sequence(F.lit(0), F.col("days"))))
+    so_far = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0))
+    out = spine.join(by_day, [*keys, "k"], "left").select(
+        *keys, F.col("k").cast("int").alias("k"), "cohort", total("new_payers").cast("long").alias("payers"), total("net").cast(MONEY).alias("revenue")
+    )
+    return out.withColumn("per_account", ratio(F.col("revenue"), F.col("cohort")))
+
+
+def channel_payback(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each login channel's monthly cohorts bring in revenue against their size."""
+    return payback_by_channel(tables.activity(spark, root), tables.payments(spark, root))
+
+
 def days_to_first_charge_table(activity: DataFrame, payment: DataFrame) -> DataFrame:
     reg = _registrations(activity)
     firsts = _entity_days(payment, "id").groupBy("game_code", "entity").agg(F.min("day").alias("first_pay"))
@@ -553,6 +591,22 @@ SELECT game_code, rd AS reg_day, CAST(k AS INTEGER) AS k, cohort, CAST(revenue A
 FROM v
 """
 
+CHANNEL_PAYBACK_SQL = """
+WITH a AS (SELECT game_code, id, CAST(log_date AS DATE) AS day, channel,
+                  row_number() OVER (PARTITION BY game_code, id ORDER BY CAST(log_date AS DATE), os DESC NULLS LAST,
+                                     log_date, channel DESC NULLS LAST) AS n FROM activity_log WHERE id <> ''),
+r AS (SELECT game_code, id, day AS rd, CAST(date_trunc('month', day) AS DATE) AS reg_month, coalesce(nullif(channel, ''), 'other') AS channel FROM a WHERE n = 1),
+c AS (SELECT game_code, channel, reg_month, count(*) AS cohort FROM r GROUP BY ALL),
+l AS (SELECT max(CAST(log_date AS DATE)) AS ld FROM activity_log),
+s AS (SELECT c.*, k FROM c, range(0, 100) t(k), l WHERE last_day(reg_month) + CAST(k AS INTEGER) <= ld),
+p AS (SELECT r.*, date_diff('day', rd, CAST(log_date AS DATE)) AS pk, CAST(coalesce(net_amt, 0) AS DECIMAL(20,4)) AS net
+      FROM (SELECT DISTINCT * FROM payment_log WHERE id <> '') JOIN r USING (game_code, id) WHERE CAST(log_date AS DATE) >= rd)
+SELECT s.game_code, s.channel, s.reg_month, CAST(s.k AS INTEGER) AS k, s.cohort, count(DISTINCT p.id) AS payers,
+       CAST(coalesce(sum(p.net), 0) AS DECIMAL(20,4)) AS revenue, CAST(coalesce(sum(p.net), 0) AS DOUBLE) / s.cohort AS per_account
+FROM s LEFT JOIN p ON p.game_code = s.game_code AND p.channel = s.channel AND p.reg_month = s.reg_month AND p.pk <= s.k
+GROUP BY s.game_code, s.channel, s.reg_month, s.k, s.cohort
+"""
+
 DAYS_TO_FIRST_CHARGE_SQL = """
 WITH r AS (SELECT game_code, id, min(CAST(log_date AS DATE)) AS rd FROM activity_log WHERE id <> '' GROUP BY 1, 2),
 f AS (SELECT game_code, id, min(CAST(log_date AS DATE)) AS fd FROM payment_log WHERE id <> '' GROUP BY 1, 2)

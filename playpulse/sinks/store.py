@@ -24,9 +24,13 @@ def write_day(df: DataFrame, table_root: str, day, column: str = "ds") -> str:
 
 
 def write_by_day(df: DataFrame, table_root: str, column: str) -> None:
-    """Write partitions by a day column, replacing only the partitions present in ``df``."""
+    """Write partitions by a day column, replacing only the partitions present in ``df``.
+
+    Rows are rebalanced by day first, so a day is a few files of good size
+    rather than one from every task; a very large day is split.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(column)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table_root)

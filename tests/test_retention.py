@@ -18,6 +18,7 @@ CASES = [
     (r.new_user_retention_curve, r.NEW_USER_RETENTION_CURVE_SQL),
     (r.cohort_revenue_curve, r.COHORT_REVENUE_CURVE_SQL),
     (r.days_to_first_charge, r.DAYS_TO_FIRST_CHARGE_SQL),
+    (r.channel_payback, r.CHANNEL_PAYBACK_SQL),
 ]
 
 
