@@ -3,8 +3,8 @@
 Raw lines are parsed with ``split`` and ``from_json`` inside the JVM. Lookup
 lines (channels, items, products, apps) form small tables whose size is
 checked before they are broadcast; beyond the limit the planner's shuffle join
-is used. Arrival days (``ds``) bound every scan of a daily job, so a day's run
-reads only its own and neighbouring partitions.
+is used. Arrival days (``ds``) bound the scans of the daily in-game and SDK jobs;
+the wallet and gateway jobs still read their whole feeds.
 """
 
 from __future__ import annotations
