@@ -92,15 +92,14 @@ def first_seen_on(
 ) -> DataFrame:
     """Entities whose earliest event day is ``day``, with the first of their rows on it.
 
-    The history up to ``day`` only feeds a hash ``min`` per key (combined
-    map-side); the row pick, which needs a sort-based aggregate, runs on the
-    rows of ``day`` that belong to newcomers. Both sides are partitioned by the
-    key, so the semi-join and the pick share one shuffle of the day's rows.
+    The history up to ``day`` only feeds a ``min`` per key, and the rows of
+    ``day`` are reduced to one per key before they meet it. Both combine
+    map-side, so a key with very many rows sends one row from each task.
     """
     from playpulse.functions.periods import as_date, time_before_day_end
 
     d = as_date(day)
     hist = events.where(time_before_day_end(time_col, d))
     earliest = hist.groupBy(*keys).agg(F.min(F.to_date(time_col)).alias("_first")).where(F.col("_first") == F.lit(d))
-    today = hist.where(F.to_date(time_col) == F.lit(d)).join(earliest.select(*keys), list(keys), "left_semi")
-    return keep_first(today, keys, order, cols)
+    today = keep_first(hist.where(F.to_date(time_col) == F.lit(d)), keys, order, cols)
+    return today.join(earliest.select(*keys), list(keys), "left_semi")

@@ -53,3 +53,16 @@ def test_columns_pruned(spark, root):
 def test_topk_limits_before_shuffle(spark, root):
     plan = _plan(behaviour.vip_user_report(spark, root))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_first_seen_reduces_rows_before_the_shuffle(spark, root):
+    """With many rows of one key, no exchange may carry a day's raw rows."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = first_seen.new_devices(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning" in line]
+    assert below and all("partial_m" in line for line in below)
