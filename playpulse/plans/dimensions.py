@@ -45,13 +45,15 @@ ACU, PCU = 30000, 31000
 EXTRA_GROUP_KPIS = (NEW_USERS, FIRST_PAYERS, FIRST_NET, FIRST_GROSS, NEW_PAYERS, NEW_NET, NEW_GROSS, NEW_RETAINED,
                     NEW_RETENTION_RATE, FIRST_CHARGE_RETENTION_RATE, ACU, PCU)
 COUNT_KPIS = (ACTIVE, PAYERS, NEW_USERS, FIRST_PAYERS, NEW_PAYERS, NEW_RETAINED, PCU)
+#: Counts, money and rates side by side, none of them rounded.
+EXACT = "decimal(38,8)"
 
 
 # ---------------------------------------------------------------- grouped KPIs
 
 
 def _long_rows(df: DataFrame, measures: dict[int, str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(b).alias("base"), F.col(c).cast("double").alias("value")) for b, c in measures.items()])
+    pairs = F.array(*[F.struct(F.lit(b).alias("base"), F.col(c).cast(EXACT).alias("value")) for b, c in measures.items()])
     return df.select("game_code", "timing", "grp", F.explode(pairs).alias("m")).select(
         "game_code", "timing", "grp", "m.base", "m.value")
 
@@ -151,9 +153,9 @@ def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timin
     pay_rows = paid.select(
         "game_code", "timing", "grp",
         F.explode(F.array(
-            F.struct(F.lit(PAYERS).alias("base"), F.col("payers").cast("double").alias("value")),
-            F.struct(F.lit(NET).alias("base"), F.col("net").cast("double").alias("value")),
-            F.struct(F.lit(GROSS).alias("base"), F.col("gross").cast("double").alias("value")),
+            F.struct(F.lit(PAYERS).alias("base"), F.col("payers").cast(EXACT).alias("value")),
+            F.struct(F.lit(NET).alias("base"), F.col("net").cast(EXACT).alias("value")),
+            F.struct(F.lit(GROSS).alias("base"), F.col("gross").cast(EXACT).alias("value")),
         )).alias("m"),
     ).select("game_code", "timing", "grp", "m.value", "m.base")
     # Retention within the same group: (account, group) active on the lag day and on D.
@@ -174,10 +176,11 @@ def grouped_measures(activity: DataFrame, payment: DataFrame, report_date, timin
         pct(F.sum("back"), F.count("*")).alias("value")
     ).withColumn("base", F.lit(RETENTION_RATE))
     cols = ["game_code", "timing", "grp", "base", "value"]
-    allm = active.select(*cols).unionByName(pay_rows.select(*cols)).unionByName(rate.select(*cols))
+    exact = lambda rows: rows.withColumn("value", F.col("value").cast(EXACT)).select(*cols)
+    allm = exact(active).unionByName(exact(pay_rows)).unionByName(exact(rate))
     more = extra_grouped_measures(activity, payment, ccu, d, timings, dimension, extra) if extra else None
     if more is not None:
-        allm = allm.unionByName(more.select(*cols))
+        allm = allm.unionByName(exact(more))
     offsets = F.create_map(*[x for t in timings for x in (F.lit(t), F.lit(kpi_id(0, t)))])
     return allm.select("game_code", (F.col("base") + offsets[F.col("timing")]).cast("int").alias("kpi_id"), "grp", "value",
                        F.col("base"))

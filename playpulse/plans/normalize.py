@@ -262,10 +262,11 @@ def sdk_payments(sdk_lines: DataFrame, day, rate: float = 1.0) -> DataFrame:
     d = as_date(day)
     lines = sdk_lines.where(F.col("ds") >= F.lit(d - dt.timedelta(days=2)))
     pays = parse_json_lines(lines.where(F.col("feed") == "payment"), SDK_PAYMENT_FIELDS).where(successful())
+    exact = F.lit(str(rate)).cast("decimal(17,8)")
     pays = pays.select(
         "game_code", F.col("transactionID").alias("trans_id"), local_time().alias("log_date"), F.col("userID").alias("id"),
-        (F.col("pmcGrossChargeAmt").try_cast("decimal(30,8)") * F.lit(rate)).cast(MONEY).alias("gross_amt"),
-        (F.col("pmcNetChargeAmt").try_cast("decimal(30,8)") * F.lit(rate)).cast(MONEY).alias("net_amt"), "line",
+        (F.col("pmcGrossChargeAmt").try_cast("decimal(20,6)") * exact).cast(MONEY).alias("gross_amt"),
+        (F.col("pmcNetChargeAmt").try_cast("decimal(20,6)") * exact).cast(MONEY).alias("net_amt"), "line",
     ).where(time_between_days("log_date", d, d))
     one = keep_first(pays, ["game_code", "trans_id"], [("log_date", "asc"), ("line", "asc")],
                      ["log_date", "id", "gross_amt", "net_amt"])
@@ -390,10 +391,7 @@ def wallet_payment_normalize(spark: SparkSession, root: str, day=DEFAULT_DAY, ou
     lines = tables.read_table(spark, root, tables.WALLET_LINES)
     looks = tables.read_table(spark, root, tables.WALLET_LOOKUP)
     target = out or run_folder(spark, "wallet_payment_normalize")
-    path = write_day(wallet_rows(lines, looks, d), f"{target}/payment", d)
-    gateway_rows(lines, looks, d).select(
-        "game_code", "log_date", "trans_id", "id", "gross_amt", "net_amt", F.lit(None).cast("string").alias("channel")
-    ).write.mode("append").parquet(path)
+    path = write_day(wallet_payments(lines, looks, d), f"{target}/payment", d)
     return spark.read.parquet(path)
 
 

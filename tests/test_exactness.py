@@ -6,6 +6,7 @@ import datetime as dt
 
 from playpulse.operators.dedup import distinct_rows
 from playpulse.operators.sessions import role_day_minutes
+from playpulse.plans.dimensions import group_kpis
 from playpulse.plans.ledgers import merge_late
 from playpulse.plans.normalize import convert_currency
 from playpulse.sources.text import parse_json_lines
@@ -49,3 +50,12 @@ def test_text_after_a_json_object_makes_the_line_invalid(spark):
     lines = ['{"userID": "a"}', '{"userID": "b"} junk', '{"userID": "c"} {"userID": "d"}', '{"userID": "e"}, {"userID": "f"}', '{"userID": "g"', "", "[]", "5", None, ' {"userID": 7} ']
     frame = spark.createDataFrame([(x,) for x in lines], "line string")
     assert [r.userID for r in parse_json_lines(frame, ["userID"], keep=()).collect()] == ["a", "7"]
+
+
+def test_large_sums_by_group_keep_their_decimals(spark):
+    at = dt.datetime(2025, 11, 15, 9)
+    activity = spark.createDataFrame([("g", "a", "s1", at, "login")], "game_code string, id string, sid string, log_date timestamp_ntz, action string")
+    schema = "game_code string, id string, sid string, log_date timestamp_ntz, trans_id string, net_amt double, gross_amt double"
+    payment = spark.createDataFrame([("g", "a", "s1", at, "t", 4_500_000_000_000.0, 1.0), ("g", "a", "s1", at, "u", 0.0005, 1.0)], schema)
+    packed = {r.kpi_value for r in group_kpis(activity, payment, "2025-11-15", ("a1",)).collect()}
+    assert '{"s1":4500000000000.0005}' in packed
