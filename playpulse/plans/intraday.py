@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.clean import floor_to_bucket, nonempty
+from playpulse.functions.clean import blank_to, floor_to_bucket, nonempty
 from playpulse.functions.money import MONEY, money_sum
 from playpulse.functions.periods import as_date, time_before_day_end, time_between_days, ts_literal
 from playpulse.operators.packing import pack_json
@@ -198,6 +198,98 @@ def hourly_kpi_refresh(spark: SparkSession, root: str, day=DEFAULT_DAY, store: s
     return upsert(spark, batch, target, ["game_code", "report_date", "kpi"])
 
 
+# ---------------------------------------------------------------- by server
+
+
+def server_hours(activity: DataFrame, payment: DataFrame, day, as_of=None, known_accounts: DataFrame | None = None,
+                 known_payers: DataFrame | None = None) -> DataFrame:
+    """Hourly revenue, newcomers and first-time payers per server, with active and paying accounts so far.
+
+    ``as_of`` leaves out rows at or after a time of the day, for a refresh within
+    it. Accounts and payers known before the day come from the histories, or from
+    ``known_accounts`` and ``known_payers`` (game_code, id), such as a first-seen
+    ledger; then only the day itself is read.
+    """
+    d = as_date(day)
+    on_day = time_between_days("log_date", d, d)
+    if as_of is not None:
+        on_day = on_day & (F.col("log_date") < ts_literal(str(as_of)))
+    server = blank_to("sid").alias("server")
+    account = ["game_code", "id"]
+
+    def known(df: DataFrame, ledger: DataFrame | None) -> DataFrame:
+        rows = df.where((F.col("log_date") < ts_literal(d)) & nonempty("id")) if ledger is None else ledger
+        return rows.select(*account).distinct()
+
+    def newcomers(df: DataFrame, before: DataFrame) -> DataFrame:
+        """The earliest row of the day of each account not known before it."""
+        first = df.where(on_day & nonempty("id")).groupBy(*account).agg(F.min(F.struct("log_date", server)).alias("f"))
+        return first.join(before, account, "left_anti").select(*account, "f.server", F.hour("f.log_date").alias("hour"))
+
+    def arrivals(cells: DataFrame, name: str) -> DataFrame:
+        """Accounts by the hour in which a server first sees them that day."""
+        return cells.groupBy(*account, "server").agg(F.min("hour").alias("hour")).select(
+            "game_code", "server", "hour", F.lit(1).alias(name))
+
+    acts = activity.where(on_day & nonempty("id")).select(*account, server, F.hour("log_date").alias("hour"))
+    pays = tables.payment_rows(payment, "id", on_day, keep=["sid"]).groupBy(*account, server, F.hour("log_date").alias("hour")).agg(
+        F.sum("net").alias("net_revenue"))
+    first_payers = newcomers(payment, known(payment, known_payers))
+    revenue = pays.join(first_payers.select(*account, F.lit(1).alias("first")), account, "left").select(
+        "game_code", "server", "hour", "net_revenue", F.when(F.col("first") == 1, F.col("net_revenue")).alias("first_revenue"))
+    parts = [
+        revenue, arrivals(acts, "active"), arrivals(pays, "paying"),
+        newcomers(activity, known(activity, known_accounts)).select("game_code", "server", "hour", F.lit(1).alias("new_accounts")),
+        first_payers.select("game_code", "server", "hour", F.lit(1).alias("first_payers")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    counts = ["new_accounts", "first_payers", "active", "paying"]
+    by_hour = rows.groupBy("game_code", "server", "hour").agg(
+        money_sum("net_revenue").alias("net_revenue"), money_sum("first_revenue").alias("first_revenue"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    # Each hour with rows also stands for the quiet hours up to the next one.
+    by_server = Window.partitionBy("game_code", "server").orderBy("hour")
+    running = by_server.rowsBetween(Window.unboundedPreceding, 0)
+    last_hour = F.coalesce(F.lead("hour").over(by_server) - 1, F.lit(23))
+    filled = by_hour.select("*", F.sum("active").over(running).alias("active_so_far"), F.sum("paying").over(running).alias("paying_so_far"),
+                            last_hour.alias("until")).withColumn("h", F.explode(F.sequence("hour", "until")))
+    own = lambda c, zero: F.when(F.col("h") == F.col("hour"), F.col(c)).otherwise(zero).alias(c)
+    none = F.lit(0).cast(MONEY)
+    return filled.select(
+        "game_code", F.lit(d).alias("report_date"), "server", F.col("h").cast("int").alias("hour"), own("net_revenue", none),
+        own("new_accounts", F.lit(0)), own("first_payers", F.lit(0)), own("first_revenue", none), "active_so_far", "paying_so_far")
+
+
+def server_hourly_report(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=None, store: str | None = None) -> DataFrame:
+    """Intraday report by game server, stored in place of the day's previous refresh."""
+    batch = server_hours(tables.activity(spark, root), tables.payments(spark, root), day, as_of)
+    return upsert(spark, batch, store or run_folder(spark, "server_hourly_report"), ["game_code", "report_date"])
+
+
+SERVER_HOURLY_REPORT_SQL = """
+WITH a AS (SELECT game_code, id, log_date, coalesce(nullif(sid, ''), 'other') AS s FROM activity_log WHERE id <> ''),
+p AS (SELECT game_code, id, log_date, coalesce(nullif(sid, ''), 'other') AS s, CAST(coalesce(net_amt, 0) AS DECIMAL(20,4)) AS net
+      FROM (SELECT DISTINCT * FROM payment_log WHERE id <> '')),
+fa AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY game_code, id ORDER BY log_date, s) = 1),
+fp AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY game_code, id ORDER BY log_date, s) = 1),
+da AS (SELECT *, hour(log_date) AS h FROM a WHERE CAST(log_date AS DATE) = '2025-11-15'),
+dp AS (SELECT p.*, hour(p.log_date) AS h, CAST(fp.log_date AS DATE) = '2025-11-15' AS f FROM p JOIN fp USING (game_code, id)
+       WHERE CAST(p.log_date AS DATE) = '2025-11-15'),
+g AS (SELECT game_code, s, min(h) AS f FROM (SELECT game_code, s, h FROM da UNION ALL SELECT game_code, s, h FROM dp) GROUP BY 1, 2),
+k AS (SELECT game_code, s, h FROM g, range(0, 24) t(h) WHERE h >= f)
+SELECT game_code, DATE '2025-11-15' AS report_date, s AS server, CAST(h AS INTEGER) AS hour,
+  (SELECT coalesce(sum(net), 0) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h = k.h) AS net_revenue,
+  (SELECT count(*) FROM fa WHERE fa.game_code = k.game_code AND fa.s = k.s AND date_trunc('hour', log_date) = TIMESTAMP '2025-11-15' + INTERVAL 1 HOUR * k.h) AS new_accounts,
+  (SELECT count(*) FROM fp WHERE fp.game_code = k.game_code AND fp.s = k.s AND date_trunc('hour', log_date) = TIMESTAMP '2025-11-15' + INTERVAL 1 HOUR * k.h) AS first_payers,
+  (SELECT coalesce(sum(net), 0) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h = k.h AND dp.f) AS first_revenue,
+  (SELECT count(DISTINCT id) FROM da WHERE da.game_code = k.game_code AND da.s = k.s AND da.h <= k.h) AS active_so_far,
+  (SELECT count(DISTINCT id) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h <= k.h) AS paying_so_far
+FROM k
+"""
+
+
 # ---------------------------------------------------------------- DuckDB check statements (day 2025-11-15)
 
 HOURLY_KPIS_SQL = """
