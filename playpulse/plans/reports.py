@@ -35,6 +35,7 @@ from playpulse.functions.periods import (
     union_bounds,
     window_bounds,
 )
+from playpulse.operators import ledger
 from playpulse.operators.windows import fill_grid, tag_windows, title_grid
 from playpulse.plans import retention as rt
 from playpulse.plans import volume as vol
@@ -196,8 +197,8 @@ def daily_kpi_rows(activity: DataFrame, payment: DataFrame, ccu: DataFrame, repo
 
 def ledger_first_days(spark: SparkSession, ledger_store: str, kind: str) -> DataFrame:
     """(game_code, id, first_day) of one ledger kind written by the daily first-seen update."""
-    ledger = spark.read.parquet(f"{ledger_store.rstrip('/')}/ledger")
-    return ledger.where(F.col("kind") == F.lit(kind)).select(
+    rows = spark.read.parquet(f"{ledger_store.rstrip('/')}/ledger")
+    return ledger.first_times(rows.where(F.col("kind") == F.lit(kind))).select(
         "game_code", F.col("entity").alias("id"), F.to_date("first_time").alias("first_day"))
 
 
