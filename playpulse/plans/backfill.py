@@ -236,23 +236,23 @@ c0 AS (SELECT game_code, coalesce(nullif(sid, ''), 'other') AS s, os, date_trunc
               max(ccu) AS n FROM ccu_log WHERE sid <> 'all' AND ccu IS NOT NULL GROUP BY game_code, sid, os, b),
 c AS (SELECT game_code, s, b, sum(n) AS n FROM (SELECT game_code, s, b, n FROM c0 UNION ALL SELECT game_code, '', b, n FROM c0) GROUP BY 1, 2, 3),
 v AS (
-  SELECT game_code, s, timing, off, r, 10000 AS k, CAST(count(DISTINCT id) AS DOUBLE) AS v FROM a JOIN r ON d BETWEEN ws AND r GROUP BY ALL
-  UNION ALL SELECT game_code, s, timing, off, r, 11000, count(*) FROM regs JOIN r ON f BETWEEN ws AND r GROUP BY ALL
-  UNION ALL SELECT game_code, s, timing, off, r, 19000, count(*) FROM fcs JOIN r ON f BETWEEN ws AND r GROUP BY ALL
+  SELECT game_code, s, timing, off, r, 10000 AS k, CAST(count(DISTINCT id) AS DOUBLE) AS v FROM a JOIN r ON d BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
+  UNION ALL SELECT game_code, s, timing, off, r, 11000, count(*) FROM regs JOIN r ON f BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
+  UNION ALL SELECT game_code, s, timing, off, r, 19000, count(*) FROM fcs JOIN r ON f BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT game_code, s, timing, off, r, unnest([15000, 16000, 52000]), unnest([count(DISTINCT id), CAST(sum(net) AS DOUBLE), CAST(sum(gross) AS DOUBLE)])
-            FROM p JOIN r ON d BETWEEN ws AND r GROUP BY ALL
+            FROM p JOIN r ON d BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT p.game_code, p.s, timing, off, r, unnest([20000, 53000]), unnest([CAST(sum(net) AS DOUBLE), CAST(sum(gross) AS DOUBLE)])
-            FROM p JOIN fc USING (game_code, id) JOIN r ON p.d BETWEEN ws AND r AND f BETWEEN ws AND r GROUP BY ALL
+            FROM p JOIN fc USING (game_code, id) JOIN r ON p.d BETWEEN ws AND r AND f BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT p.game_code, p.s, timing, off, r, unnest([25000, 26000, 54000]), unnest([count(DISTINCT id), CAST(sum(net) AS DOUBLE), CAST(sum(gross) AS DOUBLE)])
-            FROM p JOIN reg USING (game_code, id) JOIN r ON p.d BETWEEN ws AND r AND f BETWEEN ws AND r GROUP BY ALL
+            FROM p JOIN reg USING (game_code, id) JOIN r ON p.d BETWEEN ws AND r AND f BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT a.game_code, a.s, timing, off, r, unnest([13000, 29000]), unnest([count(b.id), 100.0 * count(b.id) / count(*)])
-            FROM a JOIN r ON a.d = lag LEFT JOIN a b ON b.game_code = a.game_code AND b.id = a.id AND b.s = a.s AND b.d = r GROUP BY ALL
+            FROM a JOIN r ON a.d = lag LEFT JOIN a b ON b.game_code = a.game_code AND b.id = a.id AND b.s = a.s AND b.d = r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT x.game_code, x.s, timing, off, r, unnest([27000, 28000]), unnest([count(b.id), 100.0 * count(b.id) / count(*)])
-            FROM regs x JOIN r ON f = lag LEFT JOIN a b ON b.game_code = x.game_code AND b.id = x.id AND b.s = x.s AND b.d = r GROUP BY ALL
+            FROM regs x JOIN r ON f = lag LEFT JOIN a b ON b.game_code = x.game_code AND b.id = x.id AND b.s = x.s AND b.d = r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT x.game_code, x.s, timing, off, r, 32000, 100.0 * count(b.id) / count(*)
-            FROM fcs x JOIN r ON f = lag LEFT JOIN pd b ON b.game_code = x.game_code AND b.id = x.id AND b.s = x.s AND b.d = r GROUP BY ALL
+            FROM fcs x JOIN r ON f = lag LEFT JOIN pd b ON b.game_code = x.game_code AND b.id = x.id AND b.s = x.s AND b.d = r GROUP BY 1, 2, 3, 4, 5
   UNION ALL SELECT game_code, s, timing, off, r, unnest([30000, 31000]), unnest([avg(n), CAST(max(n) AS DOUBLE)])
-            FROM c JOIN r ON CAST(b AS DATE) BETWEEN ws AND r GROUP BY ALL),
+            FROM c JOIN r ON CAST(b AS DATE) BETWEEN ws AND r GROUP BY 1, 2, 3, 4, 5),
 l AS (SELECT game_code, min(CAST(log_date AS DATE)) AS launch FROM activity_log GROUP BY 1),
 z AS (SELECT game_code, '' AS s, timing, off, r, unnest([10000, 11000, 13000, 15000, 16000, 52000, 19000, 20000, 53000, 25000, 26000, 54000, 27000,
                                                         28000, 29000, 30000, 31000, 32000]) AS k, 0.0 AS v FROM l, r),
