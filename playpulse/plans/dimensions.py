@@ -380,7 +380,10 @@ def country_kpis(sdk_lines: DataFrame, report_date, timings=SHORT_TIMINGS) -> Da
     """SDK actives, payers and gross revenue by each account's earliest country in the window."""
     d = as_date(report_date)
     first, last = union_bounds(d, timings)
-    logins = parse_json_lines(sdk_lines.where(F.col("feed") == "login"), SDK_LOGIN_FIELDS).select(
+    from playpulse.plans.normalize import arrivals_of
+
+    # Payments are read whole: a transaction counts on the day of its first line, however long ago.
+    logins = parse_json_lines(sdk_lines.where((F.col("feed") == "login") & arrivals_of(first, last)), SDK_LOGIN_FIELDS).select(
         "game_code", F.col("userID").alias("id"), _local_time().alias("t"), country_code().alias("code")
     ).where(F.col("t").isNotNull())
     logins = logins.withColumn("day", F.to_date("t")).where(F.col("day").between(F.lit(first), F.lit(last)))

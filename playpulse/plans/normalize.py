@@ -3,8 +3,7 @@
 Raw lines are parsed with ``split`` and ``from_json`` inside the JVM. Lookup
 lines (channels, items, products, apps) form small tables whose size is
 checked before they are broadcast; beyond the limit the planner's shuffle join
-is used. Arrival days (``ds``) bound the scans of the daily in-game and SDK jobs;
-the wallet and gateway jobs still read their whole feeds.
+is used. Arrival days (``ds``) bound the scans of every job of one day.
 """
 
 from __future__ import annotations
@@ -49,10 +48,19 @@ def _ingame(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return df.where(F.col("feed") == F.lit(feed))
 
 
+#: Days after which a line of a raw feed is no longer expected; jobs of a day read arrivals up to then.
+LATENESS_DAYS = 7
+
+
 def _ds_between(first, last) -> Column:
     return F.col("ds").between(F.lit(as_date(first)), F.lit(as_date(last)))
 
 
+def arrivals_of(first, last, lateness: int = LATENESS_DAYS) -> Column:
+    """Arrival days that can hold events of days first..last: from the day before (feeds in another zone) to ``lateness`` days after."""
+    return _ds_between(as_date(first) - dt.timedelta(days=1), as_date(last) + dt.timedelta(days=lateness))
+
+
 # ---------------------------------------------------------------- delimited in-game logs
 
 RECHARGE_FIELDS = {"server": 0, "time_text": 1, "account": 4, "trans_id": 6, "package": 9, "amount_text": 10,
@@ -245,7 +253,7 @@ def country_map(sdk_lines: DataFrame, day, days: int = 6) -> DataFrame:
     """One country per account from the last ``days`` days of login lines (greatest code, else 'not_field')."""
     d = as_date(day)
     first = d - dt.timedelta(days=days - 1)
-    lines = sdk_lines.where(F.col("ds") >= F.lit(first - dt.timedelta(days=1)))
+    lines = sdk_lines.where(arrivals_of(first, d))
     logins = sdk_logins(lines).where(time_between_days("log_date", first, d))
     return logins.groupBy("game_code", F.col("userID").alias("id")).agg(
         F.coalesce(F.max(country_code()), F.lit("not_field")).alias("country_code")
@@ -260,7 +268,7 @@ def account_country(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFram
 def sdk_payments(sdk_lines: DataFrame, day, rate: float = 1.0) -> DataFrame:
     """Successful SDK payments of local day D, one per transaction, with device and channel from logins."""
     d = as_date(day)
-    lines = sdk_lines.where(F.col("ds") >= F.lit(d - dt.timedelta(days=2)))
+    lines = sdk_lines.where(arrivals_of(d - dt.timedelta(days=1), d))
     pays = parse_json_lines(lines.where(F.col("feed") == "payment"), SDK_PAYMENT_FIELDS).where(successful())
     exact = F.lit(str(rate)).cast("decimal(17,8)")
     pays = pays.select(
@@ -337,7 +345,7 @@ def lookup(wallet_lookup: DataFrame, kind: str, key: int, value: int, lower: boo
 def gateway_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
     d = as_date(day)
     prefix = d.strftime("%Y%m%d")
-    parsed = read_delimited(wallet_lines.where(F.col("feed") == "gateway"), "\t", 35, "exact", keep=())
+    parsed = read_delimited(wallet_lines.where((F.col("feed") == "gateway") & arrivals_of(d, d)), "\t", 35, "exact", keep=())
     ok = parsed.where(
         field("f", 0).startswith(prefix) & (field("f", 26) == "SUCCESSFUL") & (field("f", 13) != "7")
     )
@@ -358,11 +366,11 @@ def gateway_payments(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFra
 
 def wallet_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
     d = as_date(day)
-    header = read_delimited(wallet_lines.where(F.col("feed") == "header"), "|", 10, "exact", keep=()).where(
+    header = read_delimited(wallet_lines.where((F.col("feed") == "header") & arrivals_of(d, d)), "|", 10, "exact", keep=()).where(
         field("f", 7).startswith(d.isoformat())
     ).select(field("f", 0).alias("trans_id"), field("f", 2).alias("id"), field("f", 3).alias("item"),
              strict_time(field("f", 7)).alias("log_date"))
-    detail = read_delimited(wallet_lines.where(F.col("feed") == "detail"), "|", 4, "exact", keep=()).select(
+    detail = read_delimited(wallet_lines.where((F.col("feed") == "detail") & arrivals_of(d, d)), "|", 4, "exact", keep=()).select(
         field("f", 0).alias("trans_id"), field("f", 2).alias("coins"), field("f", 3).alias("channel_id")
     )
     items = lookup(wallet_lookup, "item", 3, 0).withColumnRenamed("k", "item").withColumnRenamed("v", "product")
@@ -397,7 +405,7 @@ def wallet_payment_normalize(spark: SparkSession, root: str, day=DEFAULT_DAY, ou
 
 def wallet_first_charges(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
     d = as_date(day)
-    parsed = read_delimited(wallet_lines.where(F.col("feed") == "first_charge"), "|", 3, "at_least", keep=()).where(
+    parsed = read_delimited(wallet_lines.where((F.col("feed") == "first_charge") & arrivals_of(d, d)), "|", 3, "at_least", keep=()).where(
         nonempty(field("f", 1)) & field("f", 2).startswith(d.isoformat())
     )
     products = lookup(wallet_lookup, "product", 0, 2, lower=True)

@@ -66,3 +66,9 @@ def test_first_seen_reduces_rows_before_the_shuffle(spark, root):
     lines = plan.splitlines()
     below = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning" in line]
     assert below and all("partial_m" in line for line in below)
+
+
+@pytest.mark.parametrize("job", ["account_country", "sdk_payment_normalize", "gateway_payments", "wallet_first_charge"])
+def test_raw_feeds_are_read_by_arrival_day(spark, root, job):
+    pushed = [line for line in _plan(getattr(normalize, job)(spark, root)).splitlines() if "PushedFilters" in line and "(feed" in line]
+    assert pushed and all("GreaterThanOrEqual(ds" in line and "LessThanOrEqual(ds" in line for line in pushed)
