@@ -95,6 +95,22 @@ def test_repeated_passages_stay_once(spark):
     assert left[8].text == alone[4] and left[9].text is None and left[2].text.startswith(alone[2]) and left[2].source == "s"
 
 
+def shared(spark, *texts):
+    """Documents that repeat a passage, and where."""
+    frame = spark.createDataFrame([(i, x, "", "") for i, x in enumerate(texts)], DOCUMENTS)
+    return {(r.doc_id, r.first_word, r.end_word) for r in repeated_passages(frame).collect()}
+
+
+def test_passages_with_an_inserted_or_missing_word_are_repeated(spark):
+    rng = random.Random(11)
+    pairs = []
+    for i in range(12):
+        passage = text(rng, 60).split()
+        other = [*passage[:30], "more", *passage[30:]] if i % 2 else [*passage[:30], *passage[31:]]
+        pairs += [f"{text(rng, 50)} {' '.join(passage)} {text(rng, 40)}", f"{text(rng, 60)} {' '.join(other)} {text(rng, 50)}"]
+    assert {i for i, *_ in shared(spark, *pairs)} == set(range(1, 24, 2))
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     item = text(rng, 20).split()
