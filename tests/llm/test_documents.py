@@ -111,6 +111,16 @@ def test_passages_with_an_inserted_or_missing_word_are_repeated(spark):
     assert {i for i, *_ in shared(spark, *pairs)} == set(range(1, 24, 2))
 
 
+def test_passages_below_a_recurring_line_are_repeated(spark):
+    rng = random.Random(12)
+    pairs = []
+    for _ in range(20):
+        line, passage = text(rng, 25), text(rng, 15)
+        log = lambda n: " ".join(f"{line} {text(rng, 15)}" for _ in range(n))
+        pairs += [f"{log(n)} {line} {passage} {line} {log(3)}" for n in (3, 5)]
+    assert {i for i, *_ in shared(spark, *pairs)} == set(range(1, 40, 2))
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     item = text(rng, 20).split()
