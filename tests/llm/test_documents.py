@@ -121,6 +121,15 @@ def test_passages_below_a_recurring_line_are_repeated(spark):
     assert {i for i, *_ in shared(spark, *pairs)} == set(range(1, 40, 2))
 
 
+def test_documents_meet_around_a_frequent_line(spark):
+    rng = random.Random(13)
+    line = text(rng, 40)
+    ends = [(text(rng, 5), text(rng, 6)) for _ in range(20)]
+    short = [f"{text(rng, 20)} {line} {text(rng, 20)}" for _ in range(12)]
+    pairs = [f"{text(rng, 60 + k)} {a} {line} {b} {text(rng, 60)}" for a, b in ends for k in (0, 9)]
+    assert {i for i, *_ in shared(spark, *short, *pairs)} == set(range(13, 52, 2))
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     item = text(rng, 20).split()
