@@ -184,12 +184,12 @@ def _sample_windows(most: int):
 
 
 def fit_language(documents: DataFrame, sample: int = 2000, per_text: int = 8) -> tuple[list[str], Weights]:
-    """Learn from windows of at most `sample` labelled documents, chosen by a hash of their text.
+    """Learn from windows of at most `sample` different labelled texts, chosen by their hash.
 
     `documents` has text and lang; rows without either are left out.
     """
     labelled = documents.select(F.col("text").cast("string").alias("text"), "lang").where("text != '' and lang is not null")
-    chosen = labelled.select(F.xxhash64("text").alias("key")).orderBy("key").limit(sample).distinct()
+    chosen = labelled.select(F.xxhash64("text").alias("key")).distinct().orderBy("key").limit(sample)
     texts = labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
     rows = texts.select("text", "lang").mapInArrow(_sample_windows(per_text), "bytes binary, length int, lang string").collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.bytes)))

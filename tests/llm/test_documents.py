@@ -175,3 +175,12 @@ def test_languages_of_unseen_texts(spark):
     found = {r.doc_id: r.lang_pred for r in identify_language(frame.union(odd), *fit_language(frame.where("doc_id < 200"))).collect()}
     assert sum(found[i] == lang for i, _, lang in rows[200:]) >= 95
     assert {found[i] for i in (1000, 1001, 1002)} == {"und"}
+
+
+def test_copies_do_not_crowd_languages_out_of_the_sample(spark):
+    rng = random.Random(14)
+    kinds = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
+    frame = spark.createDataFrame([(text(rng, 20, kinds[lang]), lang) for _ in range(10) for lang in kinds], "text string, lang string")
+    first = frame.orderBy(F.xxhash64("text")).first()
+    copies = spark.createDataFrame([first] * 50, frame.schema)
+    assert fit_language(frame.union(copies), sample=30)[0] == ["aa", "bb", "cc"]
