@@ -62,3 +62,21 @@ def runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         last = values[-1]
     if waiting:
         yield pa.concat_tables(waiting)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of many keys at a time, none of them cut, from batches that are sorted by the integer columns `keys`."""
+    waiting: list[pa.Table] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = np.stack([np.asarray(batch[k], np.int64) for k in keys], 1)
+        edges = np.flatnonzero((values != np.concatenate((values[:1] if last is None else last, values[:-1]))).any(1))
+        table, last = pa.Table.from_batches([batch]), values[-1:]
+        if len(edges):
+            yield pa.concat_tables([*waiting, table[: edges[-1]]])
+            waiting, table = [], table[edges[-1] :]
+        waiting.append(table)
+    if waiting:
+        yield pa.concat_tables(waiting)
