@@ -139,7 +139,7 @@ def raw_title_daily_report(spark: SparkSession, root: str, store: str | None = N
     for name, df in canonical_tables(tables.read_table(spark, root, tables.INGAME_LINES)).items():
         write_by_day(df, f"{target}/{name}", "log_day")
         stored[name] = spark.read.schema(df.schema).parquet(f"{target}/{name}")
-    return upsert(spark, title_days(**stored), f"{target}/kpi", ["game_code", "log_day"])
+    return upsert(spark, title_days(**stored), f"{target}/kpi", ["game_code", "log_day"], "log_day")
 
 
 # ---------------------------------------------------------------- DuckDB check statements

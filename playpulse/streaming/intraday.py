@@ -1,90 +1,123 @@
 """Intraday KPIs kept current from streams of activity and payments.
 
-Both feeds are unioned into one stream of events (kind, title, time, account,
-amounts, row digest). Each micro-batch is stored under its batch id and day,
-with its accounts' earliest times; then the days it touches are recomputed
-with the batch operator ``hourly_days`` from those days' payments and the
-first-seen ledger, and replaced in the result table. A batch touches the days
-of its rows and, when a late row moves an account's first activity or payment
-earlier, the day that account used to be new on.
+Both feeds are one stream of events, grouped by account. Spark keeps a small state
+for each account: the hours of its first activity and first payment, the revenue of its
+first paying day, and the digests of its payments of the last days. With it, the rows of
+a batch become changes of hourly sums: a late row that moves an account's first activity
+earlier takes a newcomer from one hour and gives it to another. No event is read twice,
+and no history either.
+
+Digests find repeated payments and expire after DIGEST_DAYS; all else in a state has a
+fixed size. Late rows always count, however late they are.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playpulse.functions.clean import nonempty
-from playpulse.plans.intraday import hourly_days
-from playpulse.sinks.store import latest_snapshot
+from playpulse.functions.money import MONEY
 from playpulse.operators.dedup import row_digest
-from playpulse.streaming.common import batch_folder, read_store, run_to_end
+from playpulse.sinks.store import read_results
+from playpulse.streaming.common import merge_days, run_to_end
 
-EVENT_COLUMNS = ["kind", "game_code", "log_date", "id", "net_amt", "gross_amt", "row_key"]
+#: How long a repeated payment may follow the first one, counted in event days of the account.
+DIGEST_DAYS = 30
+#: Money is summed as whole numbers of this unit.
+UNIT = Decimal("0.0001")
 
+STATE = "active long, paid long, revenue array<long>, digests array<string>, digest_days array<long>"
+MEASURES = ["net", "payments", "new_accounts", "first_payers", "first_net"]
+CHANGES = "game_code string, hour_no long, " + ", ".join(f"{m} long" for m in MEASURES)
+SUMS = "game_code string, day date, hour int, " + ", ".join(f"{m} long" for m in MEASURES)
 
-def as_events(activity: DataFrame, payment: DataFrame) -> DataFrame:
-    """Activity and payment rows as one event stream with a whole-row digest."""
-    act = activity.select(
-        F.lit("activity").alias("kind"), "game_code", "log_date", "id",
-        F.lit(None).cast("double").alias("net_amt"), F.lit(None).cast("double").alias("gross_amt"),
-        row_digest(activity.columns).alias("row_key"),
-    )
-    pay = payment.select(
-        F.lit("payment").alias("kind"), "game_code", "log_date", "id", F.col("net_amt").cast("double"),
-        F.col("gross_amt").cast("double"), row_digest(payment.columns).alias("row_key"),
-    )
-    return act.unionByName(pay)
-
-
-def _first_times(events: DataFrame) -> DataFrame:
-    return events.where(nonempty("id")).groupBy("kind", "game_code", "id").agg(F.min("log_date").alias("first"))
-
-
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, results: str) -> None:
-    """Store one micro-batch and recompute the hourly KPIs of the days it touches.
-
-    Events are stored per batch and day, so a touched day is read by partition
-    pruning; each batch also stores its accounts' earliest times, and the
-    first-seen ledger is the minimum over those, so no batch re-reads the
-    whole event history.
-    """
-    events_root, ledger_root = f"{store}/events", f"{store}/ledger"
-    batch.withColumn("day", F.to_date("log_date")).write.mode("overwrite").partitionBy("day").parquet(
-        batch_folder(events_root, batch_id))
-    new_rows = spark.read.parquet(batch_folder(events_root, batch_id))
-    _first_times(new_rows).write.mode("overwrite").parquet(batch_folder(ledger_root, batch_id))
-    touched = new_rows.select("day")
-    ledger = read_store(spark, ledger_root, keep_batch=True)
-    keys = ["kind", "game_code", "id"]
-    earlier = ledger.where(F.col("batch") != F.lit(batch_id)).drop("batch")
-    mine = spark.read.parquet(batch_folder(ledger_root, batch_id))
-    old = earlier.join(mine.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.min("first").alias("old_first"))
-    moved = old.join(mine, keys).where(F.col("first") < F.col("old_first"))
-    touched = touched.unionByName(moved.select(F.to_date("old_first").alias("day")))
-    days = sorted(r.day for r in touched.distinct().collect())
-    if not days:
-        return
-    firsts = ledger.drop("batch").groupBy(*keys).agg(F.min("first").alias("first_time"))
-    payment = spark.read.parquet(events_root).where((F.col("kind") == "payment") & F.col("day").isin(*days)).drop(
-        "batch", "day", "kind").dropDuplicates(["row_key"])
-    fresh = hourly_days(
-        None, payment, days,
-        first_activity=firsts.where(F.col("kind") == "activity").drop("kind"),
-        first_payment=firsts.where(F.col("kind") == "payment").drop("kind"),
-    )
-    stored, n = latest_snapshot(spark, results)
-    merged = fresh if stored is None else stored.where(~F.col("report_date").isin(*days)).unionByName(fresh)
-    merged.write.mode("overwrite").parquet(f"{results.rstrip('/')}/snapshot={n + 1}")
-
-
-def run_intraday(spark: SparkSession, activity_stream: DataFrame, payment_stream: DataFrame, store: str,
-                 checkpoint: str) -> DataFrame:
-    """Consume both streams to the end and return the stored per-hour KPIs of every day."""
-    events = as_events(activity_stream, payment_stream)
-    results = f"{store}/hourly_kpis"
-    run_to_end(events, lambda df, bid: refresh_batch(spark, df, bid, store, results), checkpoint, "intraday_stream")
-    out, _ = latest_snapshot(spark, results)
-    return out
 
+def as_events(activity: DataFrame, payment: DataFrame) -> DataFrame:
+    """Activity and payment rows of named accounts as one stream: game_code, id, hour_no, net, digest.
 
+    ``hour_no`` counts hours from 1970; ``digest`` tells payments apart and is null for activity.
+    """
+    hour_no = (F.unix_date(F.to_date("log_date")) * 24 + F.hour("log_date")).cast("long").alias("hour_no")
+    net = (F.coalesce(F.col("net_amt").cast(MONEY), F.lit(0).cast(MONEY)) / F.lit(UNIT)).cast("long")
+    return activity.where(nonempty("id")).select(
+        "game_code", "id", hour_no, F.lit(None).cast("long").alias("net"), F.lit(None).cast("string").alias("digest")
+    ).unionByName(payment.where(nonempty("id")).select("game_code", "id", hour_no, net.alias("net"), F.substring(row_digest(payment.columns), 1, 32).alias("digest")))
+
+
+def account_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the new rows of one account change in the hourly sums."""
+    active, paid, revenue, digests, digest_days = state.get if state.exists else (None, None, [0] * 24, [], [])
+    revenue, known = list(revenue), dict(zip(digests, digest_days))
+    changes = defaultdict(lambda: dict.fromkeys(MEASURES, 0))
+    first, payments = None, []
+    for rows in batches:
+        is_payment = rows["digest"].notna()
+        if not is_payment.all():
+            earliest = int(rows["hour_no"][~is_payment].min())
+            first = earliest if first is None else min(first, earliest)
+        for hour, net, digest in rows.loc[is_payment, ["hour_no", "net", "digest"]].itertuples(index=False):
+            if digest not in known:
+                known[digest] = int(hour) // 24
+                payments.append((int(hour), int(net)))
+
+    if first is not None and (active is None or first < active):
+        if active is not None:
+            changes[active]["new_accounts"] -= 1
+        changes[first]["new_accounts"] += 1
+        active = first
+    if payments:
+        earliest = min(payments)[0]
+        if paid is None or earliest < paid:
+            if paid is not None:
+                changes[paid]["first_payers"] -= 1
+                if earliest // 24 < paid // 24:
+                    for hour, net in enumerate(revenue):
+                        changes[paid // 24 * 24 + hour]["first_net"] -= net
+                    revenue = [0] * 24
+            changes[earliest]["first_payers"] += 1
+            paid = earliest
+        for hour, net in payments:
+            changes[hour]["net"] += net
+            changes[hour]["payments"] += 1
+            if hour // 24 == paid // 24:
+                changes[hour]["first_net"] += net
+                revenue[hour % 24] += net
+        newest = max(known.values())
+        known = {k: day for k, day in known.items() if day > newest - DIGEST_DAYS}
+    state.update((active, paid, revenue, list(known), list(known.values())))
+    found = [(key[0], hour, *values.values()) for hour, values in changes.items() if any(values.values())]
+    yield pd.DataFrame(found, columns=["game_code", "hour_no", *MEASURES])
+
+
+def add_changes(spark: SparkSession, changes: DataFrame, batch_id: int, table: str) -> None:
+    """Add a batch of changes to the stored hourly sums of their days."""
+    rows = changes.select("game_code", F.date_from_unix_date(F.floor(F.col("hour_no") / 24).cast("int")).alias("day"),
+                          F.pmod("hour_no", F.lit(24)).cast("int").alias("hour"), *MEASURES)
+    merge_days(spark, rows, batch_id, table, lambda both: both.groupBy("game_code", "day", "hour").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+
+
+def hourly_rows(sums: DataFrame) -> DataFrame:
+    """KPIs by hour, and by day with a null hour, from hourly sums."""
+    rolled = sums.groupingSets([["game_code", "day", "hour"], ["game_code", "day"]], "game_code", "day", "hour").agg(
+        F.grouping("hour").alias("whole"), *[F.sum(m).alias(m) for m in MEASURES])
+    money = lambda c, name: (F.col(c) * F.lit(UNIT)).cast(MONEY).alias(name)
+    some = lambda *cols: F.greatest(*[F.abs(c) for c in cols]) > 0
+    shown = F.when(F.col("whole") == 1, some("payments", "new_accounts")).otherwise(some("net", "new_accounts", "first_payers", "first_net"))
+    return rolled.where(shown).select("game_code", F.col("day").alias("report_date"), "hour", money("net", "net_revenue"), "new_accounts",
+                                      "first_payers", money("first_net", "first_revenue"))
+
+
+def run_intraday(spark: SparkSession, activity_stream: DataFrame, payment_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+    """Consume both streams to the end and return the per-hour KPIs of every day; none before the first row."""
+    changes = as_events(activity_stream, payment_stream).groupBy("game_code", "id").applyInPandasWithState(
+        account_changes, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+    table = f"{store}/hourly_sums"
+    run_to_end(changes, lambda df, batch_id: add_changes(spark, df, batch_id, table), checkpoint, "intraday_stream", output_mode="update")
+    return hourly_rows(read_results(spark, table, schema=spark.createDataFrame([], SUMS).schema))

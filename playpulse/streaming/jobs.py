@@ -1,173 +1,114 @@
 """Streaming jobs: first-seen accounts, CCU buckets, payment de-duplication and session time.
 
-* First-seen accounts use Spark's own state store: a streaming ``min`` per
-  account in update mode emits each account whose value changed, and the
-  batch handler records only those whose first time moved earlier.
-* CCU buckets use a windowed streaming aggregation (5-minute tumbling windows,
-  greatest sample per server) and re-total the touched buckets.
-* Payments keep one row per transaction (its earliest) in a store partitioned
-  by event day; a batch rewrites only the days it touches and their
-  neighbours, where retries of a transaction land.
-* Session time re-pairs the touched days of the roles in a batch.
-
-Event stores are partitioned by batch and day, so a batch reads back only the
-days it touched.
+* First-seen accounts: Spark keeps each account's first time as state, and a batch
+  emits only accounts whose first time is new or moved earlier.
+* CCU buckets: the greatest sample per server and 5-minute bucket; a bucket's total is
+  the sum over its servers.
+* Payments: one row per transaction, its earliest, stored by event day and compared
+  with the days around it, where retries land.
+* Session time: login and logout events by day; a batch pairs its days again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from playpulse.functions.clean import nonempty
-from playpulse.operators.dedup import row_digest
+from playpulse.functions.clean import floor_to_bucket, nonempty
 from playpulse.operators.first_seen import keep_first
 from playpulse.operators.sessions import ROLE, role_day_minutes
-from playpulse.sinks.store import latest_snapshot, write_by_day
-from playpulse.streaming.common import batch_folder, read_store, run_to_end
+from playpulse.sinks.store import read_or_empty, read_results, replace_days
+from playpulse.streaming.common import merge_days, run_to_end
 
 
-def _next_snapshot(spark: SparkSession, df: DataFrame, root: str) -> None:
-    _, n = latest_snapshot(spark, root)
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot={n + 1}")
+def _schema(spark: SparkSession, columns: str):
+    return spark.createDataFrame([], columns).schema
 
 
 # ---------------------------------------------------------------- first-seen accounts
 
+FIRST_TIMES = "game_code string, id string, first_time timestamp_ntz"
 
-def first_seen_changes(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Record accounts whose first time is new or earlier than the stored one."""
-    changes = f"{store}/changes"
-    known = read_store(spark, changes, keep_batch=True)
-    fresh = batch.select("game_code", "id", F.col("first_time"))
-    if known is not None:
-        prior = known.where(F.col("batch") != F.lit(batch_id)).groupBy("game_code", "id").agg(
-            F.min("first_time").alias("prior")
-        )
-        fresh = fresh.join(prior, ["game_code", "id"], "left").where(
-            F.col("prior").isNull() | (F.col("first_time") < F.col("prior"))
-        ).drop("prior")
-    fresh.withColumn("first_day", F.to_date("first_time")).write.mode("overwrite").parquet(batch_folder(changes, batch_id))
+
+def earlier_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The account's first time, if the new rows made it earlier."""
+    first = min(rows["log_date"].min() for rows in batches)
+    micros = first.value // 1000
+    if not state.exists or micros < state.get[0]:
+        state.update((micros,))
+        yield pd.DataFrame({"game_code": [key[0]], "id": [key[1]], "first_time": [first]})
 
 
 def run_first_seen(spark: SparkSession, activity_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """Keep each account's first-seen time current; returns the ledger after all input."""
-    mins = activity_stream.where(nonempty("id")).groupBy("game_code", "id").agg(F.min("log_date").alias("first_time"))
-    run_to_end(mins, lambda df, bid: first_seen_changes(spark, df, bid, store), checkpoint, "first_seen_accounts",
+    """Keep each account's first-seen time current; returns the ledger after all input.
+
+    Every batch leaves a folder of its own with the accounts that changed, written
+    anew if the batch is repeated.
+    """
+    rows = activity_stream.where(nonempty("id")).select("game_code", "id", "log_date")
+    changed = rows.groupBy("game_code", "id").applyInPandasWithState(earlier_time, FIRST_TIMES, "first long", "update", GroupStateTimeout.NoTimeout)
+    table = f"{store}/changes"
+    run_to_end(changed, lambda df, batch_id: df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}"), checkpoint, "first_seen_accounts",
                output_mode="update")
-    changes = read_store(spark, f"{store}/changes")
-    return changes.groupBy("game_code", "id").agg(F.min("first_time").alias("first_time")).select(
-        "game_code", "id", "first_time", F.to_date("first_time").alias("first_day")
-    )
+    changes = read_or_empty(spark, table, _schema(spark, FIRST_TIMES))
+    return changes.groupBy("game_code", "id").agg(F.min("first_time").alias("first_time")).withColumn("first_day", F.to_date("first_time"))
 
 
 # ---------------------------------------------------------------- CCU buckets
 
+SERVER_BUCKETS = "game_code string, sid string, os string, bucket_start timestamp_ntz, ccu long, day date"
 
-def ccu_bucket_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Store the batch's per-server bucket maxima and re-total the buckets it touched."""
-    servers = f"{store}/server_buckets"
-    batch.withColumn("day", F.to_date("bucket_start")).write.mode("overwrite").partitionBy("day").parquet(
-        batch_folder(servers, batch_id))
-    mine = spark.read.parquet(batch_folder(servers, batch_id))
-    touched = mine.select("game_code", "bucket_start").distinct()
-    days = sorted(r.day for r in mine.select("day").distinct().collect())
-    if not days:
-        return
-    per_server = read_store(spark, servers).where(F.col("day").isin(*days)).join(
-        touched, ["game_code", "bucket_start"], "left_semi").groupBy(
-        "game_code", "sid", "os", "bucket_start").agg(F.max("ccu").alias("ccu"))
-    totals = per_server.groupBy("game_code", "bucket_start").agg(
-        F.sum("ccu").cast("long").alias("total_ccu"), F.count_distinct("sid").alias("servers")
-    )
-    results = f"{store}/totals"
-    stored, _ = latest_snapshot(spark, results)
-    merged = totals if stored is None else stored.join(touched, ["game_code", "bucket_start"], "left_anti").unionByName(totals)
-    _next_snapshot(spark, merged, results)
-
-
-def run_ccu_buckets(spark: SparkSession, ccu_stream: DataFrame, store: str, checkpoint: str,
-                    watermark: str | None = None) -> DataFrame:
-    """Per-title concurrent users in tumbling 5-minute buckets; returns the totals after all input.
-
-    With ``watermark`` (e.g. '1 day'), state of buckets older than that behind
-    the newest sample is dropped; leave it unset when samples may arrive later.
-    """
-    rows = ccu_stream.where((F.col("sid") != "all") & F.col("ccu").isNotNull())
-    if watermark:
-        rows = rows.withWatermark("log_date", watermark)
-    agg = rows.groupBy("game_code", "sid", "os", F.window("log_date", "5 minutes").alias("w")).agg(
-        F.max("ccu").alias("ccu")
-    ).select("game_code", "sid", "os", F.col("w.start").alias("bucket_start"), "ccu")
-    run_to_end(agg, lambda df, bid: ccu_bucket_batch(spark, df, bid, store), checkpoint, "ccu_buckets",
-               output_mode="update")
-    out, _ = latest_snapshot(spark, f"{store}/totals")
-    return out.select("game_code", "bucket_start", "total_ccu", "servers")
+
+def run_ccu_buckets(spark: SparkSession, ccu_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+    """Per-title concurrent users in tumbling 5-minute buckets; returns the totals after all input."""
+    rows = ccu_stream.where((F.col("sid") != "all") & F.col("ccu").isNotNull()).select(
+        "game_code", "sid", "os", floor_to_bucket("log_date", 5).alias("bucket_start"), F.col("ccu").cast("long").alias("ccu"), F.to_date("log_date").alias("day"))
+    table = f"{store}/server_buckets"
+
+    def greatest(both: DataFrame) -> DataFrame:
+        return both.groupBy("game_code", "sid", "os", "bucket_start", "day").agg(F.max("ccu").alias("ccu"))
+
+    run_to_end(rows, lambda df, batch_id: merge_days(spark, df, batch_id, table, greatest), checkpoint, "ccu_buckets")
+    stored = read_results(spark, table, schema=_schema(spark, SERVER_BUCKETS))
+    return stored.groupBy("game_code", "bucket_start").agg(F.sum("ccu").alias("total_ccu"), F.count_distinct("sid").alias("servers"))
 
 
 # ---------------------------------------------------------------- payment de-duplication
 
 PAYMENT_KEEP = ["log_date", "id", "gross_amt", "net_amt"]
+PAYMENTS = "game_code string, trans_id string, log_date timestamp_ntz, id string, gross_amt double, net_amt double, day date"
 
 
-def dedup_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Merge a batch into the de-duplicated payment store, rewriting only touched event days."""
+def run_payment_dedup(spark: SparkSession, payment_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
+    """De-duplicate a payment stream by transaction; returns the stored payments."""
     keys = ["game_code", "trans_id"]
-    rows = batch.where(nonempty("trans_id")).select(*keys, *PAYMENT_KEEP, F.to_date("log_date").alias("event_day"))
-    days = sorted(r.event_day for r in rows.select("event_day").distinct().collect())
-    if not days:
-        return
-    near = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
+    rows = payment_stream.where(nonempty("trans_id")).select(*keys, *PAYMENT_KEEP, F.to_date("log_date").alias("day"))
     table = f"{store}/payments"
-    current = read_store(spark, table)
-    pool = rows if current is None else rows.unionByName(
-        current.where(F.col("event_day").isin(*near)).select(*rows.columns)
-    )
-    order = [("log_date", "asc"), ("id", "asc")]
-    best = keep_first(pool, keys, order, PAYMENT_KEEP).withColumn("event_day", F.to_date("log_date"))
-    staging = f"{store}/staging/batch={batch_id}"
-    best.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    # Days in the neighbourhood that end up empty still need clearing.
-    cleared = [d for d in near if d not in {r.event_day for r in staged.select("event_day").distinct().collect()}]
-    write_by_day(staged, table, "event_day")
-    for d in cleared:
-        if current is not None and current.where(F.col("event_day") == F.lit(d)).limit(1).count():
-            staged.limit(0).drop("event_day").write.mode("overwrite").parquet(f"{table}/event_day={d}")
 
+    def earliest(both: DataFrame) -> DataFrame:
+        return keep_first(both, keys, [("log_date", "asc"), ("id", "asc")], PAYMENT_KEEP).withColumn("day", F.to_date("log_date"))
 
-def run_payment_dedup(spark: SparkSession, payment_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    """De-duplicate a payment stream by transaction; returns the stored payments."""
-    run_to_end(payment_stream, lambda df, bid: dedup_payment_batch(spark, df, bid, store), checkpoint, "payment_dedup")
-    return spark.read.parquet(f"{store}/payments").select("game_code", "trans_id", *PAYMENT_KEEP)
+    run_to_end(rows, lambda df, batch_id: merge_days(spark, df, batch_id, table, earliest, around=1), checkpoint, "payment_dedup")
+    return read_results(spark, table, schema=_schema(spark, PAYMENTS)).select(*keys, *PAYMENT_KEEP)
 
 
 # ---------------------------------------------------------------- session time
 
-
-def session_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, policy: int) -> None:
-    """Store a batch of login/logout events and re-pair the touched days."""
-    events = f"{store}/events"
-    batch.withColumn("day", F.to_date("log_date")).write.mode("overwrite").partitionBy("day").parquet(
-        batch_folder(events, batch_id))
-    days = sorted(r.day for r in spark.read.parquet(batch_folder(events, batch_id)).select("day").distinct().collect())
-    if not days:
-        return
-    rows = read_store(spark, events).where(F.col("day").isin(*days)).dropDuplicates(["row_key"])
-    minutes = role_day_minutes(rows.drop("row_key", "day"), policy)
-    results = f"{store}/role_minutes"
-    stored, _ = latest_snapshot(spark, results)
-    merged = minutes if stored is None else stored.where(~F.col("day").isin(*days)).unionByName(minutes)
-    _next_snapshot(spark, merged, results)
+ROLE_MINUTES = "game_code string, id string, sid string, rid string, day date, minutes double"
 
 
 def run_session_time(spark: SparkSession, activity_stream: DataFrame, store: str, checkpoint: str, policy: int = 1) -> DataFrame:
     """Minutes per role and day kept current as login and logout events arrive."""
-    events = activity_stream.where(F.col("action").isin("login", "logout")).select(
-        *ROLE, "log_date", "action", row_digest(activity_stream.columns).alias("row_key")
-    )
-    run_to_end(events, lambda df, bid: session_batch(spark, df, bid, store, policy), checkpoint, "session_time")
-    out, _ = latest_snapshot(spark, f"{store}/role_minutes")
-    return out.select(*ROLE, "day", "minutes")
+    events = activity_stream.where(F.col("action").isin("login", "logout")).select(*ROLE, "log_date", "action", F.to_date("log_date").alias("day"))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        days = merge_days(spark, batch, batch_id, f"{store}/events", DataFrame.distinct)
+        minutes = role_day_minutes(read_results(spark, f"{store}/events", days, batch.schema).drop("day"), policy)
+        replace_days(spark, minutes, f"{store}/role_minutes", days, "day")
+
+    run_to_end(events, pair, checkpoint, "session_time")
+    return read_results(spark, f"{store}/role_minutes", schema=_schema(spark, ROLE_MINUTES)).select(*ROLE, "day", "minutes")
