@@ -109,8 +109,12 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_fingerprints(prints: DataFrame) -> DataFrame:
-    """fingerprint and component, the same for all that links connect, of distinct `prints` with links."""
-    spread = prints.select("fingerprint", F.explode(variants()).alias("v"))
+    """fingerprint and component, the same for all that links connect, of distinct `prints` with links.
+
+    Fingerprints are dealt out before each becomes 196 variants, so that no task makes very many.
+    """
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(tasks).select("fingerprint", F.explode(variants()).alias("v"))
     spread = spread.select(F.col("fingerprint").bitwiseAND(F.col("v.kept")).bitwiseXOR(F.col("v.flipped")).alias("variant"), "fingerprint")
     met = spread.repartition("variant").sortWithinPartitions("variant").mapInArrow(_links, "a long, b long")
     return components(met).withColumnRenamed("node", "fingerprint")
