@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -142,6 +142,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def part_number(path: str) -> Column:
+    """The number in a part file's name, which has more digits from part 100,000 on."""
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).cast("long")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of all files below `path`: doc_id, start, n_tokens and a checksum of the ids.
 
@@ -150,7 +155,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0").select("path", "content")
     found = keep(files.mapInArrow(_read, "doc_id long, path string, place long, n_tokens long, ids_crc32 long"), "token-index")
     totals = found.groupBy("path").agg(F.sum("n_tokens").alias("tokens"))  # a row for each file
-    before = F.sum("tokens").over(Window.orderBy("path")) - F.col("tokens")
+    before = F.sum("tokens").over(Window.orderBy(part_number("path"), "path")) - F.col("tokens")
     return found.join(totals.select("path", before.alias("before")), "path").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
 

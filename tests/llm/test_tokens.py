@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from playpulse.llm.chat import conversation_digests, escape, format_conversations, unescape
 from playpulse.llm.packing import encode_pieces, place_pieces, plan_packing
-from playpulse.llm.token_files import TokenFile, pack, read_token_files, unpack, write_token_files
+from playpulse.llm.token_files import TokenFile, pack, part_number, read_token_files, unpack, write_token_files
 from playpulse.llm.tokens import WordEncoder, read_vocabulary
 from playpulse.llm.words import slices
 
@@ -114,3 +114,9 @@ def test_chat_mask_covers_assistant_texts(spark, tokenizers):
     found = {r.conv_id: r for r in conversation_digests(format_conversations(frame, path), path).collect()}
     assert (found[1].n_turns, found[1].loss_chars) == (4, len(hostile) + 5)
     assert (found[2].loss_chars, found[None].loss_chars) == (0, 1)
+
+
+def test_files_are_read_in_the_order_of_their_numbers(spark):
+    paths = [f"file:/tokens/part-{n:05d}-c0de-c000.txt" for n in (99_999, 100_000, 7)]
+    ranked = spark.createDataFrame([(p,) for p in paths], "path string").orderBy(part_number("path")).collect()
+    assert [r.path for r in ranked] == [paths[2], paths[0], paths[1]]
