@@ -27,14 +27,20 @@ PASSAGE = 13
 CHANGED = 6
 #: Word positions that each mask compares. Of 13 words with any two changed, one mask at least fits somewhere.
 MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+#: Items of fewer words have one seed for each half, so that one changed word leaves one of them; those of up to SHORT_WHOLE words have one for all.
+SHORT = 10
+SHORT_WHOLE = 5
+#: Hits that are verified at a time.
+PART = 1 << 16
 #: Test items are sent out in blocks of so many bytes; each block takes a pass over the documents.
 BLOCK_BYTES = 32 << 20
 _SIEVE_BITS = 22
 
 
 class Seeds(NamedTuple):
-    """Seeds of a block of test items, sorted by hash, and the items' words."""
+    """Seeds of a block of test items, sorted by hash, the masks they come from, and the items' words."""
 
+    masks: list[tuple[int, ...]]
     hashes: np.ndarray
     words: np.ndarray
     sieve: np.ndarray
@@ -54,35 +60,54 @@ def seed_hashes(found: Words, mask: tuple[int, ...], owner: np.ndarray) -> tuple
 
 
 def make_seeds(ids: list[int], texts: list[str]) -> Seeds:
-    """Seeds of test items; items shorter than a mask have none of that mask."""
+    """Seeds of test items; those of fewer than SHORT words have seeds of neighbouring words."""
     column = pa.array(texts, pa.string())
     found = words(next(slices(column, 1 << 62)))
-    owner = found.text_of()
-    hashes, first = (np.concatenate(x) for x in zip(*(seed_hashes(found, mask, owner) for mask in MASKS), strict=True))
+    owner, sizes = found.text_of(), np.diff(found.bounds)
+    half = np.where(sizes > SHORT_WHOLE, sizes // 2, sizes)
+    parts = {}  # mask: the words where its seeds begin
+    for begin, size in ((found.bounds[:-1], half), (found.bounds[:-1] + half, sizes - half)):
+        for n in range(1, SHORT_WHOLE + 1):
+            parts.setdefault(tuple(range(n)), []).append(begin[(sizes < SHORT) & (size == n)])
+    wanted = {mask: np.concatenate(x) for mask, x in parts.items()} | dict.fromkeys(MASKS, np.flatnonzero(sizes[owner] >= SHORT))
+    wanted = {mask: x for mask, x in wanted.items() if len(x)}
+    seeds = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for mask, begin in wanted.items():
+        hashes, first = seed_hashes(found, mask, owner)
+        chosen = np.isin(first, begin)
+        seeds.append((hashes[chosen], first[chosen]))
+    hashes, first = (np.concatenate(x) for x in zip(*seeds, strict=True))
     order = np.argsort(hashes)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-    return Seeds(hashes[order], first[order], sieve, owner, np.array(ids, np.int64), found)
+    return Seeds(list(wanted), hashes[order], first[order], sieve, owner, np.array(ids, np.int64), found)
 
 
 def find_passages(found: Words, seeds: Seeds) -> np.ndarray:
     """Rows (text, item, first word in the text, words compared, words equal), the best passage of each text and item."""
     owner = found.text_of()
-    here, there = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for mask in MASKS:
+    places = [np.zeros((3, 0), np.int64)]
+    for mask in seeds.masks:
         hashes, first = seed_hashes(found, mask, owner)
         likely = np.flatnonzero(seeds.sieve[hashes >> np.uint64(64 - _SIEVE_BITS)])
         low, high = (np.searchsorted(seeds.hashes, hashes[likely], side) for side in ("left", "right"))
-        times = high - low
-        here.append(np.repeat(first[likely], times))
-        there.append(seeds.words[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)])
-    here, there = np.concatenate(here), np.concatenate(there)
-    results = [np.zeros((0, 5), np.int64)]
-    for at in range(0, len(here), 1 << 16):
-        results.append(_verify(found, owner, seeds, here[at : at + (1 << 16)], there[at : at + (1 << 16)]))
-    rows = np.concatenate(results)
-    rows = rows[np.lexsort((rows[:, 2], -rows[:, 4], rows[:, 1], rows[:, 0]))]
-    return rows[np.flatnonzero(np.any(np.diff(rows[:, :2], axis=0, prepend=-1), axis=1))]
+        places.append(np.stack((first[likely], low, high - low))[:, high > low])
+    first, low, times = np.concatenate(places, 1)
+    order = np.argsort(first, kind="stable")
+    first, low, times = first[order], low[order], times[order]
+    ends = np.cumsum(times)
+    best, whole, items = np.zeros((0, 5), np.int64), np.zeros(0, np.int64), len(seeds.ids)
+    for at in range(0, int(ends[-1]) if len(ends) else 0, PART):  # hits by their place, so what follows a whole passage is no better
+        hits = np.arange(at, min(at + PART, int(ends[-1])))
+        row = np.searchsorted(ends, hits, "right")
+        here, there = first[row], seeds.words[low[row] + hits - ends[row] + times[row]]
+        fresh = ~np.isin(owner[here] * items + seeds.item[there], whole)
+        if fresh.any():
+            rows = np.concatenate((best, _verify(found, owner, seeds, here[fresh], there[fresh])))
+            rows = rows[np.lexsort((rows[:, 2], -rows[:, 4], rows[:, 1], rows[:, 0]))]
+            best = rows[np.flatnonzero(np.any(np.diff(rows[:, :2], axis=0, prepend=-1), axis=1))]
+            whole = (best[:, 0] * items + best[:, 1])[best[:, 3] == best[:, 4]]
+    return best
 
 
 def _verify(found: Words, owner: np.ndarray, seeds: Seeds, here: np.ndarray, there: np.ndarray) -> np.ndarray:

@@ -6,16 +6,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playpulse.llm.components import components
-from playpulse.llm.decontamination import contaminated, drop_contaminated
+from playpulse.llm.decontamination import contaminated, drop_contaminated, find_passages, make_seeds
 from playpulse.llm.language import fit_language, gradients, identify_language, start_weights
 from playpulse.llm.near_duplicates import drop_near_duplicates, similar_sets
 from playpulse.llm.passages import drop_repeated_passages, repeated_passages
 from playpulse.llm.quality import fit_quality, score_quality
 from playpulse.llm.search import top_inner_products
 from playpulse.llm.sharding import assign_shards, plan_ring
+from playpulse.llm.words import slices, words
 
 DOCUMENTS = "doc_id long, text string, source string, row_key string"
 
@@ -142,6 +144,32 @@ def test_changed_benchmark_passages_are_found(spark):
     assert contaminated(frame, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word_and_with_one_change(spark):
+    rng = random.Random(15)
+    items, rows = [], []
+    for n in range(1, 25):
+        words = [f"{text(rng, 1)}{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(words)))
+        rows.append((100 * n + 99, f"{text(rng, 9)} {' '.join(words)} {text(rng, 9)}", "", ""))
+        rows += [(100 * n + i, " ".join([text(rng, 5), *words[:i], "other", *words[i + 1 :], text(rng, 5)]), "", "") for i in range(n)]
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(i, i // 100) for i, *_ in rows if i % 100 == 99 or i // 100 > 5}
+
+
+def test_repetitive_texts_are_compared_with_little_memory():
+    seeds = make_seeds([7, 8], ["same " * 2000, "other words " * 500])
+    found = find_passages(words(next(slices(pa.array(["x " + "same " * 8000]), 1 << 62))), seeds)
+    assert found.tolist() == [[0, 0, 1, 13, 13]]
+
+
+def test_long_logs_of_recurring_lines(spark):
+    rng = random.Random(16)
+    lines, passage = [text(rng, 12) for _ in range(30)], text(rng, 60)
+    log = lambda n: " ".join(rng.choice(lines) for _ in range(n))
+    found = shared(spark, f"{log(4000)} {passage} {log(4000)}", f"{log(5000)} {passage} {log(5000)}", "same " * 50_000, "same " * 60_000)
+    assert any(i == 1 and a <= 60_000 and b >= 60_060 for i, a, b in found) and (3, 0, 60_000) in found
+
+
 def test_quality_follows_the_way_of_writing(spark):
     rng = random.Random(6)
     rows = [(i, text(rng, 50) + "." if i % 3 else " ".join(w.upper() + "!!" for w in text(rng, 50).split()), "", "") for i in range(300)] + [(900, None, "", ""), (901, "", "", "")]
