@@ -504,10 +504,15 @@ TITLE_RATES = {"starfall": 1.0, "koicrush": 1.0, "ironmarch": 25000.0}
 DEFAULT_RATE = 6.0
 
 
-def convert_currency(payment: DataFrame, rates=None, default: float = DEFAULT_RATE) -> DataFrame:
+def title_rate(rates=None, default: float = DEFAULT_RATE) -> Column:
+    """Factor from a title's currency to the reporting currency."""
     rates = TITLE_RATES if rates is None else rates
     table = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
-    rate = F.coalesce(table[F.col("game_code")], F.lit(float(default)))
+    return F.coalesce(table[F.col("game_code")], F.lit(float(default)))
+
+
+def convert_currency(payment: DataFrame, rates=None, default: float = DEFAULT_RATE) -> DataFrame:
+    rate = title_rate(rates, default)
     r = rate.cast("decimal(18,8)")
     return payment.select(
         "game_code", "trans_id", "log_date", rate.alias("rate"),

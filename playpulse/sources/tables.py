@@ -25,6 +25,7 @@ WALLET_LOOKUP = "wallet_lookup"
 ACCOUNT_SNAPSHOT = "account_snapshot"
 PROMOTION = "promotion"
 PROMOTION_MEMBER = "promotion_member"
+PACKAGE_PRICE = "package_price"
 
 
 def table_path(root: str, name: str) -> str:

@@ -15,7 +15,7 @@ from playpulse.session import OUTPUT_DIR_KEY, build_session
 
 TABLES = (
     "activity_log", "payment_log", "ccu_log", "money_flow_log", "sdk_lines", "ingame_lines",
-    "wallet_lines", "wallet_lookup", "account_snapshot", "promotion", "promotion_member",
+    "wallet_lines", "wallet_lookup", "account_snapshot", "promotion", "promotion_member", "package_price",
 )
 
 
