@@ -10,6 +10,8 @@ one entity's history is ever formed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,16 +78,17 @@ def _finish_point(grid_src: DataFrame, counts: DataFrame, report_date, timings)
     )
 
 
-def _lag_range(report_date, timings):
+def _on_lag_days(report_date, timings):
+    """Time filter for the report date and the lag days alone, not the days between them."""
     d = as_date(report_date)
-    return min(lag_day(d, t) for t in timings), d
+    days = sorted({d, *(lag_day(d, t) for t in timings)})
+    return reduce(or_, [time_between_days("log_date", day, day) for day in days])
 
 
 def user_retention(spark: SparkSession, root: str, report_date=DEFAULT_DATE, timings=DEFAULT_TIMINGS) -> DataFrame:
     """Accounts active on the lag day that are active again on the report date."""
     act = tables.activity(spark, root)
-    first, last = _lag_range(report_date, timings)
-    days = _entity_days(act, "id", first, last)
+    days = _entity_days(act.where(_on_lag_days(report_date, timings)), "id")
     counts = point_retention(days.withColumnRenamed("day", "cday"), days, report_date, timings)
     return _finish_point(act, counts, report_date, timings)
 
