@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from playpulse.functions.clean import blank_to, floor_to_bucket, nonempty
 from playpulse.functions.money import MONEY, money_sum
 from playpulse.functions.periods import as_date, time_before_day_end, time_between_days, ts_literal
-from playpulse.operators.packing import pack_json
-from playpulse.session import run_folder
-from playpulse.sinks.store import upsert
 from playpulse.sources import tables
 
 DEFAULT_DAY = "2025-11-15"
@@ -174,30 +171,6 @@ def revenue_curve(spark: SparkSession, root: str, day=DEFAULT_DAY, minutes: int
     return revenue_buckets(tables.payments(spark, root), day, minutes)
 
 
-def packed_hours(activity: DataFrame, payment: DataFrame, day) -> DataFrame:
-    """Per title and KPI, one JSON object from hour to value."""
-    hourly = hourly_table(activity, payment, day).where(F.col("hour").isNotNull())
-    parts = []
-    for kpi in ("net_revenue", "new_accounts", "first_payers", "first_revenue"):
-        parts.append(pack_json(hourly.select("game_code", "hour", kpi), ["game_code"], "hour", kpi, sort_key="hour")
-                     .withColumn("kpi", F.lit(kpi)))
-    cum = cumulative_users(activity, payment, day)
-    for kind, kpi in (("active", "active_cum"), ("paying", "paying_cum")):
-        parts.append(pack_json(cum.where(F.col("kind") == kind), ["game_code"], "hour", "users", sort_key="hour")
-                     .withColumn("kpi", F.lit(kpi)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("game_code", F.lit(as_date(day)).alias("report_date"), "kpi", "kpi_value")
-
-
-def hourly_kpi_refresh(spark: SparkSession, root: str, day=DEFAULT_DAY, store: str | None = None) -> DataFrame:
-    """Hourly refresh of today's packed per-hour KPIs, replacing the previous refresh in the store."""
-    batch = packed_hours(tables.activity(spark, root), tables.payments(spark, root), day)
-    target = store or run_folder(spark, "hourly_kpi_refresh")
-    return upsert(spark, batch, target, ["game_code", "report_date", "kpi"])
-
-
 # ---------------------------------------------------------------- by server
 
 
@@ -262,34 +235,6 @@ def server_hours(activity: DataFrame, payment: DataFrame, day, as_of=None, known
         own("new_accounts", F.lit(0)), own("first_payers", F.lit(0)), own("first_revenue", none), "active_so_far", "paying_so_far")
 
 
-def server_hourly_report(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=None, store: str | None = None) -> DataFrame:
-    """Intraday report by game server, stored in place of the day's previous refresh."""
-    batch = server_hours(tables.activity(spark, root), tables.payments(spark, root), day, as_of)
-    return upsert(spark, batch, store or run_folder(spark, "server_hourly_report"), ["game_code", "report_date"])
-
-
-SERVER_HOURLY_REPORT_SQL = """
-WITH a AS (SELECT game_code, id, log_date, coalesce(nullif(sid, ''), 'other') AS s FROM activity_log WHERE id <> ''),
-p AS (SELECT game_code, id, log_date, coalesce(nullif(sid, ''), 'other') AS s, CAST(coalesce(net_amt, 0) AS DECIMAL(20,4)) AS net
-      FROM (SELECT DISTINCT * FROM payment_log WHERE id <> '')),
-fa AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY game_code, id ORDER BY log_date, s) = 1),
-fp AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY game_code, id ORDER BY log_date, s) = 1),
-da AS (SELECT *, hour(log_date) AS h FROM a WHERE CAST(log_date AS DATE) = '2025-11-15'),
-dp AS (SELECT p.*, hour(p.log_date) AS h, CAST(fp.log_date AS DATE) = '2025-11-15' AS f FROM p JOIN fp USING (game_code, id)
-       WHERE CAST(p.log_date AS DATE) = '2025-11-15'),
-g AS (SELECT game_code, s, min(h) AS f FROM (SELECT game_code, s, h FROM da UNION ALL SELECT game_code, s, h FROM dp) GROUP BY 1, 2),
-k AS (SELECT game_code, s, h FROM g, range(0, 24) t(h) WHERE h >= f)
-SELECT game_code, DATE '2025-11-15' AS report_date, s AS server, CAST(h AS INTEGER) AS hour,
-  (SELECT coalesce(sum(net), 0) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h = k.h) AS net_revenue,
-  (SELECT count(*) FROM fa WHERE fa.game_code = k.game_code AND fa.s = k.s AND date_trunc('hour', log_date) = TIMESTAMP '2025-11-15' + INTERVAL 1 HOUR * k.h) AS new_accounts,
-  (SELECT count(*) FROM fp WHERE fp.game_code = k.game_code AND fp.s = k.s AND date_trunc('hour', log_date) = TIMESTAMP '2025-11-15' + INTERVAL 1 HOUR * k.h) AS first_payers,
-  (SELECT coalesce(sum(net), 0) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h = k.h AND dp.f) AS first_revenue,
-  (SELECT count(DISTINCT id) FROM da WHERE da.game_code = k.game_code AND da.s = k.s AND da.h <= k.h) AS active_so_far,
-  (SELECT count(DISTINCT id) FROM dp WHERE dp.game_code = k.game_code AND dp.s = k.s AND dp.h <= k.h) AS paying_so_far
-FROM k
-"""
-
-
 # ---------------------------------------------------------------- DuckDB check statements (day 2025-11-15)
 
 HOURLY_KPIS_SQL = """
@@ -349,22 +294,3 @@ p AS (SELECT game_code, date_trunc('hour', log_date) AS bucket_start, sum(CAST(g
 SELECT t.game_code, b.bucket_start, CAST(coalesce(p.g, 0) AS DECIMAL(20,4)) AS gross
 FROM t CROSS JOIN b LEFT JOIN p ON p.game_code = t.game_code AND p.bucket_start = b.bucket_start
 """
-
-
-def _num_text(x: str) -> str:
-    fixed = f"CAST(CAST(ROUND(CAST({x} AS DECIMAL(38,8)), 4) AS DECIMAL(38,4)) AS VARCHAR)"
-    return f"regexp_replace(regexp_replace({fixed}, '0+$', ''), '\\.$', '')"
-
-
-HOURLY_KPI_REFRESH_SQL = f"""
-WITH h AS ({HOURLY_KPIS_SQL}),
-c AS ({HOURLY_CUMULATIVE_USERS_SQL}),
-v AS (SELECT game_code, hour, 'net_revenue' AS kpi, {_num_text('net_revenue')} AS t FROM h WHERE hour IS NOT NULL
-      UNION ALL SELECT game_code, hour, 'new_accounts', CAST(new_accounts AS VARCHAR) FROM h WHERE hour IS NOT NULL
-      UNION ALL SELECT game_code, hour, 'first_payers', CAST(first_payers AS VARCHAR) FROM h WHERE hour IS NOT NULL
-      UNION ALL SELECT game_code, hour, 'first_revenue', {_num_text('first_revenue')} FROM h WHERE hour IS NOT NULL
-      UNION ALL SELECT game_code, hour, CASE kind WHEN 'active' THEN 'active_cum' ELSE 'paying_cum' END, CAST(users AS VARCHAR) FROM c)
-SELECT game_code, DATE '2025-11-15' AS report_date, kpi,
-       '{{' || string_agg('"' || CAST(hour AS VARCHAR) || '":' || t, ',' ORDER BY hour) || '}}' AS kpi_value
-FROM v GROUP BY game_code, kpi
-"""

@@ -7,13 +7,13 @@ import datetime as dt
 
 import pytest
 
-from playpulse.plans import backfill, intraday, ledgers, lifecycle, profiles, raw_titles, restatement
+from playpulse.plans import backfill, hourly, ledgers, lifecycle, profiles, raw_titles, restatement
 from playpulse.sources import tables
 from tests.compare import assert_same
 
 T = dt.datetime
 JOBS = [
-    (backfill, "report_backfill"), (intraday, "server_hourly_report"), (ledgers, "ledger_seeded_newcomers"),
+    (backfill, "report_backfill"), (hourly, "server_hourly_report"), (ledgers, "ledger_seeded_newcomers"),
     (lifecycle, "os_lifecycle_report"), (lifecycle, "country_lifecycle_report"), (lifecycle, "device_group_report"),
     (profiles, "role_profile_merge"), (raw_titles, "title_payment_normalize"), (raw_titles, "raw_title_daily_report"),
     (restatement, "kpi_restatement"),

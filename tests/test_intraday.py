@@ -1,7 +1,6 @@
 """Intraday jobs against their check SQL and hand-built cases."""
 
 import datetime as dt
-import json
 
 import pytest
 
@@ -30,13 +29,3 @@ def test_running_users_example(spark):
     pay = spark.createDataFrame([], "game_code string, log_date timestamp_ntz, id string")
     got = {r.hour: r.users for r in ia.cumulative_users(act, pay, "2025-11-15").collect()}
     assert min(got) == 1 and got[1] == 1 and got[2] == 1 and got[3] == 2 and got[23] == 2 and len(got) == 23
-
-
-def test_refresh_packs_hours_in_numeric_order(spark, root):
-    for r in ia.hourly_kpi_refresh(spark, root).collect():
-        keys = list(json.loads(r.kpi_value))
-        assert keys == sorted(keys, key=int)
-
-
-def test_refresh_matches_sql(spark, root, duck):
-    assert_same(ia.hourly_kpi_refresh(spark, root), duck.execute(ia.HOURLY_KPI_REFRESH_SQL))
