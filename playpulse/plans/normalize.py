@@ -342,12 +342,22 @@ def lookup(wallet_lookup: DataFrame, kind: str, key: int, value: int, lower: boo
     return broadcast_if_small(out)
 
 
-def gateway_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
-    d = as_date(day)
-    prefix = d.strftime("%Y%m%d")
-    parsed = read_delimited(wallet_lines.where((F.col("feed") == "gateway") & arrivals_of(d, d)), "\t", 35, "exact", keep=())
+def _lines_of_day(wallet_lines: DataFrame, feed: str, day) -> DataFrame:
+    """Lines of a feed that can tell of a day, or with None all of them."""
+    lines = wallet_lines.where(F.col("feed") == feed)
+    return lines if day is None else lines.where(arrivals_of(day, day))
+
+
+def _begins_with_day(text: Column, day, pattern: str) -> Column:
+    """Whether a text begins with a day, or with None with any day, written as ``pattern``."""
+    begin = F.substring(text, 1, len(pattern))
+    return F.try_to_date(begin, pattern).isNotNull() if day is None else begin == F.date_format(F.lit(as_date(day)), pattern)
+
+
+def gateway_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day=None) -> DataFrame:
+    parsed = read_delimited(_lines_of_day(wallet_lines, "gateway", day), "\t", 35, "exact", keep=())
     ok = parsed.where(
-        field("f", 0).startswith(prefix) & (field("f", 26) == "SUCCESSFUL") & (field("f", 13) != "7")
+        _begins_with_day(field("f", 0), day, "yyyyMMdd") & (field("f", 26) == "SUCCESSFUL") & (field("f", 13) != "7")
     )
     apps = lookup(wallet_lookup, "app", 0, 2, lower=True)
     joined = ok.join(apps, field("f", 1) == F.col("k"))
@@ -364,13 +374,12 @@ def gateway_payments(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFra
                         tables.read_table(spark, root, tables.WALLET_LOOKUP), day)
 
 
-def wallet_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
-    d = as_date(day)
-    header = read_delimited(wallet_lines.where((F.col("feed") == "header") & arrivals_of(d, d)), "|", 10, "exact", keep=()).where(
-        field("f", 7).startswith(d.isoformat())
+def wallet_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day=None) -> DataFrame:
+    header = read_delimited(_lines_of_day(wallet_lines, "header", day), "|", 10, "exact", keep=()).where(
+        _begins_with_day(field("f", 7), day, "yyyy-MM-dd")
     ).select(field("f", 0).alias("trans_id"), field("f", 2).alias("id"), field("f", 3).alias("item"),
              strict_time(field("f", 7)).alias("log_date"))
-    detail = read_delimited(wallet_lines.where((F.col("feed") == "detail") & arrivals_of(d, d)), "|", 4, "exact", keep=()).select(
+    detail = read_delimited(_lines_of_day(wallet_lines, "detail", day), "|", 4, "exact", keep=()).select(
         field("f", 0).alias("trans_id"), field("f", 2).alias("coins"), field("f", 3).alias("channel_id")
     )
     items = lookup(wallet_lookup, "item", 3, 0).withColumnRenamed("k", "item").withColumnRenamed("v", "product")
@@ -383,7 +392,8 @@ def wallet_rows(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataF
     return joined.select("game_code", "log_date", "trans_id", "id", amt.alias("gross_amt"), amt.alias("net_amt"), "channel")
 
 
-def wallet_payments(wallet_lines: DataFrame, wallet_lookup: DataFrame, day) -> DataFrame:
+def wallet_payments(wallet_lines: DataFrame, wallet_lookup: DataFrame, day=None) -> DataFrame:
+    """Wallet and gateway payments of all titles on one day, or of all days."""
     gw = gateway_rows(wallet_lines, wallet_lookup, day).select(
         "game_code", "log_date", "trans_id", "id", "gross_amt", "net_amt", F.lit(None).cast("string").alias("channel")
     )

@@ -56,14 +56,22 @@ def read_delimited(
     return parts
 
 
+def _one_object(names: Sequence[str]) -> Column:
+    """A line read as the only element of a list: text after the object makes the list invalid."""
+    schema = "array<struct<" + ", ".join(f"`{n}`: string" for n in names) + ">>"
+    return F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), schema)
+
+
+def json_object(names: Sequence[str]) -> Column:
+    """The column ``line`` as a struct of text fields; null unless it is one JSON object."""
+    return F.when(F.col("line").rlike(r"^\s*\{") & (F.size(_one_object(names)) == 1), F.get(_one_object(names), F.lit(0)))
+
+
 def parse_json_lines(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ("game_code", "ds", "feed")) -> DataFrame:
     """Parse JSON-object lines into text columns; lines that are not one object drop.
 
     Every field is read as text so that numbers written as text and as numbers
     look the same; callers cast with ``try_cast``.
     """
-    schema = "array<struct<" + ", ".join(f"`{n}`: string" for n in names) + ">>"
-    # Read as the only element of a list: text after the object makes the list invalid.
-    whole = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), schema)
-    ok = lines.select(*keep, "line", whole.alias("j")).where((F.size("j") == 1) & F.col("line").rlike(r"^\s*\{") & F.col("j")[0].isNotNull())
+    ok = lines.select(*keep, "line", _one_object(names).alias("j")).where((F.size("j") == 1) & F.col("line").rlike(r"^\s*\{") & F.col("j")[0].isNotNull())
     return ok.select(*keep, "line", *[F.col("j")[0][n].alias(n) for n in names])
