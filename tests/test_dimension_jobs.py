@@ -36,11 +36,11 @@ def test_matches_sql(spark, root, duck, module, name):
 def test_server_hours_by_hand(spark):
     rows = events(spark, [("old", T(2025, 11, 14, 5), "s1", "ios", 1.0), ("old", T(2025, 11, 15, 20), "s1", "ios", 2.0),
                           ("new", T(2025, 11, 15, 21), "s2", "ios", 4.0), ("new", T(2025, 11, 15, 22), "s1", "ios", 8.0)])
-    got = {(r.server, r.hour): tuple(map(int, r[4:])) for r in intraday.server_hours(rows, rows, "2025-11-15").collect()}
+    got = {(r.server, r.hour): tuple(map(int, r[4:])) for r in hourly.server_hours(rows, rows, "2025-11-15").collect()}
     # net revenue, new accounts, first payers, first revenue, active and paying so far
     assert got == {("s1", 20): (2, 0, 0, 0, 1, 1), ("s1", 21): (0, 0, 0, 0, 1, 1), ("s1", 22): (8, 0, 0, 8, 2, 2), ("s1", 23): (0, 0, 0, 0, 2, 2),
                    ("s2", 21): (4, 1, 1, 4, 1, 1), ("s2", 22): (0, 0, 0, 0, 1, 1), ("s2", 23): (0, 0, 0, 0, 1, 1)}
-    early = intraday.server_hours(rows, rows, "2025-11-15", as_of="2025-11-15 21:00:00")
+    early = hourly.server_hours(rows, rows, "2025-11-15", as_of="2025-11-15 21:00:00")
     assert {r.server for r in early.collect()} == {"s1"}
 
 
