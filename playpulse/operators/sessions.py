@@ -7,18 +7,22 @@ last logout), so the kept sequence alternates. A login pairs with the next kept
 event (a logout) or with the midnight ending the day; a logout that opens the
 day pairs with the midnight starting it.
 
-The ordering is only needed within a role's day, but one role (a bot, a load
+So a role's minutes are the sum of its kept logouts, less that of its kept logins,
+counted from midnight, and a whole day more if a login is its last event. Whether an event
+is kept depends on one neighbour only: policy 1 asks a login for the next event and a
+logout for the one before, policy 2 the other way round.
+
+The order is only needed within a role's day, but one role (a bot, a load
 test) may own a large share of a day's events. So the day is cut into
-one-minute chunks: lag/lead run inside each chunk (partitioned by role, day and
-minute, which spreads a hot role over many tasks), and the few values that
-cross a chunk boundary come from a per-chunk summary (at most 1440 rows per
-role and day) scanned with its own small window. This is a segmented scan:
-the result equals one ordered pass over the whole day.
+one-minute chunks, which spreads a hot role over many tasks. Each chunk is summed up in
+one row with its first and last event, and the few rows of a day (at most 1440) then
+settle the events whose neighbour lies in another chunk. Events are shuffled once,
+and chunks once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.clean import nonempty
@@ -28,67 +32,41 @@ DAY_KEY = ROLE + ["day"]
 CHUNK_KEY = DAY_KEY + ["chunk"]
 
 
-def _ordered(keys):
-    return Window.partitionBy(*keys).orderBy("secs", F.col("is_in").desc())
+DAY_MICROS, MINUTE_MICROS = 86_400_000_000, 60_000_000
 
 
 def role_day_minutes(activity: DataFrame, policy: int = 1) -> DataFrame:
     """Minutes played per (role, day) from the login and logout rows given."""
     if policy not in (1, 2):
         raise ValueError("policy is 1 or 2")
-    # Seconds since the day's midnight; all events of a role-day share the day.
-    secs = (F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.extract(F.lit("SECOND"), "log_date")).cast("double")
-    ev = (
+    # Microseconds since the day's midnight; all events of a role-day share the day.
+    micros = ((F.hour("log_date") * 3600 + F.minute("log_date") * 60 + F.extract(F.lit("SECOND"), "log_date")) * 1_000_000).cast("long")
+    events = (
         activity.where(F.col("action").isin("login", "logout") & nonempty("id") & nonempty("sid") & nonempty("rid"))
-        .select(*ROLE, F.to_date("log_date").alias("day"), secs.alias("secs"),
-                (F.col("action") == "login").cast("int").alias("is_in"))
-        # Exact repeats, and any events equal in role, time and action, are
-        # one member of a run, so they collapse before anything is ordered.
-        .distinct()
-        .withColumn("chunk", (F.col("secs") / 60).cast("int"))
-    )
-    w = _ordered(CHUNK_KEY)
-
-    # Pass 1: which events survive the collapse of runs. Neighbours across a
-    # chunk boundary come from the previous chunk's last and the next chunk's
-    # first action.
-    edges = ev.groupBy(*CHUNK_KEY).agg(
-        F.min(F.struct("secs", (1 - F.col("is_in")).alias("o"), "is_in")).alias("first"),
-        F.max(F.struct("secs", (1 - F.col("is_in")).alias("o"), "is_in")).alias("last"),
-    )
-    wc = Window.partitionBy(*DAY_KEY).orderBy("chunk")
-    edges = edges.select(
-        *CHUNK_KEY,
-        F.lag(F.col("last.is_in")).over(wc).alias("prev_chunk_last"),
-        F.lead(F.col("first.is_in")).over(wc).alias("next_chunk_first"),
-    )
-    ev = ev.join(edges, CHUNK_KEY)
-    prev_in = F.coalesce(F.lag("is_in").over(w), F.col("prev_chunk_last"))
-    next_in = F.coalesce(F.lead("is_in").over(w), F.col("next_chunk_first"))
-    if policy == 1:
-        keep = F.when(F.col("is_in") == 1, F.coalesce(next_in, F.lit(0)) != 1).otherwise(F.coalesce(prev_in, F.lit(1)) != 0)
-    else:
-        keep = F.when(F.col("is_in") == 1, F.coalesce(prev_in, F.lit(0)) != 1).otherwise(F.coalesce(next_in, F.lit(1)) != 0)
-    kept = ev.withColumn("keep", keep).where("keep").select(*CHUNK_KEY, "secs", "is_in")
-
-    # Pass 2: a kept login ends at the next kept event; a kept logout that is
-    # the day's first kept event starts at midnight.
-    kedges = kept.groupBy(*CHUNK_KEY).agg(F.min("secs").alias("first_secs"))
-    kedges = kedges.select(
-        *CHUNK_KEY,
-        F.lead("first_secs").over(wc).alias("next_chunk_secs"),
-        (F.row_number().over(wc) == 1).alias("first_chunk"),
-    )
-    kept = kept.join(kedges, CHUNK_KEY)
-    nxt = F.coalesce(F.lead("secs").over(w), F.col("next_chunk_secs"), F.lit(86400.0))
-    opens_day = F.lag("is_in").over(w).isNull() & F.col("first_chunk")
-    seconds = (
-        F.when(F.col("is_in") == 1, nxt - F.col("secs"))
-        .when(opens_day, F.col("secs"))
-        .otherwise(F.lit(0))
+        .select(*ROLE, F.to_date("log_date").alias("day"), micros.alias("at"), (F.col("action") == "logout").cast("int").alias("out"))
+        .withColumn("chunk", F.floor(F.col("at") / MINUTE_MICROS).cast("int"))
+        .repartition(*CHUNK_KEY).distinct()
     )
-    per_chunk = kept.withColumn("s", seconds.cast("double")).groupBy(*CHUNK_KEY).agg(F.sum("s").alias("s"))
-    return per_chunk.groupBy(*DAY_KEY).agg((F.sum("s") / F.lit(60.0)).alias("minutes"))
+    ahead = 0 if policy == 1 else 1  # events of this action ask for the next one, the others for the one before
+
+    def signed(out: Column, at: Column) -> Column:
+        return F.when(out == 1, at).otherwise(-at)
+
+    w = Window.partitionBy(*CHUNK_KEY).orderBy("at", "out")
+    neighbour = F.when(F.col("out") == ahead, F.lead("out").over(w)).otherwise(F.lag("out").over(w))
+    event = F.struct("at", "out")
+    chunks = events.withColumn("neighbour", neighbour).groupBy(*CHUNK_KEY).agg(
+        F.sum(F.when(F.col("neighbour") != F.col("out"), signed(F.col("out"), F.col("at"))).otherwise(0)).alias("inside"),
+        F.min(event).alias("first"), F.max(event).alias("last"))
+
+    day = Window.partitionBy(*DAY_KEY).orderBy("chunk")
+    chunks = chunks.withColumn("before", F.lag("last.out").over(day)).withColumn("after", F.lead("first.out").over(day))
+    first, last = F.col("first"), F.col("last")
+    opens = (first["out"] != ahead) & ~F.col("before").eqNullSafe(first["out"])
+    closes = (last["out"] == ahead) & ~F.col("after").eqNullSafe(last["out"])
+    total = F.col("inside") + F.when(opens, signed(first["out"], first["at"])).otherwise(0) + F.when(
+        closes, signed(last["out"], last["at"])).otherwise(0) + F.when(F.col("after").isNull() & (last["out"] == 0), DAY_MICROS).otherwise(0)
+    return chunks.groupBy(*DAY_KEY).agg((F.sum(total) / F.lit(float(MINUTE_MICROS))).alias("minutes"))
 
 
 def bands(edges, top: int = 100000):

@@ -106,7 +106,7 @@ def run_session_time(spark: SparkSession, activity_stream: DataFrame, store: str
     events = activity_stream.where(F.col("action").isin("login", "logout")).select(*ROLE, "log_date", "action", F.to_date("log_date").alias("day"))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        days = merge_days(spark, batch, batch_id, f"{store}/events", DataFrame.distinct)
+        days = merge_days(spark, batch, batch_id, f"{store}/events", lambda both: both)  # pairing sees to repeated events
         minutes = role_day_minutes(read_results(spark, f"{store}/events", days, batch.schema).drop("day"), policy)
         replace_days(spark, minutes, f"{store}/role_minutes", days, "day")
 

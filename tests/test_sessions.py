@@ -54,3 +54,9 @@ def test_hot_role_spread_over_chunks(spark):
     got = {r.id: r.minutes for r in role_day_minutes(df, 1).collect()}
     evs = [(k * 20, 1 if k % 3 else 0) for k in range(3000)]
     assert abs(got["bot"] - brute_force(evs, 1)) < 1e-9 and abs(got["x"] - 19 * 60) < 1e-9
+
+
+def test_events_are_shuffled_twice_at_most(spark):
+    df = spark.createDataFrame([], "game_code string, id string, sid string, rid string, log_date timestamp_ntz, action string")
+    plan = role_day_minutes(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
