@@ -1,44 +1,46 @@
 """Intraday KPIs kept current from streams of activity and payments.
 
-Both feeds are one stream of events, grouped by account. Spark keeps a small state
-for each account: the hours of its first activity and first payment, the revenue of its
-first paying day, and the digests of its payments of the last days. With it, the rows of
-a batch become changes of hourly sums: a late row that moves an account's first activity
-earlier takes a newcomer from one hour and gives it to another. No event is read twice,
-and no history either.
-
-Digests find repeated payments and expire after DIGEST_DAYS; all else in a state has a
-fixed size. Late rows always count, however late they are.
+Both feeds are one stream of events. A batch is first reduced to one row per account
+and one per distinct payment, and then merged into two tables:
+
+* payments by event day, each once. Equal payments have the same time, so a repeat
+  is found on its own day, however late it comes;
+* accounts, with the hours of their first activity and first payment. The table is read
+  and written once a batch and has two places: a batch reads what the one before it
+  wrote, so a batch that is repeated after a failure gives the same.
+
+From them come the hourly sums of the days that the batch touched: those of its payments, and
+those on which an account is new, or no longer new because a late row moved it earlier.
+No activity is read twice.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playpulse.functions.clean import nonempty
 from playpulse.functions.money import MONEY
 from playpulse.operators.dedup import row_digest
-from playpulse.sinks.store import read_results
+from playpulse.sinks.store import read_or_empty, read_results, replace_days
 from playpulse.streaming.common import merge_days, run_to_end
 
-#: How long a repeated payment may follow the first one, counted in event days of the account.
-DIGEST_DAYS = 30
 #: Money is summed as whole numbers of this unit.
 UNIT = Decimal("0.0001")
 
-STATE = "active long, paid long, revenue array<long>, digests array<string>, digest_days array<long>"
+PAYMENTS = "game_code string, id string, digest string, hour_no long, net long, day date"
+FIRSTS = ["active", "paid"]
+ACCOUNTS = "game_code string, id string, active long, paid long, active_before long, paid_before long"
 MEASURES = ["net", "payments", "new_accounts", "first_payers", "first_net"]
-CHANGES = "game_code string, hour_no long, " + ", ".join(f"{m} long" for m in MEASURES)
 SUMS = "game_code string, day date, hour int, " + ", ".join(f"{m} long" for m in MEASURES)
 
 
+def _day(hour_no: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.col(hour_no) / 24).cast("int"))
+
+
 def as_events(activity: DataFrame, payment: DataFrame) -> DataFrame:
     """Activity and payment rows of named accounts as one stream: game_code, id, hour_no, net, digest.
 
@@ -51,56 +53,43 @@ def as_events(activity: DataFrame, payment: DataFrame) -> DataFrame:
     ).unionByName(payment.where(nonempty("id")).select("game_code", "id", hour_no, net.alias("net"), F.substring(row_digest(payment.columns), 1, 32).alias("digest")))
 
 
-def account_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new rows of one account change in the hourly sums."""
-    active, paid, revenue, digests, digest_days = state.get if state.exists else (None, None, [0] * 24, [], [])
-    revenue, known = list(revenue), dict(zip(digests, digest_days))
-    changes = defaultdict(lambda: dict.fromkeys(MEASURES, 0))
-    first, payments = None, []
-    for rows in batches:
-        is_payment = rows["digest"].notna()
-        if not is_payment.all():
-            earliest = int(rows["hour_no"][~is_payment].min())
-            first = earliest if first is None else min(first, earliest)
-        for hour, net, digest in rows.loc[is_payment, ["hour_no", "net", "digest"]].itertuples(index=False):
-            if digest not in known:
-                known[digest] = int(hour) // 24
-                payments.append((int(hour), int(net)))
-
-    if first is not None and (active is None or first < active):
-        if active is not None:
-            changes[active]["new_accounts"] -= 1
-        changes[first]["new_accounts"] += 1
-        active = first
-    if payments:
-        earliest = min(payments)[0]
-        if paid is None or earliest < paid:
-            if paid is not None:
-                changes[paid]["first_payers"] -= 1
-                if earliest // 24 < paid // 24:
-                    for hour, net in enumerate(revenue):
-                        changes[paid // 24 * 24 + hour]["first_net"] -= net
-                    revenue = [0] * 24
-            changes[earliest]["first_payers"] += 1
-            paid = earliest
-        for hour, net in payments:
-            changes[hour]["net"] += net
-            changes[hour]["payments"] += 1
-            if hour // 24 == paid // 24:
-                changes[hour]["first_net"] += net
-                revenue[hour % 24] += net
-        newest = max(known.values())
-        known = {k: day for k, day in known.items() if day > newest - DIGEST_DAYS}
-    state.update((active, paid, revenue, list(known), list(known.values())))
-    found = [(key[0], hour, *values.values()) for hour, values in changes.items() if any(values.values())]
-    yield pd.DataFrame(found, columns=["game_code", "hour_no", *MEASURES])
-
-
-def add_changes(spark: SparkSession, changes: DataFrame, batch_id: int, table: str) -> None:
-    """Add a batch of changes to the stored hourly sums of their days."""
-    rows = changes.select("game_code", F.date_from_unix_date(F.floor(F.col("hour_no") / 24).cast("int")).alias("day"),
-                          F.pmod("hour_no", F.lit(24)).cast("int").alias("hour"), *MEASURES)
-    merge_days(spark, rows, batch_id, table, lambda both: both.groupBy("game_code", "day", "hour").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+def merge_accounts(spark: SparkSession, events: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """All accounts with the hours of their first activity and payment, after this batch and before it."""
+    schema = spark.createDataFrame([], ACCOUNTS).schema
+    hour = {"active": F.when(F.col("digest").isNull(), F.col("hour_no")), "paid": F.when(F.col("digest").isNotNull(), F.col("hour_no"))}
+    seen = events.select("game_code", "id", *[hour[c].alias(c) for c in FIRSTS], *[F.lit(None).cast("long").alias(f"{c}_before") for c in FIRSTS])
+    known = read_or_empty(spark, f"{table}/side={(batch_id + 1) % 2}", schema).select("game_code", "id", *FIRSTS, *[F.col(c).alias(f"{c}_before") for c in FIRSTS])
+    path = f"{table}/side={batch_id % 2}"
+    known.unionByName(seen).groupBy("game_code", "id").agg(*[F.min(c).alias(c) for c in schema.names[2:]]).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def hourly_sums(accounts: DataFrame, payments: DataFrame, days: list) -> DataFrame:
+    """Sums by title and hour of ``days``, from all accounts and the payments of those days."""
+    def part(rows: DataFrame, hour_no: str, **values: Column) -> DataFrame:
+        return rows.select("game_code", _day(hour_no).alias("day"), F.pmod(hour_no, F.lit(24)).cast("int").alias("hour"),
+                           *[values.get(m, F.lit(0)).cast("long").alias(m) for m in MEASURES])
+
+    new, payers = (accounts.where(_day(c).isin(days)) for c in FIRSTS)
+    paid = payments.join(payers.select("game_code", "id", _day("paid").alias("first_day")), ["game_code", "id"], "left")
+    first_net = F.when(F.col("day") == F.col("first_day"), F.col("net")).otherwise(0)
+    rows = part(new, "active", new_accounts=F.lit(1)).unionByName(part(payers, "paid", first_payers=F.lit(1))).unionByName(
+        part(paid, "hour_no", net=F.col("net"), payments=F.lit(1), first_net=first_net))
+    return rows.groupBy("game_code", "day", "hour").agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def add_events(spark: SparkSession, events: DataFrame, batch_id: int, store: str) -> None:
+    """Merge a batch of events into the stored tables and renew the hourly sums of the days it touches."""
+    events = events.groupBy("game_code", "id", "digest").agg(F.min("hour_no").alias("hour_no"), F.first("net").alias("net")).persist()
+    payments = events.where(F.col("digest").isNotNull()).withColumn("day", _day("hour_no"))
+    days = set(merge_days(spark, payments, batch_id, f"{store}/payments", DataFrame.distinct))
+    accounts = merge_accounts(spark, events, batch_id, f"{store}/accounts")
+    events.unpersist()
+    for c in FIRSTS:
+        moved = accounts.where(~F.col(c).eqNullSafe(F.col(f"{c}_before")))
+        days |= {r[0] for r in moved.select(F.explode(F.array(_day(c), _day(f"{c}_before"))).alias("day")).where("day IS NOT NULL").distinct().collect()}
+    stored = read_results(spark, f"{store}/payments", days, spark.createDataFrame([], PAYMENTS).schema)
+    replace_days(spark, hourly_sums(accounts, stored, sorted(days)), f"{store}/hourly_sums", days, "day")
 
 
 def hourly_rows(sums: DataFrame) -> DataFrame:
@@ -116,8 +105,6 @@ def hourly_rows(sums: DataFrame) -> DataFrame:
 
 def run_intraday(spark: SparkSession, activity_stream: DataFrame, payment_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Consume both streams to the end and return the per-hour KPIs of every day; none before the first row."""
-    changes = as_events(activity_stream, payment_stream).groupBy("game_code", "id").applyInPandasWithState(
-        account_changes, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-    table = f"{store}/hourly_sums"
-    run_to_end(changes, lambda df, batch_id: add_changes(spark, df, batch_id, table), checkpoint, "intraday_stream", output_mode="update")
-    return hourly_rows(read_results(spark, table, schema=spark.createDataFrame([], SUMS).schema))
+    events = as_events(activity_stream, payment_stream)
+    run_to_end(events, lambda df, batch_id: add_events(spark, df, batch_id, store), checkpoint, "intraday_stream")
+    return hourly_rows(read_results(spark, f"{store}/hourly_sums", schema=spark.createDataFrame([], SUMS).schema))

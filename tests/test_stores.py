@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playpulse.plans import ledgers
 from playpulse.plans.intraday import hourly_days
@@ -132,3 +133,16 @@ def test_streams_equal_batches_in_any_order_and_after_a_restart(spark, root, tmp
     assert rows(found["first"].drop("first_day")) == rows(firsts)
     assert found["payments"].count() == pay.where("trans_id <> ''").select("game_code", "trans_id").distinct().count()
     assert found["ccu"].agg({"total_ccu": "sum"}).first()[0] > 0 and found["minutes"].count() > 0
+
+
+def test_a_payment_repeated_after_weeks_counts_once_in_the_stream(spark, root, tmp_path):
+    schema, none = tables.payments(spark, root).schema, tables.activity(spark, root).limit(0)
+    none.write.parquet(str(tmp_path / "activity"))
+    first = payments(spark, root, (1, 9, "a", "t1", 5, 1))
+    later = first.withColumns({"log_date": F.col("log_date") + F.expr("INTERVAL 40 DAYS"), "trans_id": F.lit("t2")})
+    for arrived in (first, later, first):
+        arrived.coalesce(1).write.mode("append").parquet(str(tmp_path / "payment"))
+        streams = [arriving_files(spark, str(tmp_path / name), s) for name, s in (("activity", none.schema), ("payment", schema))]
+        found = run_intraday(spark, *streams, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    total = {r.report_date: (int(r.net_revenue), r.first_payers, int(r.first_revenue)) for r in found.where("hour IS NULL").collect()}
+    assert total == {day(1): (5, 1, 5), dt.date(2025, 12, 11): (5, 0, 0)}
