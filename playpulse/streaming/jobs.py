@@ -11,12 +11,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playpulse.functions.clean import floor_to_bucket, nonempty
 from playpulse.operators.first_seen import keep_first
@@ -34,13 +30,12 @@ def _schema(spark: SparkSession, columns: str):
 FIRST_TIMES = "game_code string, id string, first_time timestamp_ntz"
 
 
-def earlier_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The account's first time, if the new rows made it earlier."""
-    first = min(rows["log_date"].min() for rows in batches)
-    micros = first.value // 1000
-    if not state.exists or micros < state.get[0]:
-        state.update((micros,))
-        yield pd.DataFrame({"game_code": [key[0]], "id": [key[1]], "first_time": [first]})
+def first_time_changes(activity_stream: DataFrame) -> DataFrame:
+    """Accounts whose first time is new or moved earlier, by batch."""
+    # The time of a batch is the same wherever it is asked for; of equal first times the one that came first stays.
+    rows = activity_stream.where(nonempty("id")).select("game_code", "id", "log_date", F.current_timestamp().alias("batch_time"))
+    firsts = rows.groupBy("game_code", "id").agg(F.min(F.struct("log_date", "batch_time")).alias("first"))
+    return firsts.where(F.col("first.batch_time") == F.current_timestamp()).select("game_code", "id", F.col("first.log_date").alias("first_time"))
 
 
 def run_first_seen(spark: SparkSession, activity_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
@@ -49,11 +44,9 @@ def run_first_seen(spark: SparkSession, activity_stream: DataFrame, store: str,
     Every batch leaves a folder of its own with the accounts that changed, written
     anew if the batch is repeated.
     """
-    rows = activity_stream.where(nonempty("id")).select("game_code", "id", "log_date")
-    changed = rows.groupBy("game_code", "id").applyInPandasWithState(earlier_time, FIRST_TIMES, "first long", "update", GroupStateTimeout.NoTimeout)
     table = f"{store}/changes"
-    run_to_end(changed, lambda df, batch_id: df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}"), checkpoint, "first_seen_accounts",
-               output_mode="update")
+    run_to_end(first_time_changes(activity_stream), lambda df, batch_id: df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}"), checkpoint,
+               "first_seen_accounts", output_mode="update")
     changes = read_or_empty(spark, table, _schema(spark, FIRST_TIMES))
     return changes.groupBy("game_code", "id").agg(F.min("first_time").alias("first_time")).withColumn("first_day", F.to_date("first_time"))
 

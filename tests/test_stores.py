@@ -14,7 +14,7 @@ from playpulse.sinks.store import read_results, replace_days, upsert
 from playpulse.sources import tables
 from playpulse.streaming.common import arriving_files
 from playpulse.streaming.intraday import run_intraday
-from playpulse.streaming.jobs import run_ccu_buckets, run_first_seen, run_payment_dedup, run_session_time
+from playpulse.streaming.jobs import first_time_changes, run_ccu_buckets, run_first_seen, run_payment_dedup, run_session_time
 
 KPI = "report_date date, kpi int, value int"
 
@@ -146,3 +146,13 @@ def test_a_payment_repeated_after_weeks_counts_once_in_the_stream(spark, root, t
         found = run_intraday(spark, *streams, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
     total = {r.report_date: (int(r.net_revenue), r.first_payers, int(r.first_revenue)) for r in found.where("hour IS NULL").collect()}
     assert total == {day(1): (5, 1, 5), dt.date(2025, 12, 11): (5, 0, 0)}
+
+
+def test_first_times_are_kept_by_an_aggregate_and_only_changes_are_stored(spark, tmp_path):
+    schema = "game_code string, id string, log_date timestamp_ntz"
+    for hour in (5, 5, 7, 3):
+        spark.createDataFrame([("g", "a", dt.datetime(2025, 11, 1, hour))], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = arriving_files(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
+        run_first_seen(spark, stream, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    assert sorted(r.first_time.hour for r in spark.read.parquet(str(tmp_path / "store" / "changes")).collect()) == [3, 5]
+    assert "Pandas" not in first_time_changes(stream)._jdf.queryExecution().analyzed().toString()
