@@ -4,12 +4,15 @@ A report date never gets a job of its own. Every fact (an account active on a da
 a registration, a day's payments) counts in a known run of report dates, so it
 adds its value at the first of them and takes it away after the last; running
 sums over the few dates of each title, server and KPI then give every report.
-Facts combine map-side by those keys before they are shuffled.
+Which dates those are depends on the days of an account, not on who it is. So accounts
+with the same days are counted first, in one pass over each table, and only
+the counts are spread over report dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,12 +87,18 @@ def dates_comparing(day: Column, timings) -> Column:
     return F.filter(F.array(*runs), lambda r: r.isNotNull())
 
 
-def facts(df: DataFrame, runs: Column, values: dict[int, Column]) -> DataFrame:
-    """(title, server, timing, lo, hi, base, value) of each run; null values are left out."""
-    cells = F.array(*[F.struct(F.lit(b).alias("base"), v.cast(VALUE).alias("value")) for b, v in values.items()])
-    return df.select("game_code", "server", F.explode(runs).alias("r"), cells.alias("cells")).select(
-        "game_code", "server", "r.*", F.explode("cells").alias("c")).select("game_code", "server", "timing", "lo", "hi", "c.*").where(
-        F.col("value").isNotNull())
+def facts(runs: Column, values: dict[int, Column | Callable[[Column], Column]], only: Column | None = None) -> Column:
+    """Facts (timing, lo, hi, base, value) of each run, for rows where ``only`` holds; a value may depend on its run."""
+    cells = F.flatten(F.transform(runs, lambda r: F.array(*[
+        F.struct(r["timing"].alias("timing"), r["lo"].alias("lo"), r["hi"].alias("hi"), F.lit(b).alias("base"),
+                 (v(r) if callable(v) else v).cast(VALUE).alias("value")) for b, v in values.items()])))
+    return cells if only is None else F.when(only, cells)
+
+
+def spread(df: DataFrame, *parts: Column) -> DataFrame:
+    """(title, server, timing, lo, hi, base, value) of all facts of each row; null values are left out."""
+    cells = F.flatten(F.filter(F.array(*parts), lambda part: part.isNotNull()))
+    return df.select("game_code", "server", F.explode(cells).alias("c")).select("game_code", "server", "c.*").where(F.col("value").isNotNull())
 
 
 def account_days(rows: DataFrame, sums: dict[str, Column]) -> DataFrame:
@@ -113,14 +122,15 @@ def account_days(rows: DataFrame, sums: dict[str, Column]) -> DataFrame:
         (F.col("server").isNull() | (F.col("server") == F.col("home_server"))).alias("home"))
 
 
-def returning(df: DataFrame, timings, cohort: int, back: int) -> DataFrame:
+def days_back(timings) -> Column:
+    """The report dates that look back at an account's day and find the account there again."""
+    return F.filter(F.transform(dates_comparing(F.col("day"), timings), lambda r: r["lo"]), lambda date: F.array_contains("days", date))
+
+
+def returning(timings, cohort: int, back: int, only: Column | None = None) -> Column:
     """Cohort members by the report date that looks back at their day, and those there on that date too."""
-    runs = F.transform(dates_comparing(F.col("day"), timings), lambda r: F.struct(
-        r["timing"].alias("timing"), r["lo"].alias("lo"), r["hi"].alias("hi"), F.array_contains("days", r["lo"]).cast("int").alias("here")))
-    one = df.select("game_code", "server", F.explode(runs).alias("r")).select("game_code", "server", "r.*")
-    cells = F.array(*[F.struct(F.lit(b).alias("base"), v.cast(VALUE).alias("value")) for b, v in ((cohort, F.lit(1)), (back, F.col("here")))])
-    return one.select("game_code", "server", "timing", "lo", "hi", F.explode(cells).alias("c")).select(
-        "game_code", "server", "timing", "lo", "hi", "c.*")
+    again = lambda r: F.when(F.array_contains("back", r["lo"]), F.col("n"))
+    return facts(dates_comparing(F.col("day"), timings), {cohort: F.col("n"), back: again}, only)
 
 
 def running_values(rows: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def concurrency(ccu: DataFrame, timings) -> tuple[DataFrame, DataFrame]:
     peaks = days.select("game_code", "server", "peak", F.explode(runs).alias("r")).select(
         "game_code", "server", "r.timing", "peak", F.explode(F.sequence("r.lo", F.date_sub("r.hi", 1))).alias("report_date"))
     peaks = peaks.groupBy(*KEYS, "report_date").agg(F.max("peak").cast("double").alias("value")).withColumn("base", F.lit(PEAK_CCU))
-    return facts(days, runs, {CCU_TOTAL: F.col("total"), CCU_BUCKETS: F.col("buckets")}), peaks
+    return spread(days, facts(runs, {CCU_TOTAL: F.col("total"), CCU_BUCKETS: F.col("buckets")})), peaks
 
 
 def report_range(activity: DataFrame, payment: DataFrame, ccu: DataFrame, start, end, timings=TIMINGS) -> DataFrame:
@@ -157,26 +167,26 @@ def report_range(activity: DataFrame, payment: DataFrame, ccu: DataFrame, start,
     s, e = as_date(start), as_date(end)
     past = time_before_day_end("log_date", e)
     day = F.col("day")
-    acts = account_days(activity.where(past & nonempty("id")).select(
-        "game_code", "id", "os", "log_date", F.to_date("log_date").alias("day"), blank_to("sid").alias("server")), {})
+    rows = activity.where(past & nonempty("id")).select(
+        "game_code", "id", "os", "log_date", F.to_date("log_date").alias("day"), blank_to("sid").alias("server"))
+    registered = rows.groupBy("game_code", "id").agg(F.min("day").alias("registered"))
     pays = tables.payment_rows(payment, "id", past, keep=["sid", "os"]).withColumn("server", blank_to("sid"))
-    pays = account_days(pays, {"net": F.sum("net"), "gross": F.sum("gross")})
-    registered = acts.where(F.col("server").isNull() & (day == F.col("first"))).select("game_code", "id", F.col("first").alias("registered"))
-    pays = pays.join(registered, ["game_code", "id"], "left")
-    newcomers, first_payers = (df.where(F.col("home") & (day == F.col("first"))) for df in (acts, pays))
-    one, net, gross = F.lit(1), F.col("net"), F.col("gross")
+    pays = account_days(pays, {"net": F.sum("net"), "gross": F.sum("gross")}).join(registered, ["game_code", "id"], "left")
+    alike = ["game_code", "server", "day", "next", (F.col("home") & (day == F.col("first"))).alias("starts"), days_back(timings).alias("back")]
+    acts = account_days(rows, {}).groupBy(*alike).agg(F.count("*").alias("n"))
+    pays = pays.groupBy(*alike, "first", "registered").agg(F.count("*").alias("n"), F.sum("net").alias("net"), F.sum("gross").alias("gross"))
+    n, net, gross, starts, until = F.col("n"), F.col("net"), F.col("gross"), F.col("starts"), F.col("next")
+    first, registered = F.col("first"), F.col("registered")
     averages, peaks = concurrency(ccu.where(past), timings)
     parts = [
-        facts(acts, windows_with(day, timings, until=F.col("next")), {10000: one}),
-        facts(newcomers, windows_with(day, timings), {11000: one}),
-        returning(acts, timings, ACTIVE_COHORT, 13000), returning(newcomers, timings, NEW_COHORT, 27000),
-        facts(pays, windows_with(day, timings, until=F.col("next")), {15000: one}),
-        facts(pays, windows_with(day, timings), {16000: net, 52000: gross}),
-        facts(first_payers, windows_with(day, timings), {19000: one}),
-        facts(pays, windows_with(day, timings, since=F.col("first")), {20000: net, 53000: gross}),
-        facts(pays, windows_with(day, timings, until=F.col("next"), since=F.col("registered")), {25000: one}),
-        facts(pays, windows_with(day, timings, since=F.col("registered")), {26000: net, 54000: gross}),
-        returning(first_payers, timings, PAYER_COHORT, PAYERS_BACK), averages,
+        spread(acts, facts(windows_with(day, timings, until=until), {10000: n}), facts(windows_with(day, timings), {11000: n}, starts),
+               returning(timings, ACTIVE_COHORT, 13000), returning(timings, NEW_COHORT, 27000, starts)),
+        spread(pays, facts(windows_with(day, timings, until=until), {15000: n}), facts(windows_with(day, timings), {16000: net, 52000: gross}),
+               facts(windows_with(day, timings), {19000: n}, starts), facts(windows_with(day, timings, since=first), {20000: net, 53000: gross}),
+               facts(windows_with(day, timings, until=until, since=registered), {25000: n}),
+               facts(windows_with(day, timings, since=registered), {26000: net, 54000: gross}),
+               returning(timings, PAYER_COHORT, PAYERS_BACK, starts)),
+        averages,
     ]
     values = running_values(reduce(DataFrame.unionByName, parts)).unionByName(peaks)
 

@@ -66,3 +66,9 @@ def test_restatement_moves_a_first_day(spark):
     got = {(r.report_date.day, r.kpi_id): (int(r.reported), int(r.restated)) for r in restatement.changed_kpis(late, late).collect()}
     # The row of the 1st arrived on the 2nd: by then the 1st was the first day, so the 2nd never looked new.
     assert got == {(1, k): (0, 1) for k in (10001, 11001, 15001, 16001, 19001)}
+
+
+def test_a_backfill_reads_payments_once_for_all_their_facts(spark, root):
+    found = backfill.report_range(tables.activity(spark, root), tables.payments(spark, root), tables.ccu(spark, root), "2025-11-01", "2025-11-30")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "net_amt" in line]) == 1
