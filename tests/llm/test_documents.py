@@ -132,6 +132,29 @@ def test_documents_meet_around_a_frequent_line(spark):
     assert {i for i, *_ in shared(spark, *short, *pairs)} == set(range(13, 52, 2))
 
 
+def test_changed_passages_around_a_frequent_line_are_repeated(spark):
+    rng = random.Random(17)
+    line = text(rng, 34)
+    texts = [f"{text(rng, 20)} {line} {text(rng, 20)}" for _ in range(12)]
+    for i in range(24):
+        before, after = text(rng, 6).split(), text(rng, 10).split()
+        # One word changed, added or left out, before or after the line; 49 others stay.
+        part, at = (before, 5) if i % 2 else (after, 4)
+        other = [*part[:at], *([], ["changed"], ["added", part[at]])[i % 3], *part[at + 1 :]]
+        both = (before, after), ((other, after) if i % 2 else (before, other))
+        texts += [f"{text(rng, 60 + 9 * k)} {' '.join(a)} {line} {' '.join(b)} {text(rng, 60)}" for k, (a, b) in enumerate(both)]
+
+    def passages(x):
+        w = x.split()
+        s = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+        return [set(s[i : i + 46]) for i in range(len(s) - 45)]
+
+    sets = [passages(x) for x in texts]
+    size = [len(x.split()) for x in texts]
+    want = {i for i in range(12, len(texts)) for j in range(len(texts)) if size[j] < size[i] and any(len(a & b) >= 41 for a in sets[i] for b in sets[j])}
+    assert len(want) >= 16 and {i for i, *_ in shared(spark, *texts)} == want
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     item = text(rng, 20).split()
