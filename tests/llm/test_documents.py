@@ -132,7 +132,8 @@ def test_documents_meet_around_a_frequent_line(spark):
     assert {i for i, *_ in shared(spark, *short, *pairs)} == set(range(13, 52, 2))
 
 
-def test_changed_passages_around_a_frequent_line_are_repeated(spark):
+def around_a_frequent_line():
+    """12 short texts with a line, and 24 pairs of texts with a passage around it, changed in the second."""
     rng = random.Random(17)
     line = text(rng, 34)
     texts = [f"{text(rng, 20)} {line} {text(rng, 20)}" for _ in range(12)]
@@ -143,6 +144,17 @@ def test_changed_passages_around_a_frequent_line_are_repeated(spark):
         other = [*part[:at], *([], ["changed"], ["added", part[at]])[i % 3], *part[at + 1 :]]
         both = (before, after), ((other, after) if i % 2 else (before, other))
         texts += [f"{text(rng, 60 + 9 * k)} {' '.join(a)} {line} {' '.join(b)} {text(rng, 60)}" for k, (a, b) in enumerate(both)]
+    return texts
+
+
+def test_changed_passages_around_a_frequent_line_stay_once(spark):
+    texts = around_a_frequent_line()
+    left = drop_repeated_passages(spark.createDataFrame([(i, x, "", "") for i, x in enumerate(texts)], DOCUMENTS)).collect()
+    assert len(left) == len(texts) and {r.doc_id for r in left if r.text != texts[r.doc_id]} == set(range(13, 60, 2))
+
+
+def test_changed_passages_around_a_frequent_line_are_repeated(spark):
+    texts = around_a_frequent_line()
 
     def passages(x):
         w = x.split()
