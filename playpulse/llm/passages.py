@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.llm.near_duplicates import row_key
-from playpulse.llm.tables import free_name, keep, table
+from playpulse.llm.tables import Scratch, free_name, keep, table
 from playpulse.llm.tokens import column
 from playpulse.llm.words import Texts, mix, shingles, slices, span_hashes, words
 
@@ -325,8 +325,8 @@ def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeats(spans: DataFrame) -> DataFrame:
     """Spans that have their key in common with a shorter document."""
-    spans = _known_elsewhere(spans)
-    heads = spans.groupBy("key").agg(F.min(F.struct("size", "row_key")).alias("head")).select("key", F.col("head.row_key").alias("source_key"))
+    one = F.struct("size", "row_key")
+    heads = spans.groupBy("key").agg(F.min(one).alias("head"), F.max(one).alias("last")).where("head < last").select("key", F.col("head.row_key").alias("source_key"))
     return spans.join(heads, "key").where("row_key != source_key").select("row_key", "first_word", "end_word", "source_key")
 
 
@@ -340,25 +340,29 @@ def _compared(met: DataFrame, read: DataFrame) -> DataFrame:
     return pairs.join(source, "source_key").join(read.select("row_key", "words"), "row_key").mapInArrow(_compare, FOUND)
 
 
-def _looked_up(met: DataFrame, read: DataFrame) -> list[DataFrame]:
-    """Repeated spans where many windows meet."""
+def _looked_up(met: DataFrame, read: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Where many windows meet: repeated spans that are equal in their source, and spans for `_repeats`."""
     windows = met.groupBy("row_key").agg(F.collect_set("window").alias("windows"))
-    found = keep(windows.join(read, "row_key").select("row_key", "words", "windows").mapInArrow(_open_shingles, SHINGLES), "shingles")
+    found = scratch.keep(windows.join(read, "row_key").select("row_key", "words", "windows").mapInArrow(_open_shingles, SHINGLES), "shingles")
     known = _known_elsewhere(found).groupBy("row_key").agg(F.collect_list("place").alias("known")).where(F.size("known") >= EQUAL_SHINGLES)
-    known = keep(known.join(read, "row_key").select("row_key", "words", "known"), "known")
-    passages = keep(known.mapInArrow(_known_passages, SPANS), "passages")
+    known = scratch.keep(known.join(read, "row_key").select("row_key", "words", "known"), "known")
+    scratch.drop("shingles")
+    passages = scratch.keep(known.mapInArrow(_known_passages, SPANS), "passages")
     heads = passages.groupBy("key").agg(F.min(F.struct("size", "row_key")).alias("head")).select("key", F.col("head.row_key").alias("source_key"))
-    passages = keep(passages.join(heads, "key").select("row_key", "first_word", "end_word", "source_key"), "equal")
+    passages = scratch.keep(passages.join(heads, "key").select("row_key", "first_word", "end_word", "source_key"), "equal")
+    scratch.drop("passages")
     # Of equal passages, those of the shortest document stand for all.
     distinct = passages.where("row_key = source_key").groupBy("row_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages"))
-    distinct = keep(known.join(distinct, "row_key").select("row_key", "words", "known", "passages"), "distinct")
-    gaps = keep(distinct.mapInArrow(_gaps, GAPS), "gaps")
+    distinct = scratch.keep(known.join(distinct, "row_key").select("row_key", "words", "known", "passages"), "distinct")
+    scratch.drop("known")
+    gaps = scratch.keep(distinct.mapInArrow(_gaps, GAPS), "gaps")
     # Where all documents have the same word, or none, nothing was changed.
     differ = gaps.groupBy("key").agg(F.min("middle").alias("low"), F.max("middle").alias("high")).where("low < high").select("key")
     gaps = gaps.join(differ, "key", "left_semi").groupBy("row_key").agg(F.collect_list("place").alias("gaps"))
     changed = distinct.join(gaps, "row_key", "left").withColumn("gaps", F.coalesce("gaps", F.array().cast("array<int>")))
-    changed = keep(changed.select("row_key", "words", "known", "passages", "gaps").mapInArrow(_changed_passages, SPANS), "changed")
-    return [passages.where("row_key != source_key"), _repeats(changed)]
+    changed = scratch.keep(changed.select("row_key", "words", "known", "passages", "gaps").mapInArrow(_changed_passages, SPANS), "changed")
+    scratch.drop("distinct", "gaps")
+    return passages.where("row_key != source_key"), changed
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -377,13 +381,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     windows = texts.select("row_key", "text").mapInArrow(_describe, WINDOWS)
     # Most keys are those of one text only, so they are told apart by a bare count before anything else is looked for.
     shared = windows.groupBy("key").agg(F.count_if(~F.col("again")).alias("texts"), F.count("*").alias("n")).where("texts > 1")
-    met = keep(windows.drop("again").join(shared.select("key", (F.col("n") <= FEW).alias("few")), "key"), "shared")
-    spans = keep(_compared(met.where("few"), read), "compared")
-    for more in _looked_up(met.where("not few"), read):
-        spans = spans.unionByName(more)
-    spans = spans.groupBy("row_key", "source_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
-    spans = keep(spans.mapInArrow(_join_spans, FOUND), "spans")
-    read.unpersist()
+    with Scratch() as scratch:
+        met = scratch.keep(windows.drop("again").join(shared.select("key", (F.col("n") <= FEW).alias("few")), "key"), "shared")
+        compared = scratch.keep(_compared(met.where("few"), read), "compared")
+        equal, changed = _looked_up(met.where("not few"), read, scratch)
+        scratch.drop("shared")
+        read.unpersist()
+        spans = compared.unionByName(equal).unionByName(_repeats(changed))
+        spans = spans.groupBy("row_key", "source_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
+        spans = keep(spans.mapInArrow(_join_spans, FOUND), "spans")
     ids = texts.select("row_key", "doc_id").distinct()
     spans = spans.join(ids.withColumnsRenamed({"row_key": "source_key", "doc_id": "source_id"}), "source_key").join(ids, "row_key")
     before = Window.partitionBy("row_key").orderBy("first_word", "end_word")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from playpulse.llm.quality import fit_quality, score_quality
 from playpulse.llm.search import top_inner_products
 from playpulse.llm.sharding import assign_shards, plan_ring
 from playpulse.llm.words import slices, words
+from playpulse.session import checkpoint_root
 
 DOCUMENTS = "doc_id long, text string, source string, row_key string"
 
@@ -167,6 +169,13 @@ def test_changed_passages_around_a_frequent_line_are_repeated(spark):
     assert len(want) >= 16 and {i for i, *_ in shared(spark, *texts)} == want
 
 
+def test_search_for_passages_leaves_no_intermediate_files(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert shared(spark, *around_a_frequent_line())
+    assert {f.relative_to(root).parts[1] for f in set(root.rglob("*.parquet")) - before} == {"spans"}
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(5)
     item = text(rng, 20).split()
