@@ -8,6 +8,7 @@ texts together from the ids.
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -106,6 +107,8 @@ def encoder(vocabulary: str) -> WordEncoder:
     key = hash(vocabulary)
     if key not in _encoders:
         _encoders.clear()
+        # A task has one core; each further thread of the tokenizer would keep memory of its own as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[key] = WordEncoder(vocabulary)
     return _encoders[key]
 

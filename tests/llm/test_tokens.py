@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from playpulse.llm import tokens
 from playpulse.llm.chat import conversation_digests, escape, format_conversations, unescape
 from playpulse.llm.packing import encode_pieces, place_pieces, plan_packing
 from playpulse.llm.token_files import TokenFile, pack, part_number, read_token_files, unpack, write_token_files
@@ -120,3 +121,10 @@ def test_files_are_read_in_the_order_of_their_numbers(spark):
     paths = [f"file:/tokens/part-{n:05d}-c0de-c000.txt" for n in (99_999, 100_000, 7)]
     ranked = spark.createDataFrame([(p,) for p in paths], "path string").orderBy(part_number("path")).collect()
     assert [r.path for r in ranked] == [paths[2], paths[0], paths[1]]
+
+
+def test_a_task_encodes_with_one_thread(tokenizers, monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    monkeypatch.setattr(tokens, "_encoders", {})
+    tokens.encoder(tokens.read_vocabulary(os.path.join(tokenizers, "word_bpe_49k.json")))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
