op13_simhash_dedup: send a fingerprint four times, not 196 times

Symptom: the shuffle grew faster than the documents, with a power of 1.18 from 0.1 to 0.51 GB, and came to 556 MB for 0.51 GB of them.
Evidence: 534 of the 556 MB were the 196 variants of every fingerprint; rows of one fingerprint lie together and compress well in few partitions, but not in many.
Fix: send a fingerprint once for each quarter of its bits and make its variants, now 132, where it arrives; quarters that very many fingerprints share are still spread by variant.
Effect: at 0.6 GB of input CPU 376 -> 296 s, shuffle 1.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 94 MB; at 6 GB of input CPU 2205 -> 1559 s, shuffle 10.39 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.35 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 269 -> 235 MB; with hot keys, at 0.6 GB of input CPU 376 -> 336 s, shuffle 0.82 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 437 -> 81 MB.

@@ -7,9 +7,14 @@ links connect documents to groups.
 Linked fingerprints are found by meeting in the middle: every fingerprint emits all
 variants within half the way, and the shuffle brings equal variants together. Half of
 three bits is not a whole number, so variants leave out one quarter of the bits at a
-time: of up to three differing bits one lies in some quarter, and the two left
-are one flipped bit away from a common variant. That is 196 variants of each
-fingerprint, where balls of two flipped bits would be 2081.
+time. Up to three differing bits leave some quarter equal; going round from there, an
+equal quarter is followed by one that differs. With that one left out at most two
+differing bits remain, in the other two quarters, one flipped bit away from a common
+variant. That is 132 variants of each fingerprint, where balls of two flipped bits
+would be 2081.
+
+The 33 variants that leave out the same quarter have the quarter before it in common. So a
+fingerprint travels once for each quarter, and its variants are made where it arrives.
 
 Documents with equal fingerprints are one from the start. What meets under a variant is
 compared on all bits, and only as many links leave it as connect what is linked, so
@@ -64,14 +69,26 @@ def fingerprints(documents: DataFrame, width: int = 3) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def variants() -> Column:
-    """An array of all (kept, flipped): bits that a variant keeps of a fingerprint, and those that it turns."""
-    pairs = []
-    for quarter in QUARTERS:
-        kept = ~quarter
-        turned = [0, *(1 << bit for bit in range(64) if not quarter >> bit & 1)]
-        pairs += [F.struct(F.lit(kept if kept >= -(2**63) else kept + 2**64).alias("kept"), F.lit(x - 2**64 if x >> 63 else x).alias("flipped")) for x in turned]
-    return F.array(*pairs)
+def places() -> Column:
+    """An array of each quarter's number and bits, as one number: what fingerprints share that meet."""
+    return F.array(*[(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(0xFFFF) + (k << 16)).cast("int").alias("place") for k in range(4)])
+
+
+def signed(bits: int) -> int:
+    """The long with these 64 bits."""
+    return bits - 2**64 if bits >> 63 else bits
+
+
+def with_variants(placed: DataFrame) -> DataFrame:
+    """variant and fingerprint, for all variants of a fingerprint that keep the quarter of its `place` unturned."""
+    found = []
+    for k in range(4):
+        left_out, *others = (QUARTERS[(k + n) % 4] for n in (1, 2, 3))
+        turned = [0, *(1 << bit for bit in range(64) if sum(others) >> bit & 1)]
+        found.append(F.array(*[F.struct(F.lit(signed(2**64 - 1 - left_out)).alias("kept"), F.lit(signed(x)).alias("turned")) for x in turned]))
+    quarter = F.shiftright("place", 16) + 1
+    rows = placed.select("fingerprint", F.explode(F.element_at(F.array(*found), quarter)).alias("v"))
+    return rows.select(F.col("fingerprint").bitwiseAND(F.col("v.kept")).bitwiseXOR(F.col("v.turned")).alias("variant"), "fingerprint")
 
 
 def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -111,12 +128,15 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_fingerprints(prints: DataFrame) -> DataFrame:
     """fingerprint and component, the same for all that links connect, of distinct `prints` with links.
 
-    Fingerprints are dealt out before each becomes 196 variants, so that no task makes very many.
+    A place that would fill a good part of a task is spread by variant instead; there are
+    at most four such places for each task.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.repartition(tasks).select("fingerprint", F.explode(variants()).alias("v"))
-    spread = spread.select(F.col("fingerprint").bitwiseAND(F.col("v.kept")).bitwiseXOR(F.col("v.flipped")).alias("variant"), "fingerprint")
-    met = spread.repartition("variant").sortWithinPartitions("variant").mapInArrow(_links, "a long, b long")
+    placed = prints.select("fingerprint", F.explode(places()).alias("place"))
+    crowded = F.broadcast(placed.groupBy("place").count().where(F.col("count") > prints.count() / tasks).select("place"))
+    usual = with_variants(placed.join(crowded, "place", "left_anti").repartition(tasks, "place"))
+    spread = with_variants(placed.join(crowded, "place", "left_semi").repartition(tasks)).repartition("variant")
+    met = usual.unionByName(spread).sortWithinPartitions("variant").mapInArrow(_links, "a long, b long")
     return components(met).withColumnRenamed("node", "fingerprint")
 
 

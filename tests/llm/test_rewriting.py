@@ -9,9 +9,11 @@ import duckdb
 import pandas as pd
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from playpulse.llm import simhash
 from playpulse.llm.fill_in_middle import FILL_IN_MIDDLE_SQL, fill_in_middle, filled_documents, restore_texts
-from playpulse.llm.simhash import document_fingerprints, similar_fingerprints
+from playpulse.llm.simhash import document_fingerprints, near_fingerprints, places, similar_fingerprints, with_variants
 from playpulse.llm.spelling import group_spellings, spelling_variants
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -87,6 +89,47 @@ def test_fingerprint_groups_equal_brute_force(spark):
     assert similar_fingerprints(frame.limit(0)).count() == 0
 
 
+def turned(rng, value, bits):
+    for bit in rng.sample(range(64), bits):
+        value ^= 1 << bit
+    return value - 2**64 if value >> 63 else value
+
+
+def test_fingerprints_within_three_bits_share_a_variant(spark):
+    rng = random.Random(5)
+    pairs = []
+    for bits in (1, 2, 3) * 60:
+        one = rng.getrandbits(64)
+        pairs.append((turned(rng, one, 0), turned(rng, one, bits)))
+    frame = spark.createDataFrame([(x,) for pair in pairs for x in pair], "fingerprint long")
+    found = {}
+    for r in with_variants(frame.select("fingerprint", F.explode(places()).alias("place"))).collect():
+        found.setdefault(r.fingerprint, []).append(r.variant)
+    assert all(set(found[a]) & set(found[b]) for a, b in pairs)
+    assert {len(x) for x in found.values()} == {132}
+
+
+def test_fingerprints_travel_once_a_quarter_and_crowded_quarters_are_spread(spark, monkeypatch):
+    rng = random.Random(6)
+    crowd = rng.getrandbits(64)
+    prints = {turned(rng, crowd, rng.randint(0, 7)) for _ in range(250)}
+    for _ in range(150):
+        one = rng.getrandbits(64)
+        prints |= {turned(rng, one, 0), turned(rng, one, 3)}
+    prints = sorted(prints)
+    frame = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
+    want = groups(len(prints), lambda i, j: ((prints[i] ^ prints[j]) & (2**64 - 1)).bit_count() <= 3)
+    linked = Counter(want)
+    found = {r.fingerprint: r.component for r in near_fingerprints(frame).collect()}
+    assert found == {x: prints[g] for x, g in zip(prints, want) if linked[g] > 1}
+    assert max(linked.values()) > 50 and sum(n == 2 for n in linked.values()) > 100
+
+    plans = []
+    monkeypatch.setattr(simhash, "components", lambda met: plans.append(met._jdf.queryExecution().optimizedPlan().toString()) or met)
+    near_fingerprints(frame)
+    assert "RepartitionByExpression [place" in plans[0]
+
+
 def test_registered_fingerprints_cover_every_document(spark):
     folder = data_dir("sf0.001")
     table = pd.read_parquet(f"{folder}/documents.parquet").sort_values("doc_id")
