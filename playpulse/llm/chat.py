op10_chat_format: read tokens and masks back as arrays, not as lists

Symptom: formatting chats took 1682 seconds of Python CPU a GB; reading them back took 32 of 78 seconds of its two large stages, although it only decodes and hashes.
Evidence: a profile shows most of the time of reading back in turning every token id and every mask value into a Python object, and each conversation left as a record batch of its own.
Fix: take ids and masks as arrays from the Arrow columns, return the digests of a batch together, and fill the array of token offsets without a pass over pairs.
Effect: at 0.6 GB of input CPU 345 -> 274 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2157 -> 1482 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 108 -> 97 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 308 -> 228 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ def _format(vocabulary: str):
         def formatted(conv: int, part: int, turns: list) -> pa.RecordBatch:
             text, spans = render(turns)
             found = tokenizer.encode(text, add_special_tokens=False)
-            offsets = np.array(found.offsets, np.int32).reshape(-1, 2)
+            offsets = np.fromiter(chain.from_iterable(found.offsets), np.int32, 2 * len(found)).reshape(-1, 2)
             mask = loss_mask(offsets[:, 0], offsets[:, 1], spans)
             columns = [[conv], [part], [text], [found.ids], [mask]]
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_())]
@@ -115,10 +116,10 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataF
     return conversations.select(order).repartition("conv_id").sortWithinPartitions(order).mapInArrow(_format(read_vocabulary(tokenizer_file)), FORMATTED)
 
 
-def learned_text(tokenizer: Tokenizer, token_ids: list[int], loss: list[bool]) -> str:
+def learned_text(tokenizer: Tokenizer, token_ids: np.ndarray, loss: np.ndarray) -> str:
     """What the tokens under the loss mask say, unescaped."""
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], np.array(loss, np.int8), [0]))))
-    runs = [token_ids[a:b] for a, b in edges.reshape(-1, 2)]
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], loss.astype(np.int8), [0]))))
+    runs = [token_ids[a:b].tolist() for a, b in edges.reshape(-1, 2)]
     return "".join(map(unescape, tokenizer.decode_batch(runs, skip_special_tokens=False)))
 
 
@@ -129,32 +130,35 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def _digest(vocabulary: str):
+    kinds = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary)
         now, state = None, None
 
-        def result() -> pa.RecordBatch:
+        def result() -> dict:
             turns, whole, chars, learned, size = state
-            row = {"conv_id": now, "n_turns": turns, "turns_sha256": whole.hexdigest(), "loss_chars": chars, "loss_sha256": learned.hexdigest(), "formatted_chars": size}
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-            return pa.RecordBatch.from_pylist([row], pa.schema(list(zip(row, kinds, strict=True))))
+            return {"conv_id": now, "n_turns": turns, "turns_sha256": whole.hexdigest(), "loss_chars": chars, "loss_sha256": learned.hexdigest(), "formatted_chars": size}
 
         for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch[name][i].as_py() for name in batch.schema.names}
-                if state is None or row["conv_id"] != now:
+            ended = []
+            for conv, text, ids, loss in zip(*(batch[c] for c in ("conv_id", "formatted", "token_ids", "loss")), strict=True):
+                conv, text = conv.as_py(), text.as_py()
+                if state is None or conv != now:
                     if state is not None:
-                        yield result()
-                    now, state = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, text in parse(row["formatted"]):
+                        ended.append(result())
+                    now, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                for role, said in parse(text):
                     state[0] += 1
-                    state[1].update(f"{role}\n{text}\n".encode())
-                learned = learned_text(tokenizer, row["token_ids"], row["loss"])
+                    state[1].update(f"{role}\n{said}\n".encode())
+                # Ids and mask stay arrays: as lists they would be a Python object for every token.
+                learned = learned_text(tokenizer, ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False))
                 state[2] += len(learned)
                 state[3].update(learned.encode())
-                state[4] += len(row["formatted"])
+                state[4] += len(text)
+            yield pa.RecordBatch.from_pylist(ended, kinds)
         if state is not None:
-            yield result()
+            yield pa.RecordBatch.from_pylist([result()], kinds)
 
     return run
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -12,8 +13,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from playpulse.llm import tokens
-from playpulse.llm.chat import conversation_digests, escape, format_conversations, unescape
+from playpulse.llm import chat, tokens
+from playpulse.llm.chat import conversation_digests, escape, format_conversations, learned_text, unescape
 from playpulse.llm.packing import encode_pieces, place_pieces, plan_packing
 from playpulse.llm.token_files import TokenFile, pack, part_number, read_token_files, unpack, write_token_files
 from playpulse.llm.tokens import WordEncoder, read_vocabulary
@@ -117,6 +118,40 @@ def test_chat_mask_covers_assistant_texts(spark, tokenizers):
     assert (found[2].loss_chars, found[None].loss_chars) == (0, 1)
 
 
+def test_chat_digests_equal_a_plain_version(spark, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    long = "many words, ünd <|endoftext|> 日本 " * 4000  # a conversation of several parts
+    talks = {
+        None: [("assistant", "no id"), (None, "q")],
+        1: [("user", long), ("assistant", long), ("user", long), ("assistant", long), ("assistant", "end")],
+        2: [("assistant", None), ("assistant", None), ("user", "")],
+        3: [("user", "only asks")],
+    }
+    rows = [(conv, turn, role, text) for conv, turns in talks.items() for turn, (role, text) in enumerate(turns)]
+    frame = spark.createDataFrame([*rows, rows[-1]], "conv_id long, turn long, role string, text string")  # the last row comes twice
+    talks[3] *= 2
+    formatted = format_conversations(frame, path)
+    assert formatted.where("conv_id = 1").count() > 1
+    found = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in conversation_digests(formatted, path).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv, turns in talks.items():
+        learned = "".join(text or "" for role, text in turns if role == "assistant")
+        assert found.pop(conv) == (len(turns), digest("".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)), len(learned), digest(learned))
+    assert not found
+    assert conversation_digests(format_conversations(frame.limit(0), path), path).count() == 0
+
+
+def test_chat_digests_read_tokens_as_arrays_and_leave_in_batches(tokenizers, monkeypatch):
+    vocabulary = read_vocabulary(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    turns = pa.table({"conv_id": [1, 1, 2, 3], "role": ["user", "assistant"] * 2, "text": ["q", " an answer", "q", "日本"]})
+    formatted = pa.Table.from_batches(chat._format(vocabulary)(iter(turns.to_batches()))).combine_chunks()
+    kinds = []
+    monkeypatch.setattr(chat, "learned_text", lambda tokenizer, ids, loss: kinds.append({type(ids), type(loss)}) or learned_text(tokenizer, ids, loss))
+    found = list(chat._digest(vocabulary)(iter(formatted.to_batches())))
+    assert [b["loss_chars"].to_pylist() for b in found] == [[10, 0], [2]]
+    assert kinds == [{np.ndarray}] * 3
+
+
 def test_files_are_read_in_the_order_of_their_numbers(spark):
     paths = [f"file:/tokens/part-{n:05d}-c0de-c000.txt" for n in (99_999, 100_000, 7)]
     ranked = spark.createDataFrame([(p,) for p in paths], "path string").orderBy(part_number("path")).collect()
